@@ -249,3 +249,83 @@ def approx_route_count(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_casual_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Top casual routes with an approximate 0.8-quantile threshold."""
     return routes.approx_top_routes(_measures(spark, folder), "casual")
+
+
+# Export folder --------------------------------------------------------------------
+
+def _folder_tables(spark: SparkSession, folder: str):
+    from cyclepulse.sources.tables import read_trip_file_lines, read_trip_files
+
+    return read_trip_files(spark, folder), read_trip_file_lines(spark, folder)
+
+
+def csv_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trip rows of the export folder's current trip files, aligned by header."""
+    from cyclepulse.sources.export_folder import scan_lines
+
+    return scan_lines(*_folder_tables(spark, folder), layout="mixed")
+
+
+def csv_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of current trip files whose field count does not match the header."""
+    from cyclepulse.sources.export_folder import line_rejects
+
+    return line_rejects(*_folder_tables(spark, folder))
+
+
+def folder_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file version with trip-file, current, layout and line-count facts."""
+    from cyclepulse.sources.export_folder import folder_audit
+
+    return folder_audit(*_folder_tables(spark, folder))
+
+
+def combined_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed trips and the scanned export rows stacked by column name."""
+    from cyclepulse.schema import LINE_KEY_COLUMNS, TRIP_COLUMNS
+    from cyclepulse.sources.export_folder import scan_lines
+
+    scanned = scan_lines(*_folder_tables(spark, folder))
+    return read_trips(spark, folder).unionByName(scanned, allowMissingColumns=True).select(
+        *TRIP_COLUMNS, *LINE_KEY_COLUMNS
+    )
+
+
+# Jobs that write tables -----------------------------------------------------------
+
+def trip_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips saved partitioned by year and month, then read back."""
+    from cyclepulse.session import run_folder
+    from cyclepulse.sources.checkpoint import load_partitioned, save_partitioned
+
+    path = run_folder(spark, "trip_checkpoint")
+    save_partitioned(_clean(spark, folder), path)
+    return load_partitioned(spark, path)
+
+
+def trip_folder_to_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole folder job: scan, audit, quarantine, reject and write the clean table."""
+    from cyclepulse.plans.jobs_write import folder_to_clean_trips
+    from cyclepulse.session import run_folder
+
+    files, lines = _folder_tables(spark, folder)
+    return folder_to_clean_trips(spark, files, lines, run_folder(spark, "folder_to_clean"))
+
+
+def route_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole route job: write route measures, top routes, both reports and summaries."""
+    from cyclepulse.plans import jobs_write
+    from cyclepulse.session import run_folder
+
+    return jobs_write.route_reports(spark, _clean(spark, folder), run_folder(spark, "route_reports"))
+
+
+def incremental_folder_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export folder version by version (two per run) and return the target."""
+    from cyclepulse.session import run_folder
+    from cyclepulse.sources.incremental import FolderLoader
+
+    files, lines = _folder_tables(spark, folder)
+    loader = FolderLoader(spark, run_folder(spark, "incremental_load"))
+    loader.run_all(files, lines, versions_per_run=2)
+    return loader.table()
