@@ -329,3 +329,16 @@ def incremental_folder_load(spark: SparkSession, folder: str) -> DataFrame:
     loader = FolderLoader(spark, run_folder(spark, "incremental_load"))
     loader.run_all(files, lines, versions_per_run=2)
     return loader.table()
+
+
+# Learning -------------------------------------------------------------------------
+
+def rider_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the rider-type model on 80% of clean trips; predict every trip."""
+    from cyclepulse.plans.classifier import fit_rider_model, predict_rider_type
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    clean = _clean(spark, folder)
+    model = fit_rider_model(clean)
+    return predict_rider_type(model, clean)
