@@ -25,6 +25,20 @@ def _measures(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_measures(_clean(spark, folder))
 
 
+def _measures_saved(spark: SparkSession, folder: str) -> DataFrame:
+    """Route measures written once to the checkpoint folder.
+
+    The top-route cuts compare every route with a quantile of all routes; that
+    scalar subquery would otherwise scan and aggregate the trips a second time. The
+    route table is far smaller than the trips, so saving it is cheap and the trips
+    are read once.
+    """
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return _measures(spark, folder).checkpoint(eager=True)
+
+
 # Cleaning and audits -------------------------------------------------------------
 
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,37 +202,37 @@ def member_route_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_casual_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Routes at or above the 0.8 quantile of casual score."""
-    return routes.top_routes(_measures(spark, folder), "casual")
+    return routes.top_routes(_measures_saved(spark, folder), "casual")
 
 
 def top_member_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Routes at or above the 0.8 quantile of member score."""
-    return routes.top_routes(_measures(spark, folder), "member")
+    return routes.top_routes(_measures_saved(spark, folder), "member")
 
 
 def top_casual_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Round trips among the top casual routes."""
-    return routes.top_round_trips(_measures(spark, folder), "casual")
+    return routes.top_round_trips(_measures_saved(spark, folder), "casual")
 
 
 def top_casual_one_ways(spark: SparkSession, folder: str) -> DataFrame:
     """One-way routes among the top casual routes."""
-    return routes.top_one_ways(_measures(spark, folder), "casual")
+    return routes.top_one_ways(_measures_saved(spark, folder), "casual")
 
 
 def top_member_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Round trips among the top member routes."""
-    return routes.top_round_trips(_measures(spark, folder), "member")
+    return routes.top_round_trips(_measures_saved(spark, folder), "member")
 
 
 def top_member_one_ways(spark: SparkSession, folder: str) -> DataFrame:
     """One-way routes among the top member routes."""
-    return routes.top_one_ways(_measures(spark, folder), "member")
+    return routes.top_one_ways(_measures_saved(spark, folder), "member")
 
 
 def round_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Top casual round trips with their bike mix."""
-    return routes.round_trip_report(_measures(spark, folder))
+    return routes.round_trip_report(_measures_saved(spark, folder))
 
 
 def one_way_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,12 +242,12 @@ def one_way_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def casual_one_way_report(spark: SparkSession, folder: str) -> DataFrame:
     """Top casual one-way routes with bike mix and mean distance."""
-    return routes.casual_one_way_report(_measures(spark, folder))
+    return routes.casual_one_way_report(_measures_saved(spark, folder))
 
 
 def round_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Column summary of the round-trip report."""
-    return routes.round_trip_summary(_measures(spark, folder))
+    return routes.round_trip_summary(_measures_saved(spark, folder))
 
 
 def one_way_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +262,7 @@ def approx_route_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_casual_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Top casual routes with an approximate 0.8-quantile threshold."""
-    return routes.approx_top_routes(_measures(spark, folder), "casual")
+    return routes.approx_top_routes(_measures_saved(spark, folder), "casual")
 
 
 # Export folder --------------------------------------------------------------------
