@@ -47,9 +47,9 @@ def _header_layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], l
     firsts = (
         spark.read.option("pathGlobFilter", "*.csv")
         .text(folder)
-        .withColumn("_file", F.input_file_name())
+        .withColumns({"_file": F.input_file_name(), "_pos": F.monotonically_increasing_id()})
         .groupBy("_file")
-        .agg(F.min_by("value", F.monotonically_increasing_id()).alias("_header"))
+        .agg(F.min_by("value", "_pos").alias("_header"))
     )
     layouts: dict[tuple[str, ...], list[str]] = {}
     for row in firsts.collect():
