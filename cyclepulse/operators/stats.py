@@ -1,16 +1,140 @@
-"""Aggregations: segment statistics, exact and approximate quantiles, quantile cuts."""
+"""Aggregations: segment statistics, exact and approximate quantiles, quantile cuts.
+
+Exact quantiles at scale
+------------------------
+Spark's built-in ``percentile`` merges every distinct value of a group into one task,
+which does not survive groups of billions of trips. ``quantiles_from_histogram``
+computes the same interpolated quantiles without ever holding a group in one place:
+
+1. a value histogram ``(keys, value, count)``: one shuffle, with map-side combining,
+   so a value repeated a billion times is one row;
+2. counts per log-scale bucket of the value (values within about 0.1% share a
+   bucket), a small table whose running count per group locates the bucket holding
+   each target rank;
+3. only the histogram rows of those few buckets are sorted, to read off the exact
+   values at the target ranks, which are then interpolated as ``percentile`` does.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
+from pyspark.sql.window import Window
+
+# Log-scale buckets per unit of ln(1 + |x|): neighbouring bucket edges differ by 0.1%.
+BUCKETS_PER_LOG_UNIT = 1000.0
+
+
+def _log_bucket(v: Column) -> Column:
+    """A bucket number that never decreases as the value grows (negatives mirrored)."""
+    s = F.lit(BUCKETS_PER_LOG_UNIT)
+    pos = F.floor(F.log1p(v) * s)
+    neg = -F.floor(F.log1p(-v) * s) - 1
+    return F.when(v >= 0, pos).otherwise(neg).cast("long")
+
+
+def _target_ranks(n: Column, probabilities: Sequence[float]) -> Column:
+    """Array of (p, rank, is_upper) for the two ranks around position (n-1)·p."""
+    out = []
+    for p in probabilities:
+        pos = (n - 1) * F.lit(float(p))
+        out.append(F.struct(F.lit(float(p)).alias("p"), F.floor(pos).alias("rank"), F.lit(0).alias("up")))
+        out.append(F.struct(F.lit(float(p)).alias("p"), F.ceil(pos).alias("rank"), F.lit(1).alias("up")))
+    return F.array(*out)
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], cond=None):
+    """Equality of ``cols`` on both sides, null equal to null, and'ed onto ``cond``."""
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def quantiles_from_histogram(
+    hist: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count: str,
+    probabilities: Sequence[float],
+) -> DataFrame:
+    """Exact interpolated quantiles per key from a ``(keys, value, count)`` histogram.
+
+    Returns ``(keys, p, quantile)``; the quantile sits at zero-based position
+    (m-1)·p of the m sorted values, interpolated linearly between neighbours.
+    """
+    keys = list(keys)
+    ps = [float(p) for p in probabilities]
+    h = hist.select(
+        *keys, F.col(value).cast("double").alias("_v"), F.col(count).cast("long").alias("_c")
+    ).withColumn("_b", _log_bucket(F.col("_v")))
+
+    # Running count per group over the small bucket table locates the target buckets.
+    by_key = Window.partitionBy(*keys)
+    running = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = (
+        h.groupBy(*keys, "_b")
+        .agg(F.sum("_c").alias("_bc"))
+        .withColumns({"_end": F.sum("_bc").over(running), "_n": F.sum("_bc").over(by_key)})
+        .withColumn("_start", F.col("_end") - F.col("_bc"))
+    )
+    hits = F.filter(
+        _target_ranks(F.col("_n"), ps),
+        lambda t: (t["rank"] >= F.col("_start")) & (t["rank"] < F.col("_end")),
+    )
+    targets = buckets.where(F.size(hits) > 0).select(*keys, "_b", "_start", "_n")
+
+    # Sort only the histogram rows of the target buckets (at most 2·len(ps) per group).
+    t = targets.alias("t")
+    joined = h.alias("h").join(
+        t, _null_safe_on(h.alias("h"), t, keys, F.col("h._b") == F.col("t._b"))
+    ).select(*[F.col(f"h.{k}").alias(k) for k in keys], "h._b", "h._v", "h._c", "t._start", "t._n")
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = joined.withColumn("_r_end", F.col("_start") + F.sum("_c").over(in_bucket)).withColumn(
+        "_r_start", F.col("_r_end") - F.col("_c")
+    )
+    found = F.filter(
+        _target_ranks(F.col("_n"), ps),
+        lambda t: (t["rank"] >= F.col("_r_start")) & (t["rank"] < F.col("_r_end")),
+    )
+    picks = ranked.select(*keys, "_v", "_n", F.inline(found))
+    pairs = picks.groupBy(*keys, "p").agg(
+        F.max(F.when(F.col("up") == 0, F.col("_v"))).alias("_lo_v"),
+        F.max(F.when(F.col("up") == 1, F.col("_v"))).alias("_hi_v"),
+        F.max("_n").alias("_n"),
+    )
+    pos = (F.col("_n") - 1) * F.col("p")
+    lo, hi = F.floor(pos), F.ceil(pos)
+    interp = (hi - pos) * F.col("_lo_v") + (pos - lo) * F.col("_hi_v")
+    quantile = F.when((lo == hi) | (F.col("_lo_v") == F.col("_hi_v")), F.col("_lo_v")).otherwise(interp)
+    return pairs.select(*keys, F.col("p").cast("double").alias("p"), quantile.cast("double").alias("quantile"))
+
+
+def value_histogram(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """``(keys, value, count)`` over non-null, non-NaN values of a measure."""
+    v = F.col(measure).cast("double")
+    return (
+        df.where(v.isNotNull() & ~F.isnan(v))
+        .groupBy(*keys, v.alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_count"))
+    )
+
+
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], measure: str, probabilities: Sequence[float]
+) -> DataFrame:
+    """Interpolated quantiles (position (m-1)·p) per key, one row per (key, p)."""
+    hist = value_histogram(df, keys, measure)
+    return quantiles_from_histogram(hist, keys, "_value", "_count", probabilities)
 
 
 def stats_columns(measure: str) -> list:
-    """n, mean, max, min, sample sd (null for one row) and interpolated median."""
+    """n, mean, max, min and sample sd (null for one row) of a measure."""
     m = F.col(measure)
     return [
         F.count(F.lit(1)).alias("n"),
@@ -18,32 +142,25 @@ def stats_columns(measure: str) -> list:
         F.max(m).cast("double").alias("max"),
         F.min(m).cast("double").alias("min"),
         F.stddev_samp(m).alias("sd"),
-        F.percentile(m, 0.5).alias("median"),
     ]
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Per key: n, mean, max, min, sd and exact median of a measure, nulls left out.
 
-    Key combinations without rows give no row. The exact median is a mergeable
-    partial aggregate (value -> count map), so it pre-aggregates before the shuffle.
+    Key combinations without rows give no row. Count, mean, extremes and deviation
+    are one aggregate with map-side partials; the exact median comes from the value
+    histogram (see the module notes), so no group is ever gathered in one task.
     """
-    return df.where(F.col(measure).isNotNull()).groupBy(*keys).agg(*stats_columns(measure))
-
-
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], measure: str, probabilities: Sequence[float]
-) -> DataFrame:
-    """Interpolated quantiles (position (m-1)·p) per key, one row per (key, p)."""
-    ps = [float(p) for p in probabilities]
-    q = (
-        df.where(F.col(measure).isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile(F.col(measure), F.array(*[F.lit(p) for p in ps])).alias("_q"))
-    )
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_q").alias("quantile"))
-    return q.select(*keys, F.inline(pairs)).select(
-        *keys, F.col("p").cast("double").alias("p"), F.col("quantile").cast("double")
+    keys = list(keys)
+    present = df.where(F.col(measure).isNotNull())
+    stats = present.groupBy(*keys).agg(*stats_columns(measure))
+    median = exact_quantiles(present, keys, measure, [0.5]).withColumnRenamed("quantile", "median")
+    if not keys:
+        return stats.withColumn("median", median.select("median").scalar())
+    joined = stats.join(median, _null_safe_on(stats, median, keys), "left")
+    return joined.select(
+        *[stats[k] for k in keys], "n", "mean", "max", "min", "sd", median["median"]
     )
 
 
@@ -57,7 +174,7 @@ def approx_quantile_columns(
 
 def quantile_threshold(df: DataFrame, measure: str, p: float):
     """Interpolated quantile of a whole column as a scalar-subquery column."""
-    return df.agg(F.percentile(F.col(measure), float(p))).scalar()
+    return exact_quantiles(df, [], measure, [p]).select("quantile").scalar()
 
 
 def top_quantile(df: DataFrame, measure: str, p: float) -> DataFrame:
@@ -74,37 +191,56 @@ def approx_top_quantile(df: DataFrame, measure: str, p: float, accuracy: int = 1
     return df.where(F.col(measure) >= t)
 
 
-def _type_name(dt) -> str:
-    return dt.simpleString()
-
 
 def column_summary(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, nulls and, for numeric columns, min, quartiles,
     mean and max over non-null, non-NaN values (quartiles at position (m-1)·p).
 
-    Computed in one aggregate pass over the table for all columns together.
+    Counts, extremes and means of all columns come from one aggregate pass; the
+    quartiles of all numeric columns from one histogram pipeline keyed by column.
     """
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     parts = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
-        n_null = F.count_if(c.isNull())
-        if isinstance(field.dataType, NumericType):
+        if field.name in numeric:
             v = c.cast("double")
             v = F.when(~F.isnan(v), v)
-            q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            stats = [F.min(v), q[0], q[1], F.avg(v), q[2], F.max(v)]
+            stats = [F.min(v), F.avg(v), F.max(v)]
         else:
-            stats = [F.lit(None).cast("double")] * 6
-        names = ["min", "q1", "median", "mean", "q3", "max"]
+            stats = [F.lit(None).cast("double")] * 3
         parts.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
-                F.lit(_type_name(field.dataType)).alias("data_type"),
-                n_null.cast("long").alias("n_null"),
-                *[s.cast("double").alias(n) for s, n in zip(stats, names)],
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.count_if(c.isNull()).cast("long").alias("n_null"),
+                *[x.cast("double").alias(n) for x, n in zip(stats, ["min", "mean", "max"])],
             )
         )
-    summary = df.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*parts).alias("_cols"))
-    return summary.select("n_rows", F.inline("_cols")).select(
+    base = df.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*parts).alias("_cols")).select(
+        "n_rows", F.inline("_cols")
+    )
+    if numeric:
+        long = df.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("double").alias("v"))
+                        for n in numeric
+                    ]
+                )
+            )
+        )
+        q = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75])
+        quart = q.groupBy("column_name").agg(
+            *[
+                F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
+                for p, n in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]
+            ]
+        )
+        base = base.join(quart, "column_name", "left")
+    else:
+        base = base.withColumns({n: F.lit(None).cast("double") for n in ["q1", "median", "q3"]})
+    return base.select(
         "column_name", "data_type", "n_rows", "n_null", "min", "q1", "median", "mean", "q3", "max"
     )

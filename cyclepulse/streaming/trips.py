@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from cyclepulse.operators.reshape import sort_descending
+from cyclepulse.operators.stats import quantiles_from_histogram
 from cyclepulse.plans import routes
 from cyclepulse.plans.trips import clean_trips, invalid_trips, with_route
 from cyclepulse.schema import CLEAN_SCHEMA, TOP_ROUTE_QUANTILE, TRIP_COLUMNS, TRIP_SCHEMA
@@ -205,13 +206,7 @@ def start_rider_stats(
 
 
 def stats_from_histogram(hist: DataFrame, keys: list[str], value: str = "duration_s") -> DataFrame:
-    """n, mean, max, min, sample sd and interpolated median from (keys, value, count).
-
-    The median's two middle ranks are located with a running count over the sorted
-    distinct values of each group.
-    """
-    from pyspark.sql.window import Window
-
+    """n, mean, max, min, sample sd and interpolated median from (keys, value, count)."""
     x, c = F.col(value), F.col("count")
     totals = hist.groupBy(*keys).agg(
         F.sum(c).alias("n"),
@@ -219,28 +214,20 @@ def stats_from_histogram(hist: DataFrame, keys: list[str], value: str = "duratio
         F.max(x).alias("max"),
         F.min(x).alias("min"),
     )
-    w = Window.partitionBy(*keys).orderBy(x).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = hist.join(totals.select(*keys, "n", "mean"), keys).withColumns(
-        {"_cum": F.sum(c).over(w)}
-    )
-    pos = (F.col("n") - 1) * 0.5
-    lo, hi = F.floor(pos), F.ceil(pos)
-    frac = pos - lo
-    # Value at 0-based rank r: the first value whose running count exceeds r.
-    picks = ranked.groupBy(*keys).agg(
-        F.min_by(x, F.when(F.col("_cum") > lo, F.col("_cum"))).alias("_lo"),
-        F.min_by(x, F.when(F.col("_cum") > hi, F.col("_cum"))).alias("_hi"),
-        F.first(frac).alias("_frac"),
-        F.sum(c * F.pow(x - F.col("mean"), 2)).alias("_ss"),
+    spread = (
+        hist.join(totals.select(*keys, "mean"), keys)
+        .groupBy(*keys)
+        .agg(F.sum(c * F.pow(x - F.col("mean"), 2)).alias("_ss"))
     )
-    return totals.join(picks, keys).select(
+    median = quantiles_from_histogram(hist, keys, value, "count", [0.5])
+    return totals.join(spread, keys).join(median, keys).select(
         *keys,
         F.col("n").cast("long").alias("n"),
         "mean",
         "max",
         "min",
         F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("sd"),
-        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("median"),
+        F.col("quantile").alias("median"),
     )
 
 
