@@ -54,6 +54,21 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], cond=N
     return cond
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"):
+    """Join two tables on key columns, a null key matching a null key.
+
+    The right side's keys are renamed first, so tables derived from the same source
+    join without ambiguity; the result carries the left side's keys once.
+    """
+    keys = list(keys)
+    renamed = right.withColumnsRenamed({k: f"_rk_{k}" for k in keys})
+    cond = None
+    for k in keys:
+        e = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = e if cond is None else cond & e
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def quantiles_from_histogram(
     hist: DataFrame,
     keys: Sequence[str],
@@ -88,10 +103,7 @@ def quantiles_from_histogram(
     targets = buckets.where(F.size(hits) > 0).select(*keys, "_b", "_start", "_n")
 
     # Sort only the histogram rows of the target buckets (at most 2·len(ps) per group).
-    t = targets.alias("t")
-    joined = h.alias("h").join(
-        t, _null_safe_on(h.alias("h"), t, keys, F.col("h._b") == F.col("t._b"))
-    ).select(*[F.col(f"h.{k}").alias(k) for k in keys], "h._b", "h._v", "h._c", "t._start", "t._n")
+    joined = join_on_keys(h, targets, [*keys, "_b"])
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -133,35 +145,53 @@ def exact_quantiles(
     return quantiles_from_histogram(hist, keys, "_value", "_count", probabilities)
 
 
-def stats_columns(measure: str) -> list:
-    """n, mean, max, min and sample sd (null for one row) of a measure."""
-    m = F.col(measure)
-    return [
-        F.count(F.lit(1)).alias("n"),
-        F.avg(m).alias("mean"),
-        F.max(m).cast("double").alias("max"),
-        F.min(m).cast("double").alias("min"),
-        F.stddev_samp(m).alias("sd"),
-    ]
+def histogram_stats(hist: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """n, mean, max, min, sample sd (null for one row) and interpolated median per key,
+    all from a ``(keys, value, count)`` histogram.
+
+    The deviation is two-pass (sum of squared distances to the mean), as accurate as
+    a streaming update; the median comes from ``quantiles_from_histogram``.
+    """
+    keys = list(keys)
+    x, c = F.col(value).cast("double"), F.col(count).cast("long")
+    totals = hist.groupBy(*keys).agg(
+        F.sum(c).alias("n"),
+        (F.sum(x * c) / F.sum(c)).alias("mean"),
+        F.max(x).alias("max"),
+        F.min(x).alias("min"),
+    )
+    means = totals.select(*keys, F.col("mean").alias("_mean"))
+    if keys:
+        with_mean = join_on_keys(hist, means, keys)
+    else:
+        with_mean = hist.withColumn("_mean", means.select("_mean").scalar())
+    spread = with_mean.groupBy(*keys).agg(
+        F.sum(c * F.pow(x - F.col("_mean"), 2)).alias("_ss")
+    )
+    median = quantiles_from_histogram(hist, keys, value, count, [0.5]).select(
+        *keys, F.col("quantile").alias("median")
+    )
+    out = totals
+    for other in (spread, median):
+        if keys:
+            out = join_on_keys(out, other, keys, "left")
+        else:
+            out = out.withColumn(other.columns[-1], other.select(other.columns[-1]).scalar())
+    sd = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    return out.select(
+        *keys, F.col("n").cast("long").alias("n"), "mean", "max", "min", sd.alias("sd"), "median"
+    )
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """Per key: n, mean, max, min, sd and exact median of a measure, nulls left out.
 
-    Key combinations without rows give no row. Count, mean, extremes and deviation
-    are one aggregate with map-side partials; the exact median comes from the value
-    histogram (see the module notes), so no group is ever gathered in one task.
+    Key combinations without rows give no row. The input is read once, into a value
+    histogram (one shuffle with map-side combining, so hot keys and repeated values
+    collapse before it); every statistic follows from that histogram, and no group is
+    ever gathered in one task.
     """
-    keys = list(keys)
-    present = df.where(F.col(measure).isNotNull())
-    stats = present.groupBy(*keys).agg(*stats_columns(measure))
-    median = exact_quantiles(present, keys, measure, [0.5]).withColumnRenamed("quantile", "median")
-    if not keys:
-        return stats.withColumn("median", median.select("median").scalar())
-    joined = stats.join(median, _null_safe_on(stats, median, keys), "left")
-    return joined.select(
-        *[stats[k] for k in keys], "n", "mean", "max", "min", "sd", median["median"]
-    )
+    return histogram_stats(value_histogram(df, keys, measure), keys, "_value", "_count")
 
 
 def approx_quantile_columns(

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from cyclepulse.operators.reshape import sort_descending
-from cyclepulse.operators.stats import quantiles_from_histogram
+from cyclepulse.operators.stats import histogram_stats
 from cyclepulse.plans import routes
 from cyclepulse.plans.trips import clean_trips, invalid_trips, with_route
 from cyclepulse.schema import CLEAN_SCHEMA, TOP_ROUTE_QUANTILE, TRIP_COLUMNS, TRIP_SCHEMA
@@ -205,38 +205,12 @@ def start_rider_stats(
     return _start(hist, each, checkpoint, trigger)
 
 
-def stats_from_histogram(hist: DataFrame, keys: list[str], value: str = "duration_s") -> DataFrame:
-    """n, mean, max, min, sample sd and interpolated median from (keys, value, count)."""
-    x, c = F.col(value), F.col("count")
-    totals = hist.groupBy(*keys).agg(
-        F.sum(c).alias("n"),
-        (F.sum(x * c) / F.sum(c)).alias("mean"),
-        F.max(x).alias("max"),
-        F.min(x).alias("min"),
-    )
-    spread = (
-        hist.join(totals.select(*keys, "mean"), keys)
-        .groupBy(*keys)
-        .agg(F.sum(c * F.pow(x - F.col("mean"), 2)).alias("_ss"))
-    )
-    median = quantiles_from_histogram(hist, keys, value, "count", [0.5])
-    return totals.join(spread, keys).join(median, keys).select(
-        *keys,
-        F.col("n").cast("long").alias("n"),
-        "mean",
-        "max",
-        "min",
-        F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("sd"),
-        F.col("quantile").alias("median"),
-    )
-
-
 def read_rider_stats(spark: SparkSession, out: str) -> DataFrame:
     """Current duration statistics per rider type kept by ``start_rider_stats``."""
     hist = read_latest(
         spark, f"{out.rstrip('/')}/histogram", HISTOGRAM_SCHEMA, ["member_casual", "duration_s"]
     )
-    return stats_from_histogram(hist, ["member_casual"])
+    return histogram_stats(hist, ["member_casual"], "duration_s", "count")
 
 
 # Hourly windows -------------------------------------------------------------------
