@@ -133,6 +133,16 @@ def station_departures(spark: SparkSession, folder: str) -> DataFrame:
     return segments.station_departures(_clean(spark, folder))
 
 
+def station_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips ending at each station by rider type."""
+    return segments.station_arrivals(_clean(spark, folder))
+
+
+def hourly_profile_by_rider(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean duration per hour of day, day kind and rider type."""
+    return segments.hourly_profile_by_rider(_clean(spark, folder))
+
+
 def segment_charts(spark: SparkSession, folder: str) -> DataFrame:
     """Long table behind the six rider-segment bar charts."""
     return segments.segment_charts(_clean(spark, folder))

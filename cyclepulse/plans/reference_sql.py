@@ -199,6 +199,26 @@ FROM clean WHERE start_station_name IS NOT NULL
 GROUP BY 1
 """
 )
+STATION_ARRIVALS_SQL = (
+    CLEAN_TRIPS_CTE
+    + """
+SELECT end_station_name AS destination,
+    count(*) FILTER (WHERE member_casual = 'casual')::BIGINT AS casual_trips,
+    count(*) FILTER (WHERE member_casual = 'member')::BIGINT AS member_trips,
+    count(*) FILTER (WHERE member_casual IN ('casual', 'member'))::BIGINT AS total_trips
+FROM clean WHERE end_station_name IS NOT NULL
+GROUP BY 1
+"""
+)
+HOURLY_PROFILE_BY_RIDER_SQL = (
+    CLEAN_TRIPS_CTE
+    + """
+SELECT hour(started_at)::INT AS start_hour,
+    CASE WHEN dayofweek(started_at) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_kind,
+    member_casual, count(*)::BIGINT AS n, avg(duration_s) AS mean_duration_s
+FROM clean GROUP BY ALL
+"""
+)
 ROUND_TRIP_SHARE_BY_RIDER_SQL = (
     CLEAN_TRIPS_CTE
     + """
@@ -246,6 +266,8 @@ REFERENCE_SQL = {
     "duration_quantiles": DURATION_QUANTILES_SQL,
     "round_trip_share_by_rider": ROUND_TRIP_SHARE_BY_RIDER_SQL,
     "station_departures": STATION_DEPARTURES_SQL,
+    "station_arrivals": STATION_ARRIVALS_SQL,
+    "hourly_profile_by_rider": HOURLY_PROFILE_BY_RIDER_SQL,
     "route_usage": ROUTE_USAGE_SQL,
     "route_trip_counts": ROUTE_TRIP_COUNTS_SQL,
     "route_durations": ROUTE_DURATIONS_SQL,

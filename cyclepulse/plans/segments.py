@@ -99,6 +99,31 @@ def station_departures(clean: DataFrame) -> DataFrame:
     )
 
 
+def station_arrivals(clean: DataFrame) -> DataFrame:
+    """Trips ending at each named station, by rider type and in total."""
+    rider = F.col("member_casual")
+    return (
+        clean.where(F.col("end_station_name").isNotNull())
+        .groupBy(F.col("end_station_name").alias("destination"))
+        .agg(
+            F.count_if(rider == "casual").cast("long").alias("casual_trips"),
+            F.count_if(rider == "member").cast("long").alias("member_trips"),
+        )
+        .withColumn("total_trips", F.col("casual_trips") + F.col("member_trips"))
+    )
+
+
+def hourly_profile_by_rider(clean: DataFrame) -> DataFrame:
+    """Trips and mean duration per start hour of day (0-23), day kind and rider type:
+    the commuter peaks of members against the midday weekend use of casual riders."""
+    kind = F.when(F.dayofweek("started_at").isin(1, 7), "weekend").otherwise("weekday")
+    return (
+        clean.withColumns({"start_hour": F.hour("started_at"), "day_kind": kind})
+        .groupBy("start_hour", "day_kind", "member_casual")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("duration_s").alias("mean_duration_s"))
+    )
+
+
 def approx_duration_by_rider(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count and mean, approximate quartiles of duration per rider type."""
     return clean.where(F.col("duration_s").isNotNull()).groupBy("member_casual").agg(
