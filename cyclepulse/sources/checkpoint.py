@@ -24,11 +24,13 @@ def save_partitioned(
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
-    Rows are clustered by the partition columns first, so each task writes few
-    partition folders and the table does not explode into tiny files.
+    Rows are clustered by the partition columns first (the ``rebalance`` hint), so
+    each task writes few partition folders and the table does not explode into tiny
+    files; AQE splits a busy partition (a summer month) over several tasks and
+    merges quiet ones, by measured size.
     """
     cols = list(partition_by)
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
 
 
 def load_partitioned(

@@ -66,7 +66,7 @@ class FolderLoader:
         rejects = line_rejects(latest, lines)
         for df, path in ((rows, self.rows_path), (rejects, self.rejects_path)):
             (
-                df.repartition("file_name")
+                df.hint("rebalance", "file_name")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("file_name")
