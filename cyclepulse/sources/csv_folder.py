@@ -43,12 +43,18 @@ def _null_empty_strings(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _header_layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """Map each distinct header to the files carrying it (reads first lines only)."""
+    """Map each distinct header to the files carrying it.
+
+    Only the first split of every file is read (``_metadata.file_block_start = 0``),
+    and only one header per file reaches the driver.
+    """
     firsts = (
         spark.read.option("pathGlobFilter", "*.csv")
         .text(folder)
-        .withColumns({"_file": F.input_file_name(), "_pos": F.monotonically_increasing_id()})
-        .groupBy("_file")
+        .select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .where(F.col("file_block_start") == 0)
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .groupBy(F.col("file_path").alias("_file"))
         .agg(F.min_by("value", "_pos").alias("_header"))
     )
     layouts: dict[tuple[str, ...], list[str]] = {}
