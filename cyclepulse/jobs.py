@@ -366,3 +366,171 @@ def rider_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder)
     model = fit_rider_model(clean)
     return predict_rider_type(model, clean)
+
+
+# Table operators applied to the trip table ---------------------------------------
+#
+# Each of these shows one operator of the library at work on the trips, the way the
+# analyses above use it.
+
+def select_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips projected to the columns route work needs."""
+    return _clean(spark, folder).select(
+        "ride_id", "rideable_type", "member_casual", "start_station_name", "end_station_name",
+        "duration_s", "distance_km",
+    )
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Route usage without the member measures."""
+    return routes.route_usage(_measures(spark, folder)).drop("member_trips", "member_duration_s")
+
+
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per route pivoted by rider type, each column renamed by its category."""
+    from cyclepulse.operators.reshape import pivot_counts
+    from cyclepulse.plans.trips import with_route
+    from cyclepulse.schema import RIDER_TYPES
+
+    pivot = pivot_counts(
+        with_route(_clean(spark, folder)), ["origin", "destination"], "member_casual", RIDER_TYPES
+    )
+    return pivot.withColumnsRenamed({r: f"{r}_trips" for r in RIDER_TYPES})
+
+
+def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with a known, non-negative duration, before enrichment."""
+    from cyclepulse.operators.enrich import with_duration
+    from cyclepulse.operators.filters import valid_rows as keep_valid
+
+    return keep_valid(with_duration(read_trips(spark, folder)))
+
+
+def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips with both station names present."""
+    from cyclepulse.operators.filters import drop_missing as keep_present
+
+    return keep_present(_clean(spark, folder), "start_station_name", "end_station_name")
+
+
+def same_endpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips that end at their start station."""
+    from cyclepulse.operators.filters import same_endpoint as keep_same
+
+    return keep_same(_clean(spark, folder), "start_station_name", "end_station_name")
+
+
+def different_endpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips that end at another station."""
+    from cyclepulse.operators.filters import different_endpoint as keep_different
+
+    return keep_different(_clean(spark, folder), "start_station_name", "end_station_name")
+
+
+def with_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with their signed duration in seconds."""
+    from cyclepulse.operators.enrich import with_duration as add
+
+    return add(read_trips(spark, folder))
+
+
+def with_weekdays(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with the weekdays of their start and end."""
+    from cyclepulse.operators.enrich import with_weekdays as add
+
+    return add(read_trips(spark, folder))
+
+
+def with_calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with day, month and year strings of their start."""
+    from cyclepulse.operators.enrich import with_calendar_parts as add
+
+    return add(read_trips(spark, folder))
+
+
+def with_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with the calendar date of their start."""
+    from cyclepulse.operators.enrich import with_date as add
+
+    return add(read_trips(spark, folder))
+
+
+def with_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with their great-circle distance in km."""
+    from cyclepulse.operators.enrich import with_distance as add
+
+    return add(read_trips(spark, folder))
+
+
+def group_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per route, counted as rows."""
+    from pyspark.sql import functions as F
+
+    from cyclepulse.plans.trips import with_route
+
+    return with_route(_clean(spark, folder)).groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def group_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Total riding seconds per route."""
+    from pyspark.sql import functions as F
+
+    from cyclepulse.plans.trips import with_route
+
+    return with_route(_clean(spark, folder)).groupBy("origin", "destination").agg(
+        F.sum("duration_s").alias("duration_s")
+    )
+
+
+def group_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean distance per route, round trips included; null when no distance is known."""
+    from pyspark.sql import functions as F
+
+    from cyclepulse.plans.trips import with_route
+
+    return with_route(_clean(spark, folder)).groupBy("origin", "destination").agg(
+        F.avg("distance_km").alias("mean_distance_km")
+    )
+
+
+def exact_quantile(spark: SparkSession, folder: str) -> DataFrame:
+    """The interpolated 0.8 quantile of casual score over all routes: the top-route cut."""
+    from cyclepulse.operators.stats import exact_quantiles
+
+    scores = routes.route_scores(_measures(spark, folder), "casual")
+    return exact_quantiles(scores, [], "score", [0.8])
+
+
+def unpivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Route usage melted into one (measure, value) row per route and measure."""
+    from pyspark.sql import functions as F
+
+    from cyclepulse.operators.reshape import unpivot as melt
+
+    usage = routes.route_usage(_measures(spark, folder))
+    wide = usage.select(
+        "origin", "destination",
+        *[F.col(c).cast("double").alias(c) for c in usage.columns if c not in ("origin", "destination")],
+    )
+    return melt(wide, ["origin", "destination"], "measure", "value")
+
+
+def left_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Top casual round trips joined to the bike mix of all riders on them."""
+    from cyclepulse.operators.reshape import left_join as join_left
+
+    measures = _measures_saved(spark, folder)
+    return join_left(
+        routes.top_round_trips(measures, "casual"),
+        routes.round_trip_bike_mix(measures),
+        ["origin", "destination"],
+    )
+
+
+def sort_descending(spark: SparkSession, folder: str) -> DataFrame:
+    """Casual route scores, highest first."""
+    from cyclepulse.operators.reshape import sort_descending as order
+
+    return order(routes.route_scores(_measures(spark, folder), "casual"), "score", "origin", "destination")

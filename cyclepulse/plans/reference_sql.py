@@ -250,6 +250,22 @@ FROM (
 """
 )
 
+ROUTE_TRIPS_SQL = CLEAN_TRIPS_CTE + "SELECT origin, destination, count(*)::BIGINT AS n FROM routes GROUP BY ALL"
+ROUTE_SECONDS_SQL = (
+    CLEAN_TRIPS_CTE + "SELECT origin, destination, sum(duration_s) AS duration_s FROM routes GROUP BY ALL"
+)
+ROUTE_MEAN_DISTANCE_SQL = (
+    CLEAN_TRIPS_CTE
+    + "SELECT origin, destination, avg(distance_km) AS mean_distance_km FROM routes GROUP BY ALL"
+)
+CASUAL_SCORE_CUT_SQL = (
+    CLEAN_TRIPS_CTE
+    + """
+SELECT 0.8::DOUBLE AS p, quantile_cont(casual_trips::DOUBLE * casual_duration_s, 0.8) AS quantile
+FROM usage
+"""
+)
+
 # Query name -> statement, for the queries above.
 REFERENCE_SQL = {
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -284,4 +300,8 @@ REFERENCE_SQL = {
     "top_casual_one_ways": TOP_CASUAL_ONE_WAYS_SQL,
     "top_member_round_trips": TOP_MEMBER_ROUND_TRIPS_SQL,
     "top_member_one_ways": TOP_MEMBER_ONE_WAYS_SQL,
+    "group_count": ROUTE_TRIPS_SQL,
+    "group_sum": ROUTE_SECONDS_SQL,
+    "group_mean": ROUTE_MEAN_DISTANCE_SQL,
+    "exact_quantile": CASUAL_SCORE_CUT_SQL,
 }

@@ -137,3 +137,9 @@ def test_folder_job_matches_clean_scan(spark, folder):
     expected = clean_trips(scan.drop("file_id", "line_number").withColumns({}), extra=()).count()
     assert got.count() == expected
     assert files.count() > 0 and lines.count() > 0
+
+
+def test_left_join_equals_round_trip_report(spark, folder):
+    joined = jobs.left_join(spark, folder)
+    report = jobs.round_trip_report(spark, folder)
+    assert joined.exceptAll(report).count() == 0 and report.exceptAll(joined).count() == 0
