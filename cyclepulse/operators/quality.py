@@ -66,15 +66,12 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 def conflicting_ids(df: DataFrame, id_col: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Ids carried by rows that differ in some column: (id, n_rows, n_versions >= 2).
 
-    The rows are hash-partitioned on the id once; both the per-version and the per-id
-    aggregates then reuse that partitioning, so the whole audit takes one shuffle.
+    Two aggregates, both pre-combined map-side: whole rows collapse into versions
+    (shuffled on every column, so even an id carried by a third of the table spreads
+    over many tasks), then versions collapse into one count per id.
     """
     cols = list(columns or df.columns)
-    versions = (
-        df.repartition(F.col(id_col))
-        .groupBy(*[F.col(f"`{c}`") for c in cols])
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    versions = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("c"))
     return (
         versions.groupBy(id_col)
         .agg(F.sum("c").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_versions"))

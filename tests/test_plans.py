@@ -34,9 +34,10 @@ def test_route_usage_shuffles_once_on_the_route(spark, tiny):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_conflicting_ids_shuffle_once(spark, tiny):
+def test_conflicting_ids_never_shuffle_raw_rows_by_id(spark, tiny):
     plan = _plan(jobs.conflicting_ride_ids(spark, tiny))
-    assert plan.count("Exchange") == 1
+    assert "RepartitionByExpression" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_scan_prunes_columns(spark, tiny):
