@@ -145,39 +145,63 @@ def exact_quantiles(
     return quantiles_from_histogram(hist, keys, "_value", "_count", probabilities)
 
 
+def _bucket_floor(b: Column) -> Column:
+    """The lowest value a bucket can hold (inverse of ``_log_bucket`` at its edge)."""
+    s = F.lit(BUCKETS_PER_LOG_UNIT)
+    return F.when(b >= 0, F.expm1(b / s)).otherwise(-F.expm1((-b) / s))
+
+
 def histogram_stats(hist: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """n, mean, max, min, sample sd (null for one row) and interpolated median per key,
     all from a ``(keys, value, count)`` histogram.
 
-    The deviation is two-pass (sum of squared distances to the mean), as accurate as
-    a streaming update; the median comes from ``quantiles_from_histogram``.
+    One pass over the histogram sums, per log bucket, the counts and the first two
+    powers of each value's distance to the bucket's edge (small numbers, so the sums
+    keep their precision); the buckets then merge with the parallel-variance formula
+    on a table of a few thousand rows per key. The median reads only the histogram
+    rows of the bucket holding it (``quantiles_from_histogram``).
     """
     keys = list(keys)
     x, c = F.col(value).cast("double"), F.col(count).cast("long")
-    totals = hist.groupBy(*keys).agg(
-        F.sum(c).alias("n"),
-        (F.sum(x * c) / F.sum(c)).alias("mean"),
-        F.max(x).alias("max"),
-        F.min(x).alias("min"),
+    b = _log_bucket(x)
+    d = x - _bucket_floor(b)
+    buckets = (
+        hist.select(*keys, x.alias("_x"), c.alias("_c"), b.alias("_b"), d.alias("_d"))
+        .groupBy(*keys, "_b")
+        .agg(
+            F.sum("_c").alias("_n"),
+            F.sum(F.col("_c") * F.col("_d")).alias("_s1"),
+            F.sum(F.col("_c") * F.col("_d") * F.col("_d")).alias("_s2"),
+            F.min("_x").alias("_min"),
+            F.max("_x").alias("_max"),
+        )
+        .withColumns(
+            {
+                "_mean_b": _bucket_floor(F.col("_b")) + F.col("_s1") / F.col("_n"),
+                "_m2_b": F.greatest(
+                    F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_n"), F.lit(0.0)
+                ),
+            }
+        )
     )
-    means = totals.select(*keys, F.col("mean").alias("_mean"))
-    if keys:
-        with_mean = join_on_keys(hist, means, keys)
-    else:
-        with_mean = hist.withColumn("_mean", means.select("_mean").scalar())
-    spread = with_mean.groupBy(*keys).agg(
-        F.sum(c * F.pow(x - F.col("_mean"), 2)).alias("_ss")
+    by_key = Window.partitionBy(*keys)
+    n = F.sum("_n").over(by_key)
+    mean = F.sum(F.col("_n") * F.col("_mean_b")).over(by_key) / n
+    merged = buckets.withColumns({"_tn": n, "_tmean": mean}).groupBy(*keys).agg(
+        F.first("_tn").alias("n"),
+        F.first("_tmean").alias("mean"),
+        F.max("_max").alias("max"),
+        F.min("_min").alias("min"),
+        F.sum(F.col("_m2_b") + F.col("_n") * F.pow(F.col("_mean_b") - F.col("_tmean"), 2)).alias("_m2"),
     )
     median = quantiles_from_histogram(hist, keys, value, count, [0.5]).select(
         *keys, F.col("quantile").alias("median")
     )
-    out = totals
-    for other in (spread, median):
-        if keys:
-            out = join_on_keys(out, other, keys, "left")
-        else:
-            out = out.withColumn(other.columns[-1], other.select(other.columns[-1]).scalar())
-    sd = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    if keys:
+        out = join_on_keys(merged, median, keys, "left")
+    else:
+        out = merged.withColumn("median", median.select("median").scalar())
+    sd = F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
     return out.select(
         *keys, F.col("n").cast("long").alias("n"), "mean", "max", "min", sd.alias("sd"), "median"
     )
