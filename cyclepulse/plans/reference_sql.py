@@ -266,6 +266,27 @@ FROM usage
 """
 )
 
+# Null count per trip column, listing only columns with a null.
+_TRIP_COLUMNS = [
+    "ride_id", "rideable_type", "started_at", "ended_at", "start_station_name",
+    "start_station_id", "end_station_name", "end_station_id", "start_lat", "start_lng",
+    "end_lat", "end_lng", "member_casual",
+]
+NULL_COUNTS_SQL = (
+    "SELECT column_name, n_null FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null FROM trips"
+        for c in _TRIP_COLUMNS
+    )
+    + "\n) WHERE n_null > 0"
+)
+CONFLICTING_RIDE_IDS_SQL = """
+SELECT ride_id, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions
+FROM (SELECT *, count(*) AS c FROM trips GROUP BY ALL)
+GROUP BY ride_id
+HAVING count(*) >= 2
+"""
+
 # Query name -> statement, for the queries above.
 REFERENCE_SQL = {
     "clean_trips": CLEAN_TRIPS_SQL,
@@ -300,6 +321,8 @@ REFERENCE_SQL = {
     "top_casual_one_ways": TOP_CASUAL_ONE_WAYS_SQL,
     "top_member_round_trips": TOP_MEMBER_ROUND_TRIPS_SQL,
     "top_member_one_ways": TOP_MEMBER_ONE_WAYS_SQL,
+    "null_counts": NULL_COUNTS_SQL,
+    "conflicting_ride_ids": CONFLICTING_RIDE_IDS_SQL,
     "group_count": ROUTE_TRIPS_SQL,
     "group_sum": ROUTE_SECONDS_SQL,
     "group_mean": ROUTE_MEAN_DISTANCE_SQL,

@@ -55,6 +55,18 @@ def test_rider_stats_stream(spark, scratch):
 
 
 def test_hourly_stream(spark, scratch):
+    from pyspark.sql import functions as F
+
     out, trips = _two_sittings(spark, scratch, st.start_hourly_windows)
     got = st.read_hourly_windows(spark, out)
-    assert got.agg({"n": "sum"}).first()[0] == clean_trips(trips).count()
+    # Brute force: truncate each start time to its hour in Python.
+    rows = clean_trips(trips).select("started_at", "member_casual", "duration_s").collect()
+    expect = {}
+    for r in rows:
+        k = (r.started_at.replace(minute=0, second=0, microsecond=0), r.member_casual)
+        expect.setdefault(k, []).append(r.duration_s)
+    got_rows = {(r.window_start, r.member_casual): (r.n, r.mean_duration_s) for r in got.collect()}
+    assert set(got_rows) == set(expect)
+    for k, v in expect.items():
+        assert got_rows[k][0] == len(v) and got_rows[k][1] == pytest.approx(sum(v) / len(v))
+    assert got.agg(F.sum("n")).first()[0] == len(rows)
