@@ -37,14 +37,58 @@ def read_latest(
     spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
 ) -> DataFrame:
     """An upserted table kept by ``write_batch``: per key, the row of the latest batch."""
+    return UpsertTable(spark, path, schema, keys).read()
+
+
+def _latest_of(hist: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
     values = [c for c in schema.fieldNames() if c not in set(keys)]
-    hist = read_batches(spark, path, schema)
     latest = hist.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
     )
     return latest.select(*keys, "_v.*").select(*schema.fieldNames())
 
 
+class UpsertTable:
+    """A keyed table kept current by micro-batches of changed rows.
+
+    Every batch writes its changed rows to ``path/batch_id=N``; every
+    ``snapshot_every`` batches the whole current table is also written to
+    ``path_snapshot/batch_id=N``. Readers take the latest snapshot plus the batches
+    after it (partition pruning skips the rest), so reading costs what the table
+    holds, not how long the stream has run. Replaying a batch overwrites its own
+    folders with the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+                 snapshot_every: int = 20):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshot"
+        self.schema = schema
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        write_batch(changes, self.path, batch_id)
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            # Built from older snapshots only, so a replay never reads what it replaces.
+            write_batch(self.read(upto=batch_id), self.snapshots, batch_id)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The current table, or as of batch ``upto`` when given."""
+        snaps = read_batches(self.spark, self.snapshots, self.schema)
+        changes = read_batches(self.spark, self.path, self.schema)
+        if upto is not None:
+            snaps = snaps.where(F.col(BATCH_COLUMN) < upto)
+            changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+        last = snaps.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is None:
+            return _latest_of(changes, self.schema, self.keys)
+        base = snaps.where(F.col(BATCH_COLUMN) == last)
+        recent = changes.where(F.col(BATCH_COLUMN) > last)
+        return _latest_of(base.unionByName(recent), self.schema, self.keys)
+
+
 def read_last_batch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table rewritten whole by every batch: the rows of the latest batch only."""
     hist = read_batches(spark, path, schema)

@@ -28,6 +28,7 @@ from cyclepulse.plans import routes
 from cyclepulse.plans.trips import clean_trips, invalid_trips, with_route
 from cyclepulse.schema import CLEAN_SCHEMA, TOP_ROUTE_QUANTILE, TRIP_COLUMNS, TRIP_SCHEMA
 from cyclepulse.streaming.sinks import (
+    UpsertTable,
     read_appended,
     read_last_batch,
     read_latest,
@@ -155,8 +156,10 @@ def start_route_usage(
     out = out.rstrip("/")
     spark = trips.sparkSession
 
+    usage_table = UpsertTable(spark, f"{out}/route_usage", ROUTE_USAGE_SCHEMA, ["origin", "destination"])
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/route_usage", batch_id)
+        usage_table.write(batch, batch_id)
         if top_quantile is not None:
             top = routes.top_routes(read_route_usage(spark, out), "casual", top_quantile)
             write_batch(top, f"{out}/top_casual_routes", batch_id)
@@ -199,8 +202,13 @@ def start_rider_stats(
     """
     hist = clean_trips(trips).groupBy("member_casual", "duration_s").count()
 
+    table = UpsertTable(
+        trips.sparkSession, f"{out.rstrip('/')}/histogram", HISTOGRAM_SCHEMA,
+        ["member_casual", "duration_s"],
+    )
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out.rstrip('/')}/histogram", batch_id)
+        table.write(batch, batch_id)
 
     return _start(hist, each, checkpoint, trigger)
 
@@ -248,8 +256,12 @@ def start_hourly_windows(
         .agg(F.count(F.lit(1)).alias("n"), F.avg("duration_s").alias("mean_duration_s"))
     )
 
+    table = UpsertTable(
+        trips.sparkSession, f"{out.rstrip('/')}/hourly", HOURLY_SCHEMA, ["window_start", "member_casual"]
+    )
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out.rstrip('/')}/hourly", batch_id)
+        table.write(batch, batch_id)
 
     return _start(hourly, each, checkpoint, trigger)
 

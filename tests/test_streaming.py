@@ -70,3 +70,19 @@ def test_hourly_stream(spark, scratch):
     for k, v in expect.items():
         assert got_rows[k][0] == len(v) and got_rows[k][1] == pytest.approx(sum(v) / len(v))
     assert got.agg(F.sum("n")).first()[0] == len(rows)
+
+
+def test_upsert_table_snapshots(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from cyclepulse.streaming.sinks import UpsertTable
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    table = UpsertTable(spark, f"{scratch}/t", schema, ["k"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        table.write(spark.createDataFrame(rows, schema), i)
+        if i == 3:
+            table.write(spark.createDataFrame(rows, schema), i)  # the same batch replayed
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 9), ("b", 7), ("c", 5)]
+    assert sorted(tuple(r) for r in table.read(upto=2).collect()) == [("a", 2), ("b", 1), ("c", 5)]
