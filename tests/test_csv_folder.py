@@ -10,6 +10,9 @@ from cyclepulse.sources.csv_folder import read_csv_folder
 from tests.folder_fixture import NO_IDS, REORDERED, STANDARD
 
 
+# The files written below hold made-up trips.
+
+
 def _write(folder, name, lines):
     with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")
