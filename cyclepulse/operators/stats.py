@@ -207,15 +207,33 @@ def histogram_stats(hist: DataFrame, keys: Sequence[str], value: str, count: str
     )
 
 
-def group_stats(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Per key: n, mean, max, min, sd and exact median of a measure, nulls left out.
-
-    Key combinations without rows give no row. The input is read once, into a value
-    histogram (one shuffle with map-side combining, so hot keys and repeated values
-    collapse before it); every statistic follows from that histogram, and no group is
-    ever gathered in one task.
+def group_stats(
+    df: DataFrame, keys: Sequence[str], measure: str, exact: bool = True, accuracy: int = 10000
+) -> DataFrame:
+    """Per key: n, mean, max, min, sd and median of a measure, nulls left out.
+
+    Key combinations without rows give no row. With ``exact`` (the default) the input
+    is read once, into a value histogram (one shuffle with map-side combining, so hot
+    keys and repeated values collapse before it); every statistic follows from that
+    histogram, and no group is ever gathered in one task. ``exact=False`` computes all
+    six in a single aggregate with an approximate median (rank error about
+    1/accuracy of the group) in bounded memory.
     """
-    return histogram_stats(value_histogram(df, keys, measure), keys, "_value", "_count")
+    if exact:
+        return histogram_stats(value_histogram(df, keys, measure), keys, "_value", "_count")
+    m = F.col(measure)
+    return (
+        df.where(m.isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(m).alias("mean"),
+            F.max(m).cast("double").alias("max"),
+            F.min(m).cast("double").alias("min"),
+            F.stddev_samp(m).alias("sd"),
+            F.percentile_approx(m, 0.5, accuracy).cast("double").alias("median"),
+        )
+    )
 
 
 def approx_quantile_columns(

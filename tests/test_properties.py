@@ -143,3 +143,14 @@ def test_left_join_equals_round_trip_report(spark, folder):
     joined = jobs.left_join(spark, folder)
     report = jobs.round_trip_report(spark, folder)
     assert joined.exceptAll(report).count() == 0 and report.exceptAll(joined).count() == 0
+
+
+def test_segment_charts_agree_with_their_sources(spark, folder):
+    charts = {(r.chart, r.category, r.series): r.value for r in jobs.segment_charts(spark, folder).collect()}
+    for r in jobs.duration_by_weekday(spark, folder).collect():
+        assert charts[("trips_by_weekday", r.start_weekday, r.member_casual)] == r.n
+        assert charts[("mean_duration_by_weekday", r.start_weekday, r.member_casual)] == pytest.approx(r.mean)
+    for r in jobs.distance_by_bike(spark, folder).collect():
+        assert charts[("mean_distance_by_bike", r.rideable_type, r.member_casual)] == pytest.approx(r.mean)
+    for r in jobs.duration_by_month(spark, folder).collect():
+        assert charts[("trips_by_month", r.start_month, r.member_casual)] == r.n
