@@ -69,33 +69,25 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def quantiles_from_histogram(
-    hist: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    count: str,
-    probabilities: Sequence[float],
-) -> DataFrame:
-    """Exact interpolated quantiles per key from a ``(keys, value, count)`` histogram.
-
-    Returns ``(keys, p, quantile)``; the quantile sits at zero-based position
-    (m-1)·p of the m sorted values, interpolated linearly between neighbours.
-    """
-    keys = list(keys)
-    ps = [float(p) for p in probabilities]
-    h = hist.select(
+def _bucketed(hist: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """The histogram as (keys, _v, _c, _b): value, count and log bucket."""
+    return hist.select(
         *keys, F.col(value).cast("double").alias("_v"), F.col(count).cast("long").alias("_c")
     ).withColumn("_b", _log_bucket(F.col("_v")))
 
+
+def _locate_quantiles(
+    h: DataFrame, bucket_counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    """Quantiles from a bucketed histogram and its (keys, _b, _bc) bucket counts."""
+    keys = list(keys)
+    ps = [float(p) for p in probabilities]
     # Running count per group over the small bucket table locates the target buckets.
     by_key = Window.partitionBy(*keys)
     running = by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = (
-        h.groupBy(*keys, "_b")
-        .agg(F.sum("_c").alias("_bc"))
-        .withColumns({"_end": F.sum("_bc").over(running), "_n": F.sum("_bc").over(by_key)})
-        .withColumn("_start", F.col("_end") - F.col("_bc"))
-    )
+    buckets = bucket_counts.withColumns(
+        {"_end": F.sum("_bc").over(running), "_n": F.sum("_bc").over(by_key)}
+    ).withColumn("_start", F.col("_end") - F.col("_bc"))
     hits = F.filter(
         _target_ranks(F.col("_n"), ps),
         lambda t: (t["rank"] >= F.col("_start")) & (t["rank"] < F.col("_end")),
@@ -103,7 +95,7 @@ def quantiles_from_histogram(
     targets = buckets.where(F.size(hits) > 0).select(*keys, "_b", "_start", "_n")
 
     # Sort only the histogram rows of the target buckets (at most 2·len(ps) per group).
-    joined = join_on_keys(h, targets, [*keys, "_b"])
+    joined = join_on_keys(h.select(*keys, "_b", "_v", "_c"), targets, [*keys, "_b"])
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -127,6 +119,24 @@ def quantiles_from_histogram(
     return pairs.select(*keys, F.col("p").cast("double").alias("p"), quantile.cast("double").alias("quantile"))
 
 
+def quantiles_from_histogram(
+    hist: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count: str,
+    probabilities: Sequence[float],
+) -> DataFrame:
+    """Exact interpolated quantiles per key from a ``(keys, value, count)`` histogram.
+
+    Returns ``(keys, p, quantile)``; the quantile sits at zero-based position
+    (m-1)·p of the m sorted values, interpolated linearly between neighbours.
+    """
+    keys = list(keys)
+    h = _bucketed(hist, keys, value, count)
+    counts = h.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    return _locate_quantiles(h, counts, keys, probabilities)
+
+
 def value_histogram(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """``(keys, value, count)`` over non-null, non-NaN values of a measure."""
     v = F.col(measure).cast("double")
@@ -162,18 +172,17 @@ def histogram_stats(hist: DataFrame, keys: Sequence[str], value: str, count: str
     rows of the bucket holding it (``quantiles_from_histogram``).
     """
     keys = list(keys)
-    x, c = F.col(value).cast("double"), F.col(count).cast("long")
-    b = _log_bucket(x)
-    d = x - _bucket_floor(b)
+    h = _bucketed(hist, keys, value, count)
+    d = F.col("_v") - _bucket_floor(F.col("_b"))
     buckets = (
-        hist.select(*keys, x.alias("_x"), c.alias("_c"), b.alias("_b"), d.alias("_d"))
+        h.withColumn("_d", d)
         .groupBy(*keys, "_b")
         .agg(
             F.sum("_c").alias("_n"),
             F.sum(F.col("_c") * F.col("_d")).alias("_s1"),
             F.sum(F.col("_c") * F.col("_d") * F.col("_d")).alias("_s2"),
-            F.min("_x").alias("_min"),
-            F.max("_x").alias("_max"),
+            F.min("_v").alias("_min"),
+            F.max("_v").alias("_max"),
         )
         .withColumns(
             {
@@ -194,7 +203,8 @@ def histogram_stats(hist: DataFrame, keys: Sequence[str], value: str, count: str
         F.min("_min").alias("min"),
         F.sum(F.col("_m2_b") + F.col("_n") * F.pow(F.col("_mean_b") - F.col("_tmean"), 2)).alias("_m2"),
     )
-    median = quantiles_from_histogram(hist, keys, value, count, [0.5]).select(
+    counts = buckets.select(*keys, "_b", F.col("_n").alias("_bc"))
+    median = _locate_quantiles(h, counts, keys, [0.5]).select(
         *keys, F.col("quantile").alias("median")
     )
     if keys:

@@ -44,3 +44,14 @@ def test_scan_prunes_columns(spark, tiny):
     df = jobs.duration_by_rider(spark, tiny)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "start_lat" not in plan and "ride_id" not in plan
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", ["duration_by_rider", "distance_by_bike", "duration_quantiles"])
+def test_statistics_scan_trips_once(spark, tiny, name):
+    plan = _final_plan(getattr(jobs, name)(spark, tiny))
+    assert plan.count("Scan parquet") == 1, name
