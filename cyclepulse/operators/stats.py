@@ -278,51 +278,72 @@ def column_summary(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, nulls and, for numeric columns, min, quartiles,
     mean and max over non-null, non-NaN values (quartiles at position (m-1)·p).
 
-    Counts, extremes and means of all columns come from one aggregate pass; the
-    quartiles of all numeric columns from one histogram pipeline keyed by column.
+    The input is read once: every row is spread into one (column, is-null, value)
+    entry per column and counted per distinct entry, so non-numeric columns collapse
+    to two entries per task before the shuffle and numeric columns become a value
+    histogram keyed by column. Every figure follows from that histogram.
     """
-    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    parts = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if field.name in numeric:
-            v = c.cast("double")
-            v = F.when(~F.isnan(v), v)
-            stats = [F.min(v), F.avg(v), F.max(v)]
-        else:
-            stats = [F.lit(None).cast("double")] * 3
-        parts.append(
+    fields = df.schema.fields
+    numeric = {f.name for f in fields if isinstance(f.dataType, NumericType)}
+    entries = F.array(
+        *[
             F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.count_if(c.isNull()).cast("long").alias("n_null"),
-                *[x.cast("double").alias(n) for x, n in zip(stats, ["min", "mean", "max"])],
+                F.lit(f.name).alias("column_name"),
+                F.col(f"`{f.name}`").isNull().alias("_null"),
+                (
+                    F.col(f"`{f.name}`").cast("double")
+                    if f.name in numeric
+                    else F.lit(None).cast("double")
+                ).alias("_v"),
             )
-        )
-    base = df.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*parts).alias("_cols")).select(
-        "n_rows", F.inline("_cols")
+            for f in fields
+        ]
     )
-    if numeric:
-        long = df.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("double").alias("v"))
-                        for n in numeric
-                    ]
-                )
-            )
-        )
-        q = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75])
-        quart = q.groupBy("column_name").agg(
-            *[
-                F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
-                for p, n in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]
-            ]
-        )
-        base = base.join(quart, "column_name", "left")
-    else:
-        base = base.withColumns({n: F.lit(None).cast("double") for n in ["q1", "median", "q3"]})
-    return base.select(
-        "column_name", "data_type", "n_rows", "n_null", "min", "q1", "median", "mean", "q3", "max"
+    hist = (
+        df.select(F.inline(entries))
+        .groupBy("column_name", "_null", "_v")
+        .agg(F.count(F.lit(1)).alias("_count"))
+    )
+    counts = hist.groupBy("column_name").agg(
+        F.sum("_count").alias("n_rows"),
+        F.sum(F.when(F.col("_null"), F.col("_count")).otherwise(F.lit(0))).alias("n_null"),
+    )
+    # Tied to the aggregate's count so the filter stays above the histogram and both
+    # branches reuse its shuffle (a filter on grouping columns alone would be pushed
+    # below it, into a second scan).
+    is_value = ~F.col("_null") & F.col("_v").isNotNull() & ~F.isnan("_v")
+    values = hist.where(F.when(is_value, F.col("_count") > 0).otherwise(F.lit(False)))
+    h = _bucketed(values, ["column_name"], "_v", "_count")
+    buckets = h.groupBy("column_name", "_b").agg(
+        F.sum("_c").alias("_bc"),
+        F.sum(F.col("_c") * (F.col("_v") - _bucket_floor(F.col("_b")))).alias("_s1"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+    )
+    extremes = buckets.groupBy("column_name").agg(
+        F.min("_min").alias("min"),
+        F.max("_max").alias("max"),
+        (
+            F.sum(F.col("_bc") * _bucket_floor(F.col("_b")) + F.col("_s1")) / F.sum("_bc")
+        ).alias("mean"),
+    )
+    q = _locate_quantiles(h, buckets.select("column_name", "_b", "_bc"), ["column_name"], [0.25, 0.5, 0.75])
+    quart = q.groupBy("column_name").agg(
+        *[
+            F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
+            for p, n in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]
+        ]
+    )
+    columns = df.sparkSession.createDataFrame(
+        [(f.name, f.dataType.simpleString()) for f in fields], "column_name string, data_type string"
+    )
+    out = columns
+    for part in (counts, extremes, quart):
+        out = out.join(part, "column_name", "left")
+    return out.select(
+        "column_name",
+        "data_type",
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.col("n_null"), F.lit(0)).cast("long").alias("n_null"),
+        *[F.col(c).cast("double").alias(c) for c in ["min", "q1", "median", "mean", "q3", "max"]],
     )

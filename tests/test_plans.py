@@ -55,3 +55,8 @@ def _final_plan(df) -> str:
 def test_statistics_scan_trips_once(spark, tiny, name):
     plan = _final_plan(getattr(jobs, name)(spark, tiny))
     assert plan.count("Scan parquet") == 1, name
+
+
+def test_column_summary_scans_once(spark, tiny):
+    plan = _final_plan(jobs.column_summary(spark, tiny))
+    assert plan.count("Scan parquet") == 1

@@ -52,3 +52,34 @@ def test_null_keys_form_their_own_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 10.0)], "k string, x double")
     got = {r.k: r.median for r in group_stats(df, ["k"], "x").collect()}
     assert got == {None: 2.0, "a": 10.0}
+
+
+def test_column_summary_against_pandas(spark, data_root):
+    import pandas as pd
+
+    from cyclepulse.operators.stats import column_summary
+    from cyclepulse.sources.tables import read_trips
+
+    folder = str(data_root / "odd")
+    got = {r.column_name: r for r in column_summary(read_trips(spark, folder)).collect()}
+    pdf = pd.read_parquet(f"{folder}/trips.parquet")
+    assert set(got) == set(pdf.columns)
+    for c in pdf.columns:
+        r = got[c]
+        assert r.n_rows == len(pdf) and r.n_null == int(pdf[c].isna().sum()), c
+        if pdf[c].dtype.kind == "f":
+            v = pdf[c].dropna()
+            assert r.min == v.min() and r.max == v.max()
+            assert r.mean == pytest.approx(v.mean(), rel=1e-12)
+            for p, got_q in [(0.25, r.q1), (0.5, r.median), (0.75, r.q3)]:
+                assert got_q == pytest.approx(float(np.quantile(v, p)), rel=1e-12)
+        else:
+            assert r.min is None and r.median is None
+
+
+def test_column_summary_of_empty_table(spark):
+    from cyclepulse.operators.stats import column_summary
+
+    df = spark.createDataFrame([], "a string, x double")
+    rows = {r.column_name: r for r in column_summary(df).collect()}
+    assert rows["a"].n_rows == 0 and rows["x"].n_null == 0 and rows["x"].median is None
