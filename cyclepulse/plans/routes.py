@@ -206,10 +206,13 @@ def route_reports_union(round_trip: DataFrame, one_way: DataFrame) -> DataFrame:
     )
 
 
-def approx_route_count(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_route_count(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct routes, round-trip routes and one-way routes (HyperLogLog++).
 
     One global aggregate of mergeable sketches: no shuffle of the route keys at all.
+    The default relative standard deviation of 2% keeps an estimate within 5% of the
+    exact count with about 99% probability (2.5 standard deviations); small counts
+    are counted almost exactly by the sketch's linear-counting range.
     """
     routes = with_route(clean)
     key = F.struct("origin", "destination")
