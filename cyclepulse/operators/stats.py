@@ -46,14 +46,6 @@ def _target_ranks(n: Column, probabilities: Sequence[float]) -> Column:
     return F.array(*out)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], cond=None):
-    """Equality of ``cols`` on both sides, null equal to null, and'ed onto ``cond``."""
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"):
     """Join two tables on key columns, a null key matching a null key.
 

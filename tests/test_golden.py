@@ -148,3 +148,17 @@ def test_column_summary_quartiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     r = column_summary(df).first()
     assert (r.q1, r.median, r.q3) == (1.75, 2.5, 4.75)
+
+
+def test_pivots_bind_columns_to_categories(clean, measures):
+    from cyclepulse.operators.reshape import pivot_counts, pivot_sums
+    from cyclepulse.plans.trips import with_route
+
+    routed = with_route(clean)
+    counts = pivot_counts(routed, ["origin", "destination"], "member_casual", ["member", "casual"], "_trips")
+    sums = pivot_sums(
+        routed, ["origin", "destination"], "member_casual", ["member", "casual"], "duration_s", "_duration_s"
+    )
+    expect = routes.route_usage(measures)
+    got = counts.join(sums, ["origin", "destination"]).select(expect.columns)
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0

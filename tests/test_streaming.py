@@ -86,3 +86,20 @@ def test_upsert_table_snapshots(spark, scratch):
             table.write(spark.createDataFrame(rows, schema), i)  # the same batch replayed
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 9), ("b", 7), ("c", 5)]
     assert sorted(tuple(r) for r in table.read(upto=2).collect()) == [("a", 2), ("b", 1), ("c", 5)]
+
+
+def test_folder_ingest_stream(spark, scratch):
+    from cyclepulse.sources.export_folder import line_rejects, scan_lines
+    from cyclepulse.streaming import folder as fs
+    from tests.folder_fixture import folder_tables
+
+    files, lines = folder_tables(spark)
+    source, out, ckpt = f"{scratch}/versions", f"{scratch}/out", f"{scratch}/ckpt"
+    ordered = [r.file_id for r in files.orderBy("published_at", "file_id").collect()]
+    for part in (ordered[:3], ordered[3:]):
+        for fid in part:
+            files.where(f"file_id = {fid}").coalesce(1).write.mode("append").parquet(source)
+        fs.start_folder_ingest(fs.read_version_stream(spark, source), lines, out, ckpt, ONCE).awaitTermination()
+    _same(fs.read_folder_ingest(spark, out), scan_lines(files, lines))
+    got_q = fs.read_folder_quarantine(spark, out).select("file_id", "line_number")
+    _same(got_q, line_rejects(files, lines).select("file_id", "line_number"))
