@@ -28,11 +28,17 @@ from pyspark.sql.window import Window
 BUCKETS_PER_LOG_UNIT = 1000.0
 
 
+# Largest ln(1 + |x|) given its own bucket; beyond it (|x| > 8e307, or infinite)
+# values share the last bucket, which keeps bucket numbers and edges finite.
+LOG_CAP = 709.0
+
+
 def _log_bucket(v: Column) -> Column:
     """A bucket number that never decreases as the value grows (negatives mirrored)."""
     s = F.lit(BUCKETS_PER_LOG_UNIT)
-    pos = F.floor(F.log1p(v) * s)
-    neg = -F.floor(F.log1p(-v) * s) - 1
+    cap = F.lit(LOG_CAP)
+    pos = F.floor(F.least(F.log1p(v), cap) * s)
+    neg = -F.floor(F.least(F.log1p(-v), cap) * s) - 1
     return F.when(v >= 0, pos).otherwise(neg).cast("long")
 
 

@@ -83,3 +83,12 @@ def test_column_summary_of_empty_table(spark):
     df = spark.createDataFrame([], "a string, x double")
     rows = {r.column_name: r for r in column_summary(df).collect()}
     assert rows["a"].n_rows == 0 and rows["x"].n_null == 0 and rows["x"].median is None
+
+
+def test_extreme_values(spark):
+    vals = [float("-inf"), -1e308, -5.0, 0.0, -0.0, 2.5, 1e308, float("inf")]
+    df = spark.createDataFrame([("g", v) for v in vals], "k string, x double")
+    got = {r.p: r.quantile for r in exact_quantiles(df, ["k"], "x", [0.25, 0.5, 0.75]).collect()}
+    assert got[0.5] == 0.0
+    assert got[0.25] == pytest.approx(float(np.quantile(vals, 0.25)))
+    assert got[0.75] == pytest.approx(float(np.quantile(vals, 0.75)))
