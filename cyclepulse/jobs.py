@@ -138,6 +138,11 @@ def station_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return segments.station_arrivals(_clean(spark, folder))
 
 
+def station_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures, arrivals and net flow per station and day."""
+    return segments.station_daily_balance(_clean(spark, folder))
+
+
 def hourly_profile_by_rider(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and mean duration per hour of day, day kind and rider type."""
     return segments.hourly_profile_by_rider(_clean(spark, folder))

@@ -210,6 +210,20 @@ FROM clean WHERE end_station_name IS NOT NULL
 GROUP BY 1
 """
 )
+STATION_DAILY_BALANCE_SQL = (
+    CLEAN_TRIPS_CTE
+    + """
+SELECT station, date, sum(dep)::BIGINT AS departures, sum(arr)::BIGINT AS arrivals,
+    (sum(dep) - sum(arr))::BIGINT AS net_departures
+FROM (
+    SELECT start_station_name AS station, start_date AS date, 1 AS dep, 0 AS arr FROM clean
+    UNION ALL
+    SELECT end_station_name, CAST(ended_at AS DATE), 0, 1 FROM clean
+)
+WHERE station IS NOT NULL
+GROUP BY ALL
+"""
+)
 HOURLY_PROFILE_BY_RIDER_SQL = (
     CLEAN_TRIPS_CTE
     + """
@@ -305,6 +319,7 @@ REFERENCE_SQL = {
     "station_departures": STATION_DEPARTURES_SQL,
     "station_arrivals": STATION_ARRIVALS_SQL,
     "hourly_profile_by_rider": HOURLY_PROFILE_BY_RIDER_SQL,
+    "station_daily_balance": STATION_DAILY_BALANCE_SQL,
     "route_usage": ROUTE_USAGE_SQL,
     "route_trip_counts": ROUTE_TRIP_COUNTS_SQL,
     "route_durations": ROUTE_DURATIONS_SQL,

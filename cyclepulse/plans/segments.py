@@ -113,6 +113,38 @@ def station_arrivals(clean: DataFrame) -> DataFrame:
     )
 
 
+def station_daily_balance(clean: DataFrame) -> DataFrame:
+    """Departures, arrivals and net flow (departures - arrivals) per station and day.
+
+    Each trip contributes a departure on its start date at its start station and an
+    arrival on its end date at its end station; one aggregate over both events. A
+    station that loses bikes day after day needs trucks to refill it.
+    """
+    events = clean.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("start_station_name").alias("station"),
+                    F.col("start_date").alias("date"),
+                    F.lit(1).alias("dep"),
+                    F.lit(0).alias("arr"),
+                ),
+                F.struct(
+                    F.col("end_station_name").alias("station"),
+                    F.to_date("ended_at").alias("date"),
+                    F.lit(0).alias("dep"),
+                    F.lit(1).alias("arr"),
+                ),
+            )
+        )
+    ).where(F.col("station").isNotNull())
+    return (
+        events.groupBy("station", "date")
+        .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+        .withColumn("net_departures", F.col("departures") - F.col("arrivals"))
+    )
+
+
 def hourly_profile_by_rider(clean: DataFrame) -> DataFrame:
     """Trips and mean duration per start hour of day (0-23), day kind and rider type:
     the commuter peaks of members against the midday weekend use of casual riders."""
