@@ -260,6 +260,16 @@ def casual_one_way_report(spark: SparkSession, folder: str) -> DataFrame:
     return routes.casual_one_way_report(_measures_saved(spark, folder))
 
 
+def member_one_way_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Top member one-way routes with bike mix and mean distance."""
+    return routes.member_one_way_report(_measures_saved(spark, folder))
+
+
+def route_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration statistics per directed route and rider type, for well-used routes."""
+    return routes.route_duration_stats(_clean(spark, folder))
+
+
 def round_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Column summary of the round-trip report."""
     return routes.round_trip_summary(_measures_saved(spark, folder))

@@ -8,6 +8,8 @@ the equatorial radius, interpolated quantiles) in another engine's SQL.
 
 from __future__ import annotations
 
+from cyclepulse.schema import ROUTE_STATS_MIN_TRIPS
+
 # Cleaning shared by every statement: trips with known, non-negative duration,
 # station names trimmed (empty as null), calendar parts and great-circle distance.
 CLEAN_TRIPS_CTE = r"""
@@ -94,6 +96,21 @@ WHERE score >= (SELECT quantile_cont(score, 0.8) FROM scores) {cond}
     )
 
 
+def _target_report(rider: str) -> str:
+    return (
+        CLEAN_TRIPS_CTE
+        + f""",
+scores AS (
+    SELECT *, {rider}_trips::DOUBLE * {rider}_duration_s AS score FROM usage
+)
+SELECT origin, destination, {rider}_trips, {rider}_duration_s, score,
+    electric_bike, classic_bike, docked_bike, mean_distance_km
+FROM scores
+WHERE score >= (SELECT quantile_cont(score, 0.8) FROM scores) AND origin <> destination
+"""
+    )
+
+
 DURATION_BY_RIDER_SQL = _stats("member_casual")
 DURATION_BY_WEEKDAY_SQL = _stats("start_weekday, member_casual")
 DURATION_BY_BIKE_SQL = _stats("rideable_type, member_casual")
@@ -188,6 +205,19 @@ TOP_CASUAL_ROUND_TRIPS_SQL = _top("casual", "round")
 TOP_CASUAL_ONE_WAYS_SQL = _top("casual", "one_way")
 TOP_MEMBER_ROUND_TRIPS_SQL = _top("member", "round")
 TOP_MEMBER_ONE_WAYS_SQL = _top("member", "one_way")
+CASUAL_ONE_WAY_REPORT_SQL = _target_report("casual")
+MEMBER_ONE_WAY_REPORT_SQL = _target_report("member")
+ROUTE_DURATION_STATS_SQL = (
+    CLEAN_TRIPS_CTE
+    + f"""
+SELECT origin, destination, member_casual, count(*)::BIGINT AS n, avg(duration_s) AS mean,
+    max(duration_s) AS max, min(duration_s) AS min, stddev_samp(duration_s) AS sd,
+    quantile_cont(duration_s, 0.5) AS median
+FROM routes
+GROUP BY origin, destination, member_casual
+HAVING count(*) >= {ROUTE_STATS_MIN_TRIPS}
+"""
+)
 STATION_DEPARTURES_SQL = (
     CLEAN_TRIPS_CTE
     + """
@@ -328,6 +358,9 @@ REFERENCE_SQL = {
     "round_trip_bike_mix": ROUND_TRIP_BIKE_MIX_SQL,
     "one_way_bike_mix": ONE_WAY_BIKE_MIX_SQL,
     "one_way_report": ONE_WAY_REPORT_SQL,
+    "casual_one_way_report": CASUAL_ONE_WAY_REPORT_SQL,
+    "member_one_way_report": MEMBER_ONE_WAY_REPORT_SQL,
+    "route_duration_stats": ROUTE_DURATION_STATS_SQL,
     "casual_route_scores": CASUAL_ROUTE_SCORES_SQL,
     "member_route_scores": MEMBER_ROUTE_SCORES_SQL,
     "top_casual_routes": TOP_CASUAL_ROUTES_SQL,

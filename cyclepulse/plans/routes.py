@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclepulse.operators.reshape import sort_descending
-from cyclepulse.operators.stats import approx_top_quantile, column_summary, top_quantile
+from cyclepulse.operators.stats import (
+    approx_top_quantile,
+    column_summary,
+    group_stats,
+    top_quantile,
+)
 from cyclepulse.plans.trips import with_route
-from cyclepulse.schema import BIKE_TYPES, RIDER_TYPES, TOP_ROUTE_QUANTILE
+from cyclepulse.schema import BIKE_TYPES, RIDER_TYPES, ROUTE_STATS_MIN_TRIPS, TOP_ROUTE_QUANTILE
 
 ROUTE = ["origin", "destination"]
 MIX = list(BIKE_TYPES)
@@ -175,13 +180,39 @@ def one_way_report(measures: DataFrame) -> DataFrame:
     return _one_way(measures).select(*ROUTE, *MIX, "mean_distance_km")
 
 
+def one_way_target_report(
+    measures: DataFrame, rider: str = "casual", p: float = TOP_ROUTE_QUANTILE
+) -> DataFrame:
+    """Top one-way routes of a rider type with bike mix and mean distance, best first.
+
+    The cut is made over all routes before the split, as in ``top_one_ways``.
+    """
+    trips, secs = f"{rider}_trips", f"{rider}_duration_s"
+    top = _one_way(top_quantile(_scored(measures, rider), "score", p))
+    return _order(top.select(*ROUTE, trips, secs, "score", *MIX, "mean_distance_km"))
+
+
 def casual_one_way_report(measures: DataFrame, p: float = TOP_ROUTE_QUANTILE) -> DataFrame:
     """Top casual one-way routes with bike mix and mean distance, for conversion targeting."""
-    scored = _scored(measures, "casual")
-    top = _one_way(top_quantile(scored, "score", p))
-    return _order(
-        top.select(*ROUTE, "casual_trips", "casual_duration_s", "score", *MIX, "mean_distance_km")
-    )
+    return one_way_target_report(measures, "casual", p)
+
+
+def member_one_way_report(measures: DataFrame, p: float = TOP_ROUTE_QUANTILE) -> DataFrame:
+    """Top member one-way routes with bike mix and mean distance: the commuter corridors."""
+    return one_way_target_report(measures, "member", p)
+
+
+def route_duration_stats(clean: DataFrame, min_trips: int = ROUTE_STATS_MIN_TRIPS) -> DataFrame:
+    """Duration statistics per directed route and rider type, for well-used routes.
+
+    Columns: origin, destination, member_casual, n, mean, max, min, sd, median (exact).
+    Only (route, rider type) groups with at least ``min_trips`` trips are kept, so the
+    spread and median rest on enough trips to compare. The statistics come from the
+    value histogram of ``group_stats``: one shuffle on (route, rider, duration) with
+    map-side combining, so a hot route is never gathered in one task.
+    """
+    stats = group_stats(with_route(clean), [*ROUTE, "member_casual"], "duration_s")
+    return stats.where(F.col("n") >= min_trips)
 
 
 def round_trip_summary(measures: DataFrame, p: float = TOP_ROUTE_QUANTILE) -> DataFrame:

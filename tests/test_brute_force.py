@@ -78,6 +78,52 @@ def test_casual_one_way_report_is_top_one_ways_with_mix(spark, folder):
     assert got.count() == top.count()
 
 
+def test_member_one_way_report_is_top_one_ways_with_mix(spark, folder):
+    top = jobs.top_member_one_ways(spark, folder)
+    report = jobs.one_way_report(spark, folder)
+    expect = top.join(report, ["origin", "destination"], "left")
+    got = jobs.member_one_way_report(spark, folder)
+    assert got.exceptAll(expect.select(got.columns)).count() == 0
+    assert got.count() == top.count()
+    rows = [(-r.score, r.origin, r.destination) for r in got.collect()]
+    assert rows == sorted(rows)
+
+
+def test_route_duration_stats_on_built_rows(spark):
+    from datetime import datetime, timedelta
+
+    from cyclepulse.plans.routes import route_duration_stats
+
+    t0 = datetime(2024, 5, 1, 8, 0, 0)
+    rows = []
+    # A hot route holding most trips, with repeated durations.
+    for i in range(40):
+        rows.append(("A", "B", "member", float(60 * (i % 7) + 30)))
+    # A route with too few trips for its casual riders but enough for members.
+    rows += [("A", "C", "casual", 100.0), ("A", "C", "casual", 300.0)]
+    rows += [("A", "C", "member", float(d)) for d in (10, 20, 30, 40, 50, 60)]
+    # A round trip and trips with a missing station, which have no route.
+    rows += [("D", "D", "casual", float(d)) for d in (5, 5, 5, 5, 500)]
+    rows += [(None, "B", "member", 1.0)] * 6 + [("A", None, "member", 1.0)] * 6
+    df = spark.createDataFrame(
+        [(s, e, r, t0, t0 + timedelta(seconds=d), d) for s, e, r, d in rows],
+        "start_station_name string, end_station_name string, member_casual string, "
+        "started_at timestamp, ended_at timestamp, duration_s double",
+    )
+    got = route_duration_stats(df, min_trips=5).toPandas()
+    pdf = pd.DataFrame(rows, columns=["origin", "destination", "member_casual", "d"]).dropna()
+    g = pdf.groupby(["origin", "destination", "member_casual"]).d
+    expect = pd.DataFrame(
+        {"n": g.size(), "mean": g.mean(), "max": g.max(), "min": g.min(), "sd": g.std(), "median": g.median()}
+    )
+    expect = expect[expect.n >= 5].reset_index()
+    got = got.sort_values(["origin", "destination", "member_casual"]).reset_index(drop=True)
+    expect = expect.sort_values(["origin", "destination", "member_casual"]).reset_index(drop=True)
+    assert list(got.origin) == list(expect.origin) == ["A", "A", "D"]
+    for c in ("n", "mean", "max", "min", "sd", "median"):
+        assert np.allclose(got[c].astype(float), expect[c].astype(float)), c
+
+
 @pytest.mark.parametrize("report,summary", [("one_way_report", "one_way_summary"), ("round_trip_report", "round_trip_summary")])
 def test_report_summaries(spark, folder, report, summary):
     pdf = getattr(jobs, report)(spark, folder).toPandas()

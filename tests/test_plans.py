@@ -15,6 +15,7 @@ BATCH = [
     "clean_trips", "invalid_rows", "duration_by_weekday", "distance_by_bike", "segment_charts",
     "route_usage", "one_way_report", "station_departures", "csv_folder_scan", "folder_file_audit",
     "duplicate_rows", "conflicting_ride_ids", "table_overview", "column_summary",
+    "member_one_way_report", "route_duration_stats",
 ]
 
 
@@ -51,7 +52,9 @@ def _final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", ["duration_by_rider", "distance_by_bike", "duration_quantiles"])
+@pytest.mark.parametrize(
+    "name", ["duration_by_rider", "distance_by_bike", "duration_quantiles", "route_duration_stats"]
+)
 def test_statistics_scan_trips_once(spark, tiny, name):
     plan = _final_plan(getattr(jobs, name)(spark, tiny))
     assert plan.count("Scan parquet") == 1, name
