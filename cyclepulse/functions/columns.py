@@ -36,9 +36,18 @@ def two_digit(value) -> Column:
     return F.lpad(_col(value).cast("string"), 2, "0")
 
 
+# The white-space characters trimmed from names: space, tab, line feed, vertical tab,
+# form feed and carriage return (the class \s of Java regular expressions).
+NAME_WHITESPACE = " \t\n\x0b\f\r"
+
+
 def clean_name(name) -> Column:
-    """Station name trimmed of outer white space; empty names become null."""
-    trimmed = F.regexp_replace(_col(name), r"^\s+|\s+$", "")
+    """Station name trimmed of outer white space; empty names become null.
+
+    ``btrim`` strips a character set from both ends without a regular expression,
+    which keeps the trim a plain string scan inside whole-stage code generation.
+    """
+    trimmed = F.btrim(_col(name), F.lit(NAME_WHITESPACE))
     return F.nullif(trimmed, F.lit(""))
 
 

@@ -63,6 +63,17 @@ def test_clean_name(spark):
     assert [r.c for r in df.select(clean_name("n").alias("c")).collect()] == ["A b", None, None, None, "x"]
 
 
+def test_clean_name_matches_regex_trim(spark):
+    import re
+
+    # Made-up names with every trimmed character, inner runs and a no-break space.
+    names = ["\t\nA  b\r", "\x0b\fC\x0b", " \u00a0D\u00a0 ", "E\n\nF", "\r\n", "Ü ber "]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = [r.c for r in df.select(clean_name("n").alias("c")).collect()]
+    expect = [re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", n) or None for n in names]
+    assert got == expect
+
+
 def test_quantile_interpolates(spark):
     df = spark.createDataFrame([("g", 1.0), ("g", 2.0), ("g", 3.0), ("g", 10.0)], "k string, x double")
     q = {r.p: r.quantile for r in exact_quantiles(df, ["k"], "x", [0.8, 0.5]).collect()}
