@@ -22,8 +22,8 @@ _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 2**64)
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 2**64)
 
 
 class Words(NamedTuple):
@@ -44,7 +44,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, one after another, and where each text begins; null is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    if pa.types.is_string(texts.type) or pa.types.is_binary(texts.type):
+        texts = texts.cast(pa.large_binary())
+    texts = texts.fill_null(b"" if pa.types.is_large_binary(texts.type) else "")
     _, offsets, data = texts.buffers()
     first = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(first):
@@ -53,7 +55,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[first[0] : first[-1]], first - first[0]
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, 2 and so on, modulo 2**64."""
     out = np.full(count, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
@@ -70,11 +73,11 @@ def split_words(content: np.ndarray, first: np.ndarray) -> Words:
     if not len(starts):
         empty = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(first), np.int64), empty, empty)
-    terms = _BYTE_CODES[content] * _powers(_BASE, len(content))
+    terms = _BYTE_CODES[content] * powers(BASE, len(content))
     terms *= filled
     sums = np.add.reduceat(terms, starts)
     lengths = np.add.reduceat(filled.astype(np.int64), starts)
-    codes = mix(sums * _powers(_BASE_INVERSE, len(content))[starts])
+    codes = mix(sums * powers(BASE_INVERSE, len(content))[starts])
     return Words(codes, np.searchsorted(starts, first), starts, starts + lengths)
 
 
