@@ -62,9 +62,9 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def split_words(content: np.ndarray, first: np.ndarray) -> Words:
-    """Find and encode the words of texts given as by ``text_bytes``."""
-    filled = ~_IS_SPACE[content]
+def split_words(content: np.ndarray, first: np.ndarray, gaps: np.ndarray = _IS_SPACE) -> Words:
+    """Find and encode the words of texts given as by ``text_bytes``; ``gaps`` marks the bytes between words."""
+    filled = ~gaps[content]
     begins = filled.copy()
     begins[1:] &= ~filled[:-1]
     inner = first[:-1][first[:-1] < len(content)]
