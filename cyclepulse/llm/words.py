@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -42,6 +42,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+_PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, one after another, and where each text begins; null is empty."""
     if pa.types.is_string(texts.type) or pa.types.is_binary(texts.type):
@@ -92,8 +95,7 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     total = np.zeros(len(words.codes), np.uint64)
     reach = np.repeat(words.first[1:], counts) - np.arange(len(words.codes))
     for k in range(size):
-        multiplier = np.uint64(int(mix(np.array([k + 1], np.uint64))[0]) | 1)
-        part = words.codes[k:] * multiplier
+        part = words.codes[k:] * _PLACES[k]
         total[: len(part)] += np.where(reach[: len(part)] > k, part, np.uint64(0))
     at = np.arange(first[-1]) - np.repeat(first[:-1], whole) + np.repeat(words.first[:-1], whole)
     return mix(total[at]), first
