@@ -3,9 +3,9 @@
 Sketches with banding propose pairs, and every link is confirmed on full shingle sets.
 Documents with equal sets are collapsed first. In each bucket of a band all members are
 compared with the bucket's smallest document only, which joins most copies of a text
-without listing their pairs. Buckets that still hold several components are completed by
-an exact prefix filter over their documents: of two sets with the wanted similarity, each
-has a shingle of the other among its rarest ones.
+without listing their pairs. Members that this leaves outside the component of that
+document are then compared with all members, block by block, and only links to other
+components are reported.
 
 Defined results for odd rows: null or blank text has an empty set and links with nothing;
 rows without an id are returned, kept and link with nothing; rows that share an id count
@@ -29,6 +29,9 @@ from cyclepulse.llm.words import distinct, mix, pieces, shingles, split_words, t
 BANDS = 50
 ROWS = 6
 SIMILARITY = 0.75
+BLOCK = 1024
+_COLUMNS = 4096
+_GROUP = ("low", "i", "j")
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,19 +64,6 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Ite
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch, "text"):
-            codes, first = _sets(piece.column("text"))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "id": piece.column("id"),
-                    "size": pa.array(np.diff(first).astype(np.int64)),
-                    "codes": _lists(codes.view(np.int64), first),
-                }
-            )
-
-
 def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for half in pieces(batch, "text_a"):
@@ -96,38 +86,93 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return with_texts.mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
 
 
-def _rare_shingle_pairs(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that can reach the similarity, by rarest shingles.
+def _common(one: np.ndarray, first: np.ndarray, two: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """How many shingles each set on one side shares with each set on the other."""
+    codes, which = np.unique(np.concatenate((one, two)), return_inverse=True)
+    sides = [(which[: len(one)], first), (which[len(one) :], start)]
+    both = np.flatnonzero(np.isin(np.arange(len(codes)), sides[0][0]) & np.isin(np.arange(len(codes)), sides[1][0]))
+    column = np.full(len(codes), -1)
+    column[both] = np.arange(len(both))
+    shared = np.zeros((len(first) - 1, len(start) - 1), np.float32)
+    for low in range(0, len(both), _COLUMNS):
+        tables = []
+        for places, bounds in sides:
+            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            inside = (column[places] >= low) & (column[places] < low + _COLUMNS)
+            table = np.zeros((len(bounds) - 1, min(_COLUMNS, len(both) - low)), np.float32)
+            table[owner[inside], column[places][inside] - low] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def _bridges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare loose documents with all others of their group; rows arrive sorted by group.
+
+    A link is reported once for each component that the other document may belong to.
+    """
 
-    A set of n shingles must share at least ``percent`` of them with a partner, so one of
-    its n - ceil(n * percent / 100) + 1 rarest shingles is shared. Shingles that occur
-    once come first in that order and need no comparison.
+    def judged(rows: pa.Table) -> pa.RecordBatch:
+        loose = rows.column("loose").to_numpy()
+        left, right = rows.filter(pa.array(loose)), rows.filter(pa.array(~loose))
+        edges = np.zeros((0, 2), np.int64)
+        if left.num_rows and right.num_rows:
+            (one, first), (two, start) = (_sets(side.column("text").combine_chunks()) for side in (left, right))
+            shared = _common(one, first, two, start)
+            union = np.diff(first)[:, None] + np.diff(start)[None, :] - shared
+            a, b = np.nonzero((100 * shared >= percent * union) & (shared > 0))
+            edges = np.column_stack((left.column("id").to_numpy()[a], right.column("component").to_numpy()[b]))
+            edges = np.unique(edges, axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(edges[:, 0].copy()), pa.array(edges[:, 1].copy())], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        places = np.column_stack([batch.column(name).to_numpy() for name in _GROUP])
+        cuts = np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1
+        for low, high in zip([0, *cuts], [*cuts, len(places)], strict=True):
+            if high > low:
+                if held and tuple(places[low]) != last:
+                    yield judged(pa.Table.from_batches(held))
+                    held = []
+                last = tuple(places[low])
+                held.append(batch.slice(low, high - low))
+    if held:
+        yield judged(pa.Table.from_batches(held))
+
+
+def _missing_links(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between components inside a group.
+
+    ``groups`` has ``low``, the document that a group was compared with, and its members
+    with their components. Members outside that document's component are loose: only
+    they are compared again, with every member, in blocks of at most about ``BLOCK``
+    documents on either side.
     """
-    lists = saved(texts.mapInArrow(_shingle_lists, "id long, size long, codes array<long>"))
-    tokens = lists.select("id", "size", F.explode("codes").alias("code"))
-    spread = tokens.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
-    shared = (
-        tokens.join(spread, "code")
-        .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "code"))).alias("shared"))
-        .withColumn("reach", F.size("shared") - F.ceil(F.col("size") * percent / 100) + 1)
-        .where("reach > 0")
+    first = groups.where("id = low").select("low", F.col("component").alias("main"))
+    members = groups.join(first, "low").withColumn("loose", F.col("component") != F.col("main"))
+    sizes = (
+        members.groupBy("low")
+        .agg(F.count("*").alias("n"), F.count_if("loose").alias("n_loose"))
+        .where("n_loose > 0")
+        .selectExpr("low", "(n - 1) div {0} + 1 as blocks".format(BLOCK), "(n_loose - 1) div {0} + 1 as loose_blocks".format(BLOCK))
     )
-    rare = saved(
-        shared.join(groups, "id").select(
-            "id", "size", "component", F.explode(F.expr("slice(shared, 1, int(reach))")).alias("token")
-        ).select("id", "size", "component", F.col("token.code").alias("code"))
+    sized = members.join(sizes, "low").withColumn("turn", F.xxhash64("id"))
+    fields = ("low", "id", "component")
+    left = sized.where("loose").selectExpr(
+        *fields, "true as loose", "pmod(turn, loose_blocks) as i", "explode(sequence(0L, blocks - 1)) as j"
     )
-    mixed = rare.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rare = rare.join(mixed.where("low < high").select("code"), "code")
-    a, b = rare.alias("x"), rare.alias("y")
-    near = (
-        (F.col("x.code") == F.col("y.code"))
-        & (F.col("x.id") < F.col("y.id"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+    right = sized.selectExpr(
+        *fields, "false as loose", "explode(sequence(0L, loose_blocks - 1)) as i", "pmod(turn, blocks) as j"
+    )
+    return (
+        left.union(right)
+        .join(texts, "id")
+        .select(*_GROUP, "id", "component", "loose", "text")
+        .repartition(*_GROUP)
+        .sortWithinPartitions(*_GROUP)
+        .mapInArrow(partial(_bridges, percent=percent), "a long, b long")
     )
-    return a.join(b, near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -160,24 +205,22 @@ def near_duplicates(
 
     placed = lowest.select(F.col("low").alias("id"), F.explode("keys").alias("key"))
     buckets = placed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = saved(placed.join(buckets.select("key", "low"), "key"))
+    members = placed.join(buckets.select("key", "low"), "key")
 
     numbered = texts.where("id is not null")
-    first_pairs = members.where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
-    candidates = saved(members.select("id").distinct())
+    first_pairs = saved(members.where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
+    candidates = first_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     near = numbered.join(candidates, "id", "left_semi")
     links = saved(_links(first_pairs, near, percent))
 
     roots = components(links)
-    grouped = members.join(roots, members.id == roots.node, "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component")
-    )
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_documents = saved(
-        grouped.join(mixed.where("low < high"), "key").select("id", "component").distinct()
+    groups = saved(
+        first_pairs.union(first_pairs.select("b", "b"))
+        .distinct()
+        .join(roots, F.col("a") == F.col("node"), "left")
+        .select(F.col("b").alias("low"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component"))
     )
-    more_pairs = _rare_shingle_pairs(numbered.join(open_documents, "id", "left_semi"), open_documents, percent)
-    more = _links(more_pairs, near, percent)
+    more = _missing_links(groups, near, percent)
 
     found = components(copies.union(links).union(more))
     return signed.join(found, signed.id == found.node, "left").select(
