@@ -3,12 +3,13 @@
 A string is repeated if it starts at two places, in one text or in two. Texts that occur
 as a whole more than once are recognised by their hashes and compared through one
 representative. For the others, content-defined anchors show which strings can have a
-partner: only strings whose anchor occurs again are looked at. All occurrences of an
-anchor go to the same shard, so that a suffix array of each shard, with the common
-prefixes of neighbours, decides every string and no two shards have to be merged. An
-anchor with more than ``HOT`` occurrences, such as that of a notice printed in a third of
-all texts, would overfill its shard; its strings are grouped by 128-bit hashes instead,
-pre-combined on every executor.
+partner: only the surroundings of anchors that occur again are looked at. Equal
+surroundings are collapsed first. Different ones of an anchor go to the same shard, so
+that a suffix array of each shard, with the common prefixes of neighbours, decides every
+string and no two shards have to be merged. An anchor with more than about ``HOT``
+different surroundings, such as that of a notice printed in a third of all texts, would
+overfill its shard; its strings are grouped by 128-bit hashes instead, pre-combined on
+every executor.
 
 Defined results for odd rows: null text counts as empty and loses nothing; rows are
 judged by their texts alone, so ids may be null or repeated.
@@ -33,6 +34,7 @@ LENGTH = 400
 HOT = 4096
 SHARD_BYTES = 2_000_000
 _KEY = ["key_a", "key_b"]
+_FORM = ["anchor", "form"]
 
 
 def _written(table: DataFrame) -> DataFrame:
@@ -102,18 +104,13 @@ def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _judge(rows: pa.Table, length: int) -> pa.RecordBatch:
-    bodies = rows.column("body").combine_chunks().dictionary_encode()
-    bodies = bodies.combine_chunks() if isinstance(bodies, pa.ChunkedArray) else bodies
-    which = bodies.indices.to_numpy()
-    several = np.bincount(which, minlength=len(bodies.dictionary)) > 1
-    found = repeated_starts(bodies.dictionary.to_pylist(), length)
-    spans = [_spans(np.ones_like(x) if s else x, length) for x, s in zip(found, several, strict=True)]
-    counts = np.array([len(spans[k][0]) for k in which])
-    at = np.repeat(np.arange(len(which)), counts)
-    base = rows.column("start").to_numpy()[at].astype(np.int64)
-    lows, highs = (np.concatenate([np.zeros(0, np.int64), *(spans[k][side] for k in which)]) for side in (0, 1))
-    columns = {name: rows.column(name).combine_chunks().take(pa.array(at)) for name in _KEY}
-    return pa.RecordBatch.from_pydict(columns | {"low": pa.array(base + lows), "high": pa.array(base + highs)})
+    """Repeated spans of each body, which are all different; positions count from the body's start."""
+    spans = [_spans(x, length) for x in repeated_starts(rows.column("body").to_pylist(), length)]
+    which = pa.array(np.repeat(np.arange(len(spans)), [len(lows) for lows, _ in spans]))
+    columns = {name: rows.column(name).combine_chunks().take(which) for name in _FORM}
+    for side, name in enumerate(("low", "high")):
+        columns[name] = pa.array(np.concatenate([np.zeros(0, np.int64), *(span[side] for span in spans)]))
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -146,8 +143,8 @@ def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             content, first = text_bytes(piece.column("body"))
             text = np.repeat(np.arange(piece.num_rows), np.diff(first) - length + 1)
             at = np.arange(len(text)) - np.concatenate(([0], np.cumsum(np.diff(first) - length + 1)))[text]
-            columns = {name: piece.column(name).take(pa.array(text)) for name in _KEY}
-            columns["at"] = pa.array(piece.column("start").to_numpy()[text].astype(np.int64) + at)
+            columns = {name: piece.column(name).take(pa.array(text)) for name in _FORM}
+            columns["low"] = pa.array(at)
             for k, name in enumerate(("digest_a", "digest_b")):
                 columns[name] = pa.array(gram_hashes(content, length, k)[first[text] + at].view(np.int64))
             yield pa.RecordBatch.from_pydict(columns)
@@ -217,35 +214,43 @@ def without_repeats(
         )
     )
     runs = runs.join(copies, _KEY, "left").where("chosen is null or row = chosen")
-    again = runs.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
+    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     wanted = (
         runs.join(again, "anchor")
         .groupBy("row", *_KEY)
-        .agg(F.collect_list(F.struct("start", "stop", "anchor", "places")).alias("runs"))
+        .agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("runs"))
     )
     segments = _written(
         long_texts.join(wanted, ["row", *_KEY])
         .select(*_KEY, "text", "runs")
         .mapInArrow(partial(_segments, length=length), "key_a long, key_b long, start int, anchor long, body binary")
-        .join(again, "anchor")
+        .withColumn("form", F.xxhash64("body"))
     )
+    forms = segments.groupBy(_FORM).agg(F.count("*").alias("n"), F.any_value("body").alias("body"))
+    crowded = segments.groupBy("anchor").agg(F.approx_count_distinct("form").alias("forms")).where(F.col("forms") > hot)
+    forms = _written(forms.join(crowded, "anchor", "left"))
+    copied = forms.where("n > 1").select(*_FORM, F.lit(0).cast("long").alias("low"), F.octet_length("body").alias("high"))
     settled = (
-        segments.where(F.col("places") <= hot)
-        .select("anchor", *_KEY, "start", "body")
+        forms.where("forms is null")
+        .select(*_FORM, "body")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_shards, length=length), "key_a long, key_b long, low long, high long")
+        .mapInArrow(partial(_shards, length=length), "anchor long, form long, low long, high long")
     )
     digests = (
-        segments.where(F.col("places") > hot)
-        .select(*_KEY, "start", "body")
-        .mapInArrow(partial(_digests, length=length), "key_a long, key_b long, at long, digest_a long, digest_b long")
+        forms.where("forms is not null")
+        .select(*_FORM, "body")
+        .mapInArrow(partial(_digests, length=length), "anchor long, form long, low long, digest_a long, digest_b long")
     )
     twice = digests.groupBy("digest_a", "digest_b").agg(F.count("*").alias("n")).where("n > 1")
-    merged = digests.join(twice, ["digest_a", "digest_b"]).select(
-        *_KEY, F.col("at").alias("low"), (F.col("at") + length).alias("high")
+    merged = digests.join(twice, ["digest_a", "digest_b"]).select(*_FORM, "low", F.col("low") + length)
+    spans = (
+        segments.select(*_KEY, "start", *_FORM)
+        .join(settled.union(merged).union(copied), _FORM)
+        .select(*_KEY, (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+        .groupBy(_KEY)
+        .agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     )
-    spans = settled.union(merged).groupBy(_KEY).agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     marks = spans.join(copies.select(*_KEY, F.lit(True).alias("copied")), _KEY, "full")
     return (
         texts.join(marks, _KEY, "left")
