@@ -1,13 +1,15 @@
 """Job entry points over a data folder.
 
 Each function takes ``(spark, folder)``, where ``folder`` holds the Parquet tables
-(``trips``, ``trip_files``, ``trip_file_lines``), and returns a lazy DataFrame. They
-compose the sources, plans and operators of the library; none collects data.
+(``trips``, ``trip_files``, ``trip_file_lines``), and returns a DataFrame. They
+compose the sources, plans and operators of the library; none collects trips. Jobs that
+write tables, and those that compare routes with a quantile of all routes, run when called.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclepulse.operators import quality
 from cyclepulse.operators.stats import column_summary as _column_summary
@@ -266,7 +268,7 @@ def member_one_way_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Duration statistics per directed route and rider type, for well-used routes."""
+    """Duration statistics per directed route and rider type."""
     return routes.route_duration_stats(_clean(spark, folder))
 
 
@@ -330,6 +332,13 @@ def combined_trips(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clean_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips of a real folder of trip CSV files, aligned by their headers."""
+    from cyclepulse.sources.csv_folder import read_csv_folder
+
+    return _clean_trips(read_csv_folder(spark, folder, layout="mixed"))
+
+
 # Jobs that write tables -----------------------------------------------------------
 
 def trip_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,13 +369,18 @@ def route_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_folder_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the export folder version by version (two per run) and return the target."""
+    """Load the export folder in two runs, as its versions become available.
+
+    The first run finds the older half of the versions, the second one all of them.
+    """
     from cyclepulse.session import run_folder
     from cyclepulse.sources.incremental import FolderLoader
 
     files, lines = _folder_tables(spark, folder)
     loader = FolderLoader(spark, run_folder(spark, "incremental_load"))
-    loader.run_all(files, lines, versions_per_run=2)
+    halfway = files.agg(F.percentile_approx("published_at", 0.5)).first()[0]
+    loader.run(files.where(F.col("published_at") <= F.lit(halfway)), lines)
+    loader.run(files, lines)
     return loader.table()
 
 

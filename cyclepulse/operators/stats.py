@@ -11,8 +11,10 @@ computes the same interpolated quantiles without ever holding a group in one pla
 2. counts per log-scale bucket of the value (values within about 0.1% share a
    bucket), a small table whose running count per group locates the bucket holding
    each target rank;
-3. only the histogram rows of those few buckets are sorted, to read off the exact
-   values at the target ranks, which are then interpolated as ``percentile`` does.
+3. each of those buckets is cut again into equal parts between its own smallest and
+   largest value, however many distinct values crowd in it, and only the histogram rows
+   of the parts that hold a target rank are sorted, to read off the exact values there,
+   which are then interpolated as ``percentile`` does.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from pyspark.sql.window import Window
 
 # Log-scale buckets per unit of ln(1 + |x|): neighbouring bucket edges differ by 0.1%.
 BUCKETS_PER_LOG_UNIT = 1000.0
+# Equal parts that a bucket holding a target rank is cut into.
+PARTS_PER_BUCKET = 4096
 
 
 # Largest ln(1 + |x|) given its own bucket; beyond it (|x| > 8e307, or infinite)
@@ -74,6 +78,34 @@ def _bucketed(hist: DataFrame, keys: Sequence[str], value: str, count: str) -> D
     ).withColumn("_b", _log_bucket(F.col("_v")))
 
 
+def _parts_with_ranks(inside: DataFrame, keys: Sequence[str], ps: Sequence[float]) -> DataFrame:
+    """The rows of those parts of each bucket that hold a target rank.
+
+    ``inside`` has the buckets' rows with ``_start``, the rank at which their bucket
+    begins; in the result it is the rank at which their part begins.
+    """
+    edges = inside.groupBy(*keys).agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    share = (F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+    part = F.least(F.floor(share * PARTS_PER_BUCKET), F.lit(PARTS_PER_BUCKET - 1))
+    width = F.col("_high") - F.col("_low")
+    cut = join_on_keys(inside, edges, keys).withColumn(
+        "_part", F.when((width > 0) & (width < float("inf")), part).otherwise(F.lit(0)).cast("long")
+    )
+    running = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = (
+        cut.groupBy(*keys, "_part")
+        .agg(F.sum("_c").alias("_pc"), F.first("_start").alias("_from"), F.first("_n").alias("_n"))
+        .withColumn("_end", F.col("_from") + F.sum("_pc").over(running))
+        .withColumn("_begin", F.col("_end") - F.col("_pc"))
+    )
+    hit = F.exists(
+        _target_ranks(F.col("_n"), ps), lambda t: (t["rank"] >= F.col("_begin")) & (t["rank"] < F.col("_end"))
+    )
+    wanted = parts.where(hit).select(*keys, "_part", "_begin")
+    rows = join_on_keys(cut.drop("_start", "_low", "_high"), wanted, [*keys, "_part"])
+    return rows.withColumnRenamed("_begin", "_start")
+
+
 def _locate_quantiles(
     h: DataFrame, bucket_counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
@@ -92,9 +124,10 @@ def _locate_quantiles(
     )
     targets = buckets.where(F.size(hits) > 0).select(*keys, "_b", "_start", "_n")
 
-    # Sort only the histogram rows of the target buckets (at most 2·len(ps) per group).
-    joined = join_on_keys(h.select(*keys, "_b", "_v", "_c"), targets, [*keys, "_b"])
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
+    # Sort only the parts of the target buckets (at most 2·len(ps) per group) with a rank.
+    inside = join_on_keys(h.select(*keys, "_b", "_v", "_c"), targets, [*keys, "_b"])
+    joined = _parts_with_ranks(inside, [*keys, "_b"], ps)
+    in_bucket = Window.partitionBy(*keys, "_b", "_part").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = joined.withColumn("_r_end", F.col("_start") + F.sum("_c").over(in_bucket)).withColumn(

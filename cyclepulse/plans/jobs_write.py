@@ -16,9 +16,9 @@ from cyclepulse.operators import quality
 from cyclepulse.operators.stats import column_summary
 from cyclepulse.plans import routes
 from cyclepulse.plans.trips import clean_trips, invalid_trips
-from cyclepulse.schema import CLEAN_SCHEMA, LINE_KEY_FIELDS, SCANNED_SCHEMA, TOP_ROUTE_QUANTILE
+from cyclepulse.schema import CLEAN_SCHEMA, LINE_KEY_COLUMNS, LINE_KEY_FIELDS, SCANNED_SCHEMA, TOP_ROUTE_QUANTILE
 from cyclepulse.sources.checkpoint import load_partitioned, save_partitioned, save_table
-from cyclepulse.sources.export_folder import line_rejects, scan_lines
+from cyclepulse.sources.export_folder import accepted_rows, file_lines, rejected_lines
 
 FOLDER_CLEAN_SCHEMA = StructType(
     [StructField(n, t, True) for n, t in LINE_KEY_FIELDS] + list(CLEAN_SCHEMA.fields)
@@ -36,13 +36,14 @@ def folder_to_clean_trips(
     and start_month). Returns the clean table as read back.
     """
     out = out.rstrip("/")
-    save_table(scan_lines(files, lines, layout=layout), f"{out}/scanned")
+    parsed = file_lines(files, lines)
+    save_table(accepted_rows(parsed, LINE_KEY_COLUMNS, layout), f"{out}/scanned")
     scanned = spark.read.schema(SCANNED_SCHEMA).parquet(f"{out}/scanned")
     trips = scanned.drop("file_id", "line_number")
     save_table(quality.table_overview(trips), f"{out}/audit/overview")
     save_table(quality.null_counts(trips), f"{out}/audit/nulls")
     save_table(quality.duplicate_rows(trips), f"{out}/audit/duplicates")
-    save_table(line_rejects(files, lines), f"{out}/quarantine")
+    save_table(rejected_lines(parsed), f"{out}/quarantine")
     extra = ("file_id", "line_number")
     save_table(invalid_trips(scanned, extra=extra), f"{out}/rejects")
     save_partitioned(clean_trips(scanned, extra=extra), f"{out}/clean")
@@ -71,3 +72,12 @@ def route_reports(
     save_table(column_summary(rt), f"{out}/round_trip_summary")
     save_table(column_summary(ow), f"{out}/one_way_summary")
     return routes.route_reports_union(rt, ow)
+
+
+def saved_route_measures(spark: SparkSession, out: str) -> DataFrame:
+    """The route table that ``route_reports`` wrote under ``out``.
+
+    Every function of ``plans.routes`` that takes route measures can go on from it, so
+    routes are ranked and reported again without reading the trips.
+    """
+    return spark.read.parquet(f"{out.rstrip('/')}/route_measures")

@@ -8,7 +8,6 @@ the equatorial radius, interpolated quantiles) in another engine's SQL.
 
 from __future__ import annotations
 
-from cyclepulse.schema import ROUTE_STATS_MIN_TRIPS
 
 # Cleaning shared by every statement: trips with known, non-negative duration,
 # station names trimmed (empty as null), calendar parts and great-circle distance.
@@ -209,13 +208,12 @@ CASUAL_ONE_WAY_REPORT_SQL = _target_report("casual")
 MEMBER_ONE_WAY_REPORT_SQL = _target_report("member")
 ROUTE_DURATION_STATS_SQL = (
     CLEAN_TRIPS_CTE
-    + f"""
+    + """
 SELECT origin, destination, member_casual, count(*)::BIGINT AS n, avg(duration_s) AS mean,
     max(duration_s) AS max, min(duration_s) AS min, stddev_samp(duration_s) AS sd,
     quantile_cont(duration_s, 0.5) AS median
 FROM routes
 GROUP BY origin, destination, member_casual
-HAVING count(*) >= {ROUTE_STATS_MIN_TRIPS}
 """
 )
 STATION_DEPARTURES_SQL = (

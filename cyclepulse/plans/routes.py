@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclepulse.operators.filters import different_endpoint, same_endpoint
 from cyclepulse.operators.reshape import sort_descending
 from cyclepulse.operators.stats import (
     approx_top_quantile,
@@ -21,7 +22,7 @@ from cyclepulse.operators.stats import (
     top_quantile,
 )
 from cyclepulse.plans.trips import with_route
-from cyclepulse.schema import BIKE_TYPES, RIDER_TYPES, ROUTE_STATS_MIN_TRIPS, TOP_ROUTE_QUANTILE
+from cyclepulse.schema import BIKE_TYPES, RIDER_TYPES, TOP_ROUTE_QUANTILE
 
 ROUTE = ["origin", "destination"]
 MIX = list(BIKE_TYPES)
@@ -49,11 +50,11 @@ def route_measures(clean: DataFrame) -> DataFrame:
 
 
 def _round(df: DataFrame) -> DataFrame:
-    return df.where(F.col("origin") == F.col("destination"))
+    return same_endpoint(df, *ROUTE)
 
 
 def _one_way(df: DataFrame) -> DataFrame:
-    return df.where(F.col("origin") != F.col("destination"))
+    return different_endpoint(df, *ROUTE)
 
 
 def route_usage(measures: DataFrame) -> DataFrame:
@@ -166,13 +167,14 @@ def approx_top_routes(
 
 
 def round_trip_report(measures: DataFrame, p: float = TOP_ROUTE_QUANTILE) -> DataFrame:
-    """Top casual round-trip routes with the bike mix of all riders on them.
+    """Top casual round-trip routes with the bike mix of all riders on them, best first."""
+    return _order(_top_round_trip_mix(measures, p))
 
-    Mix and score come from the same route row, so no join is needed.
-    """
-    scored = _scored(measures, "casual")
-    top = _round(top_quantile(scored, "score", p))
-    return _order(top.select(*ROUTE, "casual_trips", "casual_duration_s", "score", *MIX))
+
+def _top_round_trip_mix(measures: DataFrame, p: float) -> DataFrame:
+    """The round-trip report in no order; mix and score come from the same route row."""
+    top = _round(top_quantile(_scored(measures, "casual"), "score", p))
+    return top.select(*ROUTE, "casual_trips", "casual_duration_s", "score", *MIX)
 
 
 def one_way_report(measures: DataFrame) -> DataFrame:
@@ -202,22 +204,21 @@ def member_one_way_report(measures: DataFrame, p: float = TOP_ROUTE_QUANTILE) ->
     return one_way_target_report(measures, "member", p)
 
 
-def route_duration_stats(clean: DataFrame, min_trips: int = ROUTE_STATS_MIN_TRIPS) -> DataFrame:
-    """Duration statistics per directed route and rider type, for well-used routes.
+def route_duration_stats(clean: DataFrame) -> DataFrame:
+    """Duration statistics per directed route and rider type.
 
     Columns: origin, destination, member_casual, n, mean, max, min, sd, median (exact).
-    Only (route, rider type) groups with at least ``min_trips`` trips are kept, so the
-    spread and median rest on enough trips to compare. The statistics come from the
+    Routes with few trips are included; ``n`` says how far to trust the spread and the
+    median. The statistics come from the
     value histogram of ``group_stats``: one shuffle on (route, rider, duration) with
     map-side combining, so a hot route is never gathered in one task.
     """
-    stats = group_stats(with_route(clean), [*ROUTE, "member_casual"], "duration_s")
-    return stats.where(F.col("n") >= min_trips)
+    return group_stats(with_route(clean), [*ROUTE, "member_casual"], "duration_s")
 
 
 def round_trip_summary(measures: DataFrame, p: float = TOP_ROUTE_QUANTILE) -> DataFrame:
     """Column summary of the round-trip report, each route counted once."""
-    return column_summary(round_trip_report(measures, p))
+    return column_summary(_top_round_trip_mix(measures, p))
 
 
 def one_way_summary(measures: DataFrame) -> DataFrame:

@@ -183,50 +183,43 @@ def approx_distance_by_bike(clean: DataFrame, accuracy: int = 10000) -> DataFram
 def segment_charts(clean: DataFrame) -> DataFrame:
     """The tables behind the six rider-segment bar charts, as one long table.
 
-    One aggregate over (weekday, bike, month, rider) feeds all six charts: it has at
-    most 7·3·12·2 groups, so the three roll-ups afterwards work on a tiny table and
-    the trips are scanned and shuffled once.
+    One aggregate over (weekday, bike, month, rider) has at most 7·3·12·2 groups. Each of
+    them becomes one row per chart, and a second aggregate adds those up, so the trips
+    are scanned and shuffled once.
     """
     has_d = F.col("distance_km").isNotNull()
     cube = clean.groupBy("start_weekday", "rideable_type", "start_month", "member_casual").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("duration_s").alias("dur"),
-        F.count_if(has_d).alias("n_d"),
+        F.count_if(has_d).cast("double").alias("n_d"),
         F.sum(F.when(has_d, F.col("distance_km"))).alias("dist"),
     )
-
-    def roll(category: str, order):
-        g = cube.groupBy(category, "member_casual").agg(
-            F.sum("n").alias("n"),
-            F.sum("dur").alias("dur"),
-            F.sum("n_d").alias("n_d"),
-            F.sum("dist").alias("dist"),
-        )
-        return g.withColumns({"category": F.col(category), "category_order": order.cast("int")})
-
-    weekday = roll("start_weekday", level_position("start_weekday", WEEKDAYS))
-    bike = roll("rideable_type", level_position("rideable_type", BIKE_CHART_ORDER))
-    month = roll("start_month", F.col("start_month").cast("int"))
-
-    def chart(df: DataFrame, name: str, value, where=None) -> DataFrame:
-        if where is not None:
-            df = df.where(where)
-        return df.select(
+    weekday = ("start_weekday", level_position("start_weekday", WEEKDAYS))
+    bike = ("rideable_type", level_position("rideable_type", BIKE_CHART_ORDER))
+    month = ("start_month", F.col("start_month").cast("int"))
+    charts = [
+        ("mean_duration_by_weekday", weekday, F.col("dur"), F.col("n")),
+        ("trips_by_weekday", weekday, F.col("n"), None),
+        ("trips_by_bike", bike, F.col("n"), None),
+        ("mean_distance_by_bike", bike, F.col("dist"), F.col("n_d")),
+        ("trips_by_month", month, F.col("n"), None),
+        ("mean_duration_by_month", month, F.col("dur"), F.col("n")),
+    ]
+    rows = [
+        F.struct(
             F.lit(name).alias("chart"),
-            "category",
-            "category_order",
-            F.col("member_casual").alias("series"),
-            value.cast("double").alias("value"),
+            F.col(category).alias("category"),
+            order.cast("int").alias("category_order"),
+            total.alias("total"),
+            (F.lit(0.0) if weight is None else weight).alias("weight"),
+            F.lit(weight is not None).alias("is_mean"),
         )
-
-    mean_dur = F.col("dur") / F.col("n")
+        for name, (category, order), total, weight in charts
+    ]
+    total, weight = F.sum("total"), F.sum("weight")
     return (
-        chart(weekday, "mean_duration_by_weekday", mean_dur)
-        .unionByName(chart(weekday, "trips_by_weekday", F.col("n")))
-        .unionByName(chart(bike, "trips_by_bike", F.col("n")))
-        .unionByName(
-            chart(bike, "mean_distance_by_bike", F.col("dist") / F.col("n_d"), F.col("n_d") > 0)
-        )
-        .unionByName(chart(month, "trips_by_month", F.col("n")))
-        .unionByName(chart(month, "mean_duration_by_month", mean_dur))
+        cube.select(F.col("member_casual").alias("series"), F.inline(F.array(*rows)))
+        .groupBy("chart", "category", "category_order", "series")
+        .agg(F.when(F.first("is_mean"), F.when(weight > 0, total / weight)).otherwise(total).alias("value"))
+        .where("chart <> 'mean_distance_by_bike' or value is not null")
     )

@@ -64,8 +64,6 @@ WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 EARTH_RADIUS_KM = 6378.137
 # Probability of the route-score cut: routes at or above this quantile are "top".
 TOP_ROUTE_QUANTILE = 0.8
-# Fewest trips a (route, rider type) group needs before its duration statistics are reported.
-ROUTE_STATS_MIN_TRIPS = 5
 # Default probabilities of the duration quantile table.
 DEFAULT_QUANTILES = [0.25, 0.5, 0.75, 0.8, 0.9, 0.99]
 # Names of the partition columns of a saved clean-trip table.

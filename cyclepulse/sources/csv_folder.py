@@ -1,100 +1,51 @@
-"""Read a folder of trip CSV files with Spark's CSV reader.
+"""Read a real folder of trip CSV files.
 
-Every ``*.csv`` file of the folder is read with its header, the export's dialect
-(``NA`` and empty fields as null, doubled quotes inside quoted fields, blanks around
-unquoted values trimmed) and the declared trip schema. Other files (notes, ``.bak``
-copies) are ignored.
-
-Header drift: in ``strict`` mode the reader checks every header against the schema
-and fails on a file whose columns differ. In ``mixed`` mode files are grouped by
-header and each layout is scanned once, then the layouts are stacked by column name;
-a column missing from a layout is null.
+Every ``*.csv`` file is read as text lines, which Spark splits over tasks, and parsed with
+the rules of ``export_folder``: fields are aligned by header name, ``NA`` and empty fields
+are null, values that do not fit their type are null, and lines whose field count differs
+from their header's are kept apart as rejects. Other files (notes, ``.bak`` copies) are
+ignored. Columns outside the trip schema are skipped, missing ones are null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from cyclepulse.schema import TRIP_SCHEMA
-
-CSV_OPTIONS = {
-    "header": "true",
-    "nullValue": "NA",
-    "emptyValue": "",
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "mode": "PERMISSIVE",
-    "pathGlobFilter": "*.csv",
-}
-
 
-def _null_empty_strings(df: DataFrame, schema: StructType) -> DataFrame:
-    fixes = {
-        f.name: F.nullif(F.col(f.name), F.lit(""))
-        for f in schema.fields
-        if isinstance(f.dataType, StringType) and f.name in df.columns
-    }
-    return df.withColumns(fixes)
+from cyclepulse.sources.export_folder import accepted_rows, clean_line, field_count, written_headers
 
 
-def _header_layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """Map each distinct header to the files carrying it.
-
-    Only the first split of every file is read (``_metadata.file_block_start = 0``),
-    and only one header per file reaches the driver.
-    """
-    firsts = (
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of all files with their file's header, as ``export_folder.file_lines`` has them."""
+    lines = (
         spark.read.option("pathGlobFilter", "*.csv")
         .text(folder)
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .where(F.col("file_block_start") == 0)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .groupBy(F.col("file_path").alias("_file"))
-        .agg(F.min_by("value", "_pos").alias("_header"))
+        .select(
+            F.col("value").alias("line"),
+            clean_line("value").alias("text"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+    )
+    firsts = (
+        lines.where("block = 0")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("text", "place").alias("text"))
     )
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for row in firsts.collect():
-        header = row["_header"].lstrip("﻿").rstrip("\r")
-        names = tuple(n.strip().strip('"') for n in header.split(","))
-        layouts.setdefault(names, []).append(row["_file"])
-    return layouts
+    headers = written_headers(firsts.withColumn("header", F.col("text")), ["file_path", "header"])
+    data = lines.join(headers, "file_path").where("text <> '' and text <> header")
+    return data.withColumn("n_fields", field_count("text"))
 
 
-def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType = TRIP_SCHEMA,
-    layout: str = "strict",
-) -> DataFrame:
-    """Typed trip rows of every CSV file in ``folder``; see the module notes."""
-    if layout not in ("strict", "mixed"):
-        raise ValueError("layout must be 'strict' or 'mixed'")
-    if layout == "strict":
-        df = (
-            spark.read.options(**CSV_OPTIONS)
-            .option("enforceSchema", "false")
-            .schema(schema)
-            .csv(folder)
-        )
-        return _null_empty_strings(df, schema).select(*schema.fieldNames())
-    parts = []
-    for names, paths in _header_layouts(spark, folder).items():
-        fields = [f for f in schema.fields if f.name in names]
-        part_schema = StructType(sorted(fields, key=lambda f: names.index(f.name)))
-        part = spark.read.options(**CSV_OPTIONS).schema(part_schema).csv(paths)
-        parts.append(_null_empty_strings(part, part_schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    for f in schema.fields:
-        if f.name not in out.columns:
-            out = out.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return out.select(*[F.col(c).cast(schema[c].dataType) for c in schema.fieldNames()])
+def read_csv_folder(spark: SparkSession, folder: str, layout: str = "strict") -> DataFrame:
+    """Typed trip rows of every CSV file in ``folder``.
+
+    With ``layout="strict"`` the job fails if headers differ; ``"mixed"`` aligns them.
+    """
+    return accepted_rows(_lines(spark, folder), [], layout)
+
 
+def csv_folder_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with a wrong field count: file_path, line, n_fields, n_expected."""
+    return _lines(spark, folder).where("n_fields <> n_expected").select("file_path", "line", "n_fields", "n_expected")

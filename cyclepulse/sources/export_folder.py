@@ -8,8 +8,8 @@ parsing runs inside whole-stage codegen on the executors, one line at a time, an
 work grows with the number of lines only.
 
 Lines are joined to their file's header by ``file_id``. The header table has one row
-per file, so at run time AQE broadcasts it (its size is measured, not assumed); the
-lines themselves are never shuffled by the scan.
+per file and is written first, so Spark knows its size before it plans the join: it is
+broadcast while it fits, and the lines are not shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cyclepulse.schema import LINE_KEY_COLUMNS, TRIP_FIELDS, TRIP_COLUMNS
+from cyclepulse.schema import LINE_KEY_COLUMNS, TRIP_COLUMNS, TRIP_FIELDS
+from cyclepulse.session import run_folder
 from pyspark.sql.types import DoubleType, TimestampNTZType
 
 # Station id columns, absent from some export layouts.
@@ -30,8 +31,9 @@ NULL_TOKENS = ["NA"]
 
 _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# One field after a leading comma: a quoted run (doubled quotes inside) or plain text.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after a leading comma: plain text and quoted runs, as ``_QUOTED_RUN`` has them.
+# It never backtracks, so a field can be of any length.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 # A quoted run, or an unterminated quote reaching the end of the line.
 _QUOTED_RUN = r'"[^"]*("|$)'
 
@@ -108,20 +110,21 @@ def file_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     n_fields, names (header names), n_expected (header field count).
     """
     current = current_trip_files(files).select("file_id", "file_name")
-    cleaned = lines.join(current, "file_id", "left_semi").withColumn("text", clean_line("line"))
-    headers = (
-        cleaned.where(F.col("line_number") == 1)
-        .select(
-            "file_id",
-            header_names("text").alias("names"),
-            field_count("text").alias("n_expected"),
-        )
-        .join(current, "file_id")
-    )
+    cleaned = lines.withColumn("text", clean_line("line"))
+    headers = written_headers(cleaned.where(F.col("line_number") == 1).join(current, "file_id"), ["file_id", "file_name"])
     data = cleaned.where((F.col("line_number") > 1) & (F.col("text") != ""))
     return data.join(headers, "file_id").withColumn("n_fields", field_count("text"))
 
 
+def written_headers(first_lines: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, names and field count of each header in ``text``, written and read back."""
+    path = run_folder(first_lines.sparkSession, "headers")
+    first_lines.select(
+        *keys, header_names("text").alias("names"), field_count("text").alias("n_expected")
+    ).write.parquet(path)
+    return first_lines.sparkSession.read.parquet(path)
+
+
 def layout_check(headers: DataFrame) -> Column:
     """A predicate that is true, or fails the job when current headers differ in layout."""
     n_layouts = headers.agg(F.count_distinct(F.to_json("names"))).scalar()
@@ -142,9 +145,16 @@ def scan_lines(files: DataFrame, lines: DataFrame, layout: str = "mixed") -> Dat
     Lines whose field count differs from their header's give no row (see
     ``line_rejects``); empty lines give nothing.
     """
+    return accepted_rows(file_lines(files, lines), LINE_KEY_COLUMNS, layout)
+
+
+def accepted_rows(rows: DataFrame, keys: list[str], layout: str = "mixed") -> DataFrame:
+    """``keys`` and the typed trip columns of lines with the right field count.
+
+    ``rows`` has the lines as ``file_lines`` returns them.
+    """
     if layout not in ("mixed", "strict"):
         raise ValueError("layout must be 'mixed' or 'strict'")
-    rows = file_lines(files, lines)
     if layout == "strict":
         rows = rows.where(layout_check(rows.select("names").distinct()))
     accepted = rows.where(F.col("n_fields") == F.col("n_expected")).withColumn(
@@ -155,7 +165,7 @@ def scan_lines(files: DataFrame, lines: DataFrame, layout: str = "mixed") -> Dat
         pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
         raw = F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
         cols.append(_typed(field_value(raw), dtype).cast(dtype).alias(name))
-    return accepted.select(*LINE_KEY_COLUMNS, *cols)
+    return accepted.select(*keys, *cols)
 
 
 def line_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -164,9 +174,13 @@ def line_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     These lines and the rows of ``scan_lines`` cover every non-empty data line once.
     """
+    return rejected_lines(file_lines(files, lines))
+
+
+def rejected_lines(rows: DataFrame) -> DataFrame:
+    """The lines of ``file_lines`` with a wrong field count."""
     return (
-        file_lines(files, lines)
-        .where(F.col("n_fields") != F.col("n_expected"))
+        rows.where(F.col("n_fields") != F.col("n_expected"))
         .select(
             "file_id",
             "file_name",

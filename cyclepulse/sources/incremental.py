@@ -1,28 +1,34 @@
 """Incremental load of an export folder, run by run.
 
-The loader keeps two tables under its folder:
+The loader keeps three tables under its folder:
 
-* ``rows``: accepted trip rows, partitioned by ``file_name``. Loading a version of a
-  file overwrites that file's partition only (dynamic partition overwrite), which
-  replaces the rows of its earlier versions; other files are untouched.
+* ``rows``: accepted trip rows, partitioned by ``file_id``, one partition per version.
 * ``rejects``: lines with a wrong field count, partitioned the same way.
 * ``ledger``: one row per file version handled, appended after its rows are written.
 
-A run loads the versions not yet in the ledger, in published_at order (ties:
-file_id). If a run stops after writing rows but before the ledger append, the next
-run loads the same versions again; the partition overwrite makes that idempotent, so
-no row is lost or doubled. Readers only see rows of the latest version per file
-recorded in the ledger.
+A run loads every version not yet in the ledger. Readers see the rows of the latest
+version of each file in the ledger, so the ledger entry switches them from the old
+version to the new one at once. If a run stops before it, readers keep the old version,
+and the next run writes the same partitions again. Partitions of replaced versions stay
+until the table's owner removes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from cyclepulse.schema import LINE_KEY_COLUMNS, SCANNED_SCHEMA, TRIP_COLUMNS
-from cyclepulse.sources.export_folder import TRIP_FILE_SUFFIX, current_trip_files, line_rejects, scan_lines
+from cyclepulse.session import ensure_checkpoint_dir
+from cyclepulse.sources.export_folder import (
+    TRIP_FILE_SUFFIX,
+    accepted_rows,
+    current_trip_files,
+    file_lines,
+    rejected_lines,
+)
+from cyclepulse.sources.tables import read_or_empty
 
 LEDGER_SCHEMA = StructType(
     [
@@ -32,6 +38,16 @@ LEDGER_SCHEMA = StructType(
         StructField("run_id", LongType()),
     ]
 )
+REJECT_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_number", LongType()),
+        StructField("line", StringType()),
+        StructField("n_fields", IntegerType()),
+        StructField("n_expected", IntegerType()),
+        StructField("file_id", LongType()),
+    ]
+)
 
 
 class FolderLoader:
@@ -47,10 +63,7 @@ class FolderLoader:
     # Ledger ---------------------------------------------------------------------
     def ledger(self) -> DataFrame:
         """The file versions handled so far (empty before the first run)."""
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except Exception:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
     def pending(self, files: DataFrame) -> DataFrame:
         """Trip file versions not handled yet."""
@@ -58,55 +71,47 @@ class FolderLoader:
         return trip.join(self.ledger().select("file_id"), "file_id", "left_anti")
 
     # Runs -----------------------------------------------------------------------
-    def write_rows(self, batch_files: DataFrame, lines: DataFrame) -> None:
-        """Write the rows and rejects of the latest version per file name in the batch."""
-        latest = current_trip_files(batch_files)
-        names = latest.select("file_id", "file_name")
-        rows = scan_lines(latest, lines).join(names, "file_id")
-        rejects = line_rejects(latest, lines)
-        for df, path in ((rows, self.rows_path), (rejects, self.rejects_path)):
+    def write_rows(self, versions: DataFrame, lines: DataFrame) -> None:
+        """Write the rows and rejects of the latest version per file name in ``versions``.
+
+        The range of their ids reaches the scan of the lines as a filter, so files and row
+        groups of other versions are skipped.
+        """
+        latest = current_trip_files(versions)
+        low, high = latest.agg(F.min("file_id"), F.max("file_id")).first()
+        if low is None:
+            return
+        parsed = file_lines(latest, lines.where(F.col("file_id").between(low, high)))
+        for table, path in (
+            (accepted_rows(parsed, LINE_KEY_COLUMNS), self.rows_path),
+            (rejected_lines(parsed), self.rejects_path),
+        ):
             (
-                df.hint("rebalance", "file_name")
+                table.hint("rebalance", "file_id")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_name")
+                .partitionBy("file_id")
                 .parquet(path)
             )
 
-    def record(self, batch_files: DataFrame, run_id: int) -> None:
-        """Append the batch's versions to the ledger."""
-        batch_files.select(
+    def record(self, versions: DataFrame, run_id: int) -> None:
+        """Append versions to the ledger."""
+        versions.select(
             "file_id", "file_name", "published_at", F.lit(run_id).cast("long").alias("run_id")
         ).write.mode("append").parquet(self.ledger_path)
 
-    def run(self, files: DataFrame, lines: DataFrame, max_versions: int | None = None) -> int:
-        """Load up to ``max_versions`` pending versions (all if None); return how many.
-
-        Only the ids of the pending versions (folder metadata, one row per file
-        version) reach the driver, to fix the run's batch; trip rows never do.
-        """
-        pend = self.pending(files).orderBy("published_at", "file_id").select("file_id")
-        if max_versions is not None:
-            pend = pend.limit(max_versions)
-        ids = [r["file_id"] for r in pend.collect()]
-        if not ids:
-            return 0
-        batch = files.where(F.col("file_id").isin(ids))
-        run_id = self._next_run_id()
-        self.write_rows(batch, lines)
-        self.record(batch, run_id)
-        return len(ids)
-
-    def run_all(self, files: DataFrame, lines: DataFrame, versions_per_run: int | None = None) -> int:
-        """Run until no version is pending; return the number of runs made."""
-        runs = 0
-        while self.run(files, lines, versions_per_run):
-            runs += 1
-        return runs
+    def run(self, files: DataFrame, lines: DataFrame) -> int:
+        """Load all pending versions and return how many there were."""
+        ensure_checkpoint_dir(self.spark)
+        versions = self.pending(files).checkpoint()
+        count = versions.count()
+        if count:
+            self.write_rows(versions, lines)
+            self.record(versions, self._next_run_id())
+        return count
 
     def _next_run_id(self) -> int:
-        rows = self.ledger().agg(F.max("run_id").alias("m")).collect()
-        last = rows[0]["m"] if rows else None
+        last = self.ledger().agg(F.max("run_id")).first()[0]
         return 0 if last is None else int(last) + 1
 
     # Readers --------------------------------------------------------------------
@@ -115,16 +120,10 @@ class FolderLoader:
 
     def table(self) -> DataFrame:
         """Rows of the latest loaded version of each file: file_id, line_number, 13 columns."""
-        schema = StructType(list(SCANNED_SCHEMA.fields) + [StructField("file_name", StringType())])
-        try:
-            rows = self.spark.read.schema(schema).parquet(self.rows_path)
-        except Exception:
-            return self.spark.createDataFrame([], SCANNED_SCHEMA)
-        return rows.join(self._current_versions(), "file_id", "left_semi").select(
-            *LINE_KEY_COLUMNS, *TRIP_COLUMNS
-        )
+        rows = read_or_empty(self.spark, self.rows_path, SCANNED_SCHEMA)
+        return rows.join(self._current_versions(), "file_id", "left_semi").select(*LINE_KEY_COLUMNS, *TRIP_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """Quarantined lines of the latest loaded version of each file."""
-        rej = self.spark.read.parquet(self.rejects_path)
-        return rej.join(self._current_versions(), "file_id", "left_semi")
+        lines = read_or_empty(self.spark, self.rejects_path, REJECT_SCHEMA)
+        return lines.join(self._current_versions(), "file_id", "left_semi")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cyclepulse.schema import TRIP_COLUMNS
 
@@ -25,3 +27,13 @@ def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_trip_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text lines of every file version: (file_id, line_number, line)."""
     return read_table(spark, folder, "trip_file_lines").select("file_id", "line_number", "line")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table, or no rows if its folder does not exist yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

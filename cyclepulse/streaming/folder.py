@@ -2,9 +2,9 @@
 the rows of earlier versions of the same file.
 
 The stream carries file versions (file_id, file_name, published_at) in publication
-order; each micro-batch reads the lines of its versions from the lines table (a
-semi-join on file_id, so only those versions' lines are scanned) and hands them to
-the incremental loader, whose partition overwrite makes a replayed batch harmless.
+order; each micro-batch hands its versions to the incremental loader, which filters the
+lines table by their range of ids and whose partition overwrite makes a replayed batch
+harmless.
 """
 
 from __future__ import annotations

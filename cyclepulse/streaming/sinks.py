@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cyclepulse.sources.tables import read_or_empty
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -22,10 +24,7 @@ def _with_batch(schema: StructType) -> StructType:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row written by ``write_batch``, with its ``batch_id``."""
-    try:
-        return spark.read.schema(_with_batch(schema)).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], _with_batch(schema))
+    return read_or_empty(spark, path, _with_batch(schema))
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

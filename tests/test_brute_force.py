@@ -99,7 +99,7 @@ def test_route_duration_stats_on_built_rows(spark):
     # A hot route holding most trips, with repeated durations.
     for i in range(40):
         rows.append(("A", "B", "member", float(60 * (i % 7) + 30)))
-    # A route with too few trips for its casual riders but enough for members.
+    # A route with few trips of casual riders.
     rows += [("A", "C", "casual", 100.0), ("A", "C", "casual", 300.0)]
     rows += [("A", "C", "member", float(d)) for d in (10, 20, 30, 40, 50, 60)]
     # A round trip and trips with a missing station, which have no route.
@@ -110,16 +110,16 @@ def test_route_duration_stats_on_built_rows(spark):
         "start_station_name string, end_station_name string, member_casual string, "
         "started_at timestamp, ended_at timestamp, duration_s double",
     )
-    got = route_duration_stats(df, min_trips=5).toPandas()
+    got = route_duration_stats(df).toPandas()
     pdf = pd.DataFrame(rows, columns=["origin", "destination", "member_casual", "d"]).dropna()
     g = pdf.groupby(["origin", "destination", "member_casual"]).d
     expect = pd.DataFrame(
         {"n": g.size(), "mean": g.mean(), "max": g.max(), "min": g.min(), "sd": g.std(), "median": g.median()}
     )
-    expect = expect[expect.n >= 5].reset_index()
+    expect = expect.reset_index()
     got = got.sort_values(["origin", "destination", "member_casual"]).reset_index(drop=True)
     expect = expect.sort_values(["origin", "destination", "member_casual"]).reset_index(drop=True)
-    assert list(got.origin) == list(expect.origin) == ["A", "A", "D"]
+    assert list(got.origin) == list(expect.origin) == ["A", "A", "A", "D"]
     for c in ("n", "mean", "max", "min", "sd", "median"):
         assert np.allclose(got[c].astype(float), expect[c].astype(float)), c
 

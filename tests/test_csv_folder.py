@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from cyclepulse.sources.csv_folder import read_csv_folder
+from cyclepulse import jobs
+from cyclepulse.sources.csv_folder import csv_folder_rejects, read_csv_folder
 from tests.folder_fixture import NO_IDS, REORDERED, STANDARD
 
 
@@ -39,8 +40,21 @@ def test_header_drift(spark, scratch):
     _write(scratch, "a.csv", [STANDARD, "a1,classic_bike,2024-01-02 10:00:00,2024-01-02 10:10:00,A,1,B,2,41.9,-87.6,41.9,-87.6,member"])
     _write(scratch, "b.csv", [REORDERED, "casual,b1,2024-02-01 09:00:00,2024-02-01 09:30:00,docked_bike,41.8,-87.7,41.8,-87.7,S,5,S,5"])
     _write(scratch, "c.csv", [NO_IDS, "c1,electric_bike,2024-03-01 08:00:00,2024-03-01 08:07:00,U,V,41.7,-87.5,41.71,-87.51,casual"])
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="differ in header layout"):
         read_csv_folder(spark, scratch, layout="strict").collect()
     rows = {r.ride_id: r for r in read_csv_folder(spark, scratch, layout="mixed").collect()}
     assert rows["b1"].member_casual == "casual" and rows["b1"].rideable_type == "docked_bike"
     assert rows["c1"].start_station_id is None and rows["c1"].start_station_name == "U"
+
+
+def test_extra_column_and_truncated_line_reach_the_clean_table(spark, scratch):
+    _write(scratch, "a.csv", [
+        STANDARD.replace("ride_id,", "ride_id,note,"),
+        "a1,hello,classic_bike,2024-01-02 10:00:00,2024-01-02 10:10:00,A,1,B,2,41.9,-87.6,41.9,-87.6,member",
+        "a2,cut off,classic_bike,2024-01-02",
+    ])
+    rows = jobs.clean_csv_folder(spark, scratch).collect()
+    assert [(r.ride_id, r.rideable_type, r.member_casual, r.duration_s) for r in rows] == [
+        ("a1", "classic_bike", "member", 600.0)
+    ]
+    assert [(r.n_fields, r.n_expected) for r in csv_folder_rejects(spark, scratch).collect()] == [(4, 14)]

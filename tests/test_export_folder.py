@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from cyclepulse.sources.export_folder import folder_audit, line_rejects, scan_lines
+from cyclepulse.sources.export_folder import field_count, folder_audit, line_rejects, scan_lines, split_fields
 from cyclepulse.sources.incremental import FolderLoader
 from tests.folder_fixture import folder_tables
 
@@ -40,7 +40,7 @@ def test_rejects_cover_the_rest(folder):
 
 
 def test_strict_layout_fails_on_drift(folder):
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="differ in header layout"):
         scan_lines(*folder, layout="strict").collect()
 
 
@@ -57,11 +57,44 @@ def test_audit(folder):
 def test_incremental_load_survives_a_stop(spark, folder, scratch):
     files, lines = folder
     loader = FolderLoader(spark, scratch)
-    assert loader.run(files, lines, max_versions=2) == 2
-    pending = loader.pending(files).orderBy("published_at", "file_id").limit(1)
+    assert loader.rejects().count() == 0
+    assert loader.run(files.where("file_id < 3"), lines) == 2
+    before = sorted(tuple(r) for r in loader.table().collect())
     # A run that stops after writing rows but before recording its versions.
-    loader.write_rows(files.join(pending.select("file_id"), "file_id", "left_semi"), lines)
-    loader.run_all(files, lines, versions_per_run=1)
+    loader.write_rows(loader.pending(files), lines)
+    assert sorted(tuple(r) for r in loader.table().collect()) == before
+    assert loader.run(files, lines) == 2
+    rejected = {(r.file_id, r.line_number) for r in loader.rejects().collect()}
+    assert rejected == {(1, 5), (4, 3)}
     expected = sorted(tuple(r) for r in scan_lines(files, lines).collect())
     assert sorted(tuple(r) for r in loader.table().collect()) == expected
     assert loader.run(files, lines) == 0
+
+
+def test_one_run_loads_every_pending_version(spark, folder, scratch):
+    files, lines = folder
+    loader = FolderLoader(spark, scratch)
+    assert loader.run(files, lines) == 4
+    expected = sorted(tuple(r) for r in scan_lines(files, lines).collect())
+    assert sorted(tuple(r) for r in loader.table().collect()) == expected
+
+
+def test_quotes_inside_fields_and_long_fields(spark):
+    long = "x" * 100_000
+    rows = spark.createDataFrame([('a, "x, y",b',), (f'"{long}","p ""q""",',), ('a,"open, b',)], "line string")
+    got = rows.select(field_count("line").alias("n"), split_fields("line").alias("f")).collect()
+    assert [r.n for r in got] == [len(r.f) for r in got] == [3, 3, 2]
+    assert got[0].f == ["a", ' "x, y"', "b"] and got[1].f[0] == f'"{long}"'
+
+
+def test_lines_are_not_shuffled(spark, folder, scratch):
+    files, lines = folder
+    lines.write.parquet(f"{scratch}/lines")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        scanned = scan_lines(files, spark.read.parquet(f"{scratch}/lines"))
+        assert scanned.count() == 6
+        assert "hashpartitioning" not in scanned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
