@@ -32,10 +32,11 @@ LENGTH = 2048
 OPEN_SEQUENCES = 64
 MERGE_GROUP = 16_384
 END_TOKEN = 1
-ENCODED_BYTES = 8_000_000
+ENCODED_BYTES = 4_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 _MARK = "~"
 _MARKED_WORDS = 256
+_ENCODED_AT_ONCE = 32
 
 
 class WordEncoder:
@@ -53,10 +54,15 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         mark = self._ids([_MARK])[0]
-        self.mark = mark[0] if len(mark) == 1 else None
+        self.mark = int(mark[0]) if len(mark) == 1 else None
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; few at a time, as the tokenizer's own results take much memory."""
+        out: list[np.ndarray] = []
+        for k in range(0, len(texts), _ENCODED_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(texts[k : k + _ENCODED_AT_ONCE], add_special_tokens=False)
+            out.extend(np.array(e.ids, np.uint32) for e in encoded)
+        return out
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids that hold those of every word, where each word begins there, and how many it has."""
@@ -64,13 +70,13 @@ class WordEncoder:
         marked = np.array([self.mark is not None and _MARK not in w for w in words], bool)
         plain = [w for w, m in zip(words, marked, strict=True) if m]
         lines = [f" {_MARK} ".join([*plain[k : k + _MARKED_WORDS], ""]) for k in range(0, len(plain), _MARKED_WORDS)]
-        found = [np.array(ids, np.uint32) for ids in self._ids(lines)]
+        found = self._ids(lines)
         ids = np.concatenate([np.zeros(0, np.uint32), *found])
         stops = np.flatnonzero(ids == self.mark) if plain else np.zeros(0, np.int64)
         begins, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         begins[marked] = np.concatenate(([0], stops[:-1] + 1))[: len(stops)]
         counts[marked] = stops - begins[marked]
-        rest = [np.array(x, np.uint32) for x in self._ids(whole)]
+        rest = self._ids(whole)
         counts[~marked] = [len(x) for x in rest]
         begins[~marked] = len(ids) + np.cumsum(counts[~marked]) - counts[~marked]
         return np.concatenate([ids, *rest]), begins, counts
