@@ -37,10 +37,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 _MARK = "~"
 _MARKED_WORDS = 256
 _ENCODED_AT_ONCE = 32
+_KNOWN_WORDS = 400_000
 
 
 class WordEncoder:
-    """Token ids of many texts, computed once for every distinct word of a batch.
+    """Token ids of many texts, remembered for the words seen lately.
 
     Holds for tokenizers that never join text across a space. Where a letter or digit is
     followed by one full stop or comma and white space, the mark becomes a word of its
@@ -48,14 +49,35 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str) -> None:
+        # Spark runs a task on each core already; more threads would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._forget()
         mark = self._ids([_MARK])[0]
         self.mark = int(mark[0]) if len(mark) == 1 else None
 
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = np.zeros(0, np.uint32)
+        self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Numbers of the words in ``begins`` and ``counts``, which point into ``ids``."""
+        if len(self.known) + len(words) > _KNOWN_WORDS:
+            self._forget()
+        new = [w for w in words if w not in self.known]
+        if new:
+            ids, begins, counts = self._words(new)
+            self.known.update(zip(new, range(len(self.begins), len(self.begins) + len(new)), strict=True))
+            self.begins = np.concatenate((self.begins, begins + len(self.ids)))
+            self.counts = np.concatenate((self.counts, counts))
+            self.ids = np.concatenate((self.ids, ids))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; few at a time, as the tokenizer's own results take much memory."""
         out: list[np.ndarray] = []
@@ -86,11 +108,10 @@ class WordEncoder:
         spaced = pc.replace_substring_regex(texts.fill_null(""), r"([\p{L}\p{N}])([.,])(\s)", r"\1 \2\3")
         split = pc.split_pattern(spaced, " ")
         words = split.flatten().dictionary_encode()
-        ids, begins, counts = self._words(words.dictionary.to_pylist())
-        which = words.indices.to_numpy()
-        lengths = counts[which]
+        which = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        lengths = self.counts[which]
         ends = np.cumsum(lengths)
-        flat = ids[np.repeat(begins[which] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        flat = self.ids[np.repeat(self.begins[which] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
         words_before = np.concatenate(([0], np.cumsum(split.value_lengths().to_numpy())))
         return flat, np.concatenate(([0], ends))[words_before]
 
