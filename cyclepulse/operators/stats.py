@@ -81,14 +81,14 @@ def _bucketed(hist: DataFrame, keys: Sequence[str], value: str, count: str) -> D
 def _parts_with_ranks(inside: DataFrame, keys: Sequence[str], ps: Sequence[float]) -> DataFrame:
     """The rows of those parts of each bucket that hold a target rank.
 
-    ``inside`` has the buckets' rows with ``_start``, the rank at which their bucket
-    begins; in the result it is the rank at which their part begins.
+    ``inside`` has the buckets' rows with their bucket's smallest and largest value and
+    ``_start``, the rank at which it begins; in the result that is the rank at which their
+    part begins.
     """
-    edges = inside.groupBy(*keys).agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"))
     share = (F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low"))
     part = F.least(F.floor(share * PARTS_PER_BUCKET), F.lit(PARTS_PER_BUCKET - 1))
     width = F.col("_high") - F.col("_low")
-    cut = join_on_keys(inside, edges, keys).withColumn(
+    cut = inside.withColumn(
         "_part", F.when((width > 0) & (width < float("inf")), part).otherwise(F.lit(0)).cast("long")
     )
     running = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -109,7 +109,8 @@ def _parts_with_ranks(inside: DataFrame, keys: Sequence[str], ps: Sequence[float
 def _locate_quantiles(
     h: DataFrame, bucket_counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """Quantiles from a bucketed histogram and its (keys, _b, _bc) bucket counts."""
+    """Quantiles from a bucketed histogram and its buckets (keys, _b, _bc, _low, _high):
+    each one's count, smallest and largest value."""
     keys = list(keys)
     ps = [float(p) for p in probabilities]
     # Running count per group over the small bucket table locates the target buckets.
@@ -122,7 +123,7 @@ def _locate_quantiles(
         _target_ranks(F.col("_n"), ps),
         lambda t: (t["rank"] >= F.col("_start")) & (t["rank"] < F.col("_end")),
     )
-    targets = buckets.where(F.size(hits) > 0).select(*keys, "_b", "_start", "_n")
+    targets = buckets.where(F.size(hits) > 0).select(*keys, "_b", "_start", "_n", "_low", "_high")
 
     # Sort only the parts of the target buckets (at most 2·len(ps) per group) with a rank.
     inside = join_on_keys(h.select(*keys, "_b", "_v", "_c"), targets, [*keys, "_b"])
@@ -164,7 +165,9 @@ def quantiles_from_histogram(
     """
     keys = list(keys)
     h = _bucketed(hist, keys, value, count)
-    counts = h.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    counts = h.groupBy(*keys, "_b").agg(
+        F.sum("_c").alias("_bc"), F.min("_v").alias("_low"), F.max("_v").alias("_high")
+    )
     return _locate_quantiles(h, counts, keys, probabilities)
 
 
@@ -234,7 +237,9 @@ def histogram_stats(hist: DataFrame, keys: Sequence[str], value: str, count: str
         F.min("_min").alias("min"),
         F.sum(F.col("_m2_b") + F.col("_n") * F.pow(F.col("_mean_b") - F.col("_tmean"), 2)).alias("_m2"),
     )
-    counts = buckets.select(*keys, "_b", F.col("_n").alias("_bc"))
+    counts = buckets.select(
+        *keys, "_b", F.col("_n").alias("_bc"), F.col("_min").alias("_low"), F.col("_max").alias("_high")
+    )
     median = _locate_quantiles(h, counts, keys, [0.5]).select(
         *keys, F.col("quantile").alias("median")
     )
@@ -358,7 +363,8 @@ def column_summary(df: DataFrame) -> DataFrame:
             F.sum(F.col("_bc") * _bucket_floor(F.col("_b")) + F.col("_s1")) / F.sum("_bc")
         ).alias("mean"),
     )
-    q = _locate_quantiles(h, buckets.select("column_name", "_b", "_bc"), ["column_name"], [0.25, 0.5, 0.75])
+    edges = buckets.select("column_name", "_b", "_bc", F.col("_min").alias("_low"), F.col("_max").alias("_high"))
+    q = _locate_quantiles(h, edges, ["column_name"], [0.25, 0.5, 0.75])
     quart = q.groupBy("column_name").agg(
         *[
             F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
