@@ -7,7 +7,8 @@ different ones, and every pseudonym passes the same check. Without the key they
 be told from random valid values.
 
 - payment card numbers of 13 to 19 digits with a right check digit: the first digit stays
-- North American telephone numbers and social security numbers
+- North American telephone numbers and social security numbers; an area code in brackets
+  may be any, and codes below 200 stay below 200
 - IPv4 addresses
 - calendar dates from 1900 to 2099, year first or last: the century stays; a date with
   the year last is read with the day first if that is a date, else with the month first
@@ -30,7 +31,7 @@ _ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _SECURITY = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 _YEAR_FIRST = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
 _YEAR_LAST = r"[0-9]{2}[/.][0-9]{2}[/.](?:19|20)[0-9]{2}"
-_PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-]?[0-9]{4}"
+_PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-]?[0-9]{4}"
 _CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
 _FORMATS = (_EMAIL, _ADDRESS, _SECURITY, _YEAR_FIRST, _YEAR_LAST, _PHONE, _CARD)
 PATTERN = r"(?<![A-Za-z0-9])(?:" + "|".join(_FORMATS) + r")(?![A-Za-z0-9])"
@@ -107,6 +108,7 @@ def _pair(v: Column) -> Column:
     )
     radix_36 = lambda text: _number(F.conv(F.concat(F.lit("0"), text), 36, 10))
     phone = F.substring(marks, size - 9, F.lit(10))
+    phone_area = _number(F.substring(phone, 1, 3))
     area, exchange = F.substring(marks, F.lit(1), F.lit(3)), F.substring(marks, F.lit(4), F.lit(2))
     serial = F.substring(marks, F.lit(6), F.lit(4))
 
@@ -121,14 +123,15 @@ def _pair(v: Column) -> Column:
         v["value"].alias("value"), kind.alias("kind"), marks.alias("marks"), early.alias("early"), half.alias("half"),
         choose(
             radix_36(head), octet(0) * 256 + octet(1), _number(area) - 1 - (_number(area) > 666).cast("int"),
-            _number(F.substring(phone, 1, 3)) - 200, F.floor(days / column), _number(head),
+            phone_area - F.when(phone_area < 200, 0).otherwise(200), F.floor(days / column), _number(head),
         ).alias("a"),
         choose(
             radix_36(tail), octet(2) * 256 + octet(3), (_number(exchange) - 1) * 9999 + _number(serial) - 1,
             _number(F.substring(phone, 4, 7)) - 2_000_000, days % column, _number(tail),
         ).alias("b"),
         choose(
-            _power(36, half), F.lit(65_536), F.lit(898), F.lit(800), F.when(early, 92).otherwise(75), _power(10, half)
+            _power(36, half), F.lit(65_536), F.lit(898), F.when(phone_area < 200, 200).otherwise(800),
+            F.when(early, 92).otherwise(75), _power(10, half),
         ).alias("limit_a"),
         choose(
             _power(36, size - half), F.lit(65_536), F.lit(99 * 9999), F.lit(8_000_000), column, _power(10, size - 2 - half)
@@ -169,6 +172,7 @@ def _marks(v: Column) -> Column:
     area = a + 1 + (a >= 665).cast("int")
     card = F.concat(F.substring(v["marks"], 1, 1), F.when(half > 0, _padded(a, half)).otherwise(""), _padded(b, size - 2 - half))
     check = (10 - _check_sum(F.concat(card, F.lit("0")))) % 10
+    lowest_area = F.when(_digit(v["marks"], size - 9) < 2, 0).otherwise(200)
     octets = [F.floor(a / 256), a % 256, F.floor(b / 256), b % 256]
     return (
         F.when(kind == "email", F.concat(F.when(half > 0, radix_36(a, half)).otherwise(""), radix_36(b, size - half)))
@@ -179,7 +183,9 @@ def _marks(v: Column) -> Column:
         )
         .when(
             kind == "phone",
-            F.concat(F.substring(v["marks"], F.lit(1), size - 10), (a + 200).cast("string"), (b + 2_000_000).cast("string")),
+            F.concat(
+                F.substring(v["marks"], F.lit(1), size - 10), _padded(a + lowest_area, F.lit(3)), (b + 2_000_000).cast("string")
+            ),
         )
         .when(kind == "card", F.concat(card, check.cast("string")))
         .when(kind == "year_first", F.date_format(date, "yyyyMMdd"))

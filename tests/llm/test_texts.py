@@ -37,7 +37,7 @@ def test_pseudonyms_keep_formats_and_links(spark):
         "call +1 (988) 555-2485 or 988-555-2485", "from 42.144.35.254 not 999.1.1.1",
         "born 1987-03-12, 12/03/1987, 31.12.2024, never 2024-02-31", "number 123-45-6789 not 666-12-1234",
         "to bosbt.42@mail8.example.com", "token 0641917ea4e9feb9cda83477b57ac2654884f485 v3.0", None, "", "plain",
-        "4041894974608795",
+        "4041894974608795", "call +1 (017) 555-7713 or (017) 555-7713, not 017-555-7713",
     ]
     rows = without_personal_data(_documents(spark, texts), "key")
     assert rows.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
@@ -47,6 +47,8 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert card != "4041894974608795" and _luhn(card) and got[10] == card
     assert got[0].split()[3].replace("-", "").rstrip(";") == card and got[0].endswith("wrong 4041894974608796")
     assert got[1][8:].split(" or ")[0][1:4] == got[1][-12:-9] and "988" not in got[1]
+    low = got[11].removeprefix("call +1 (").removesuffix(", not 017-555-7713").split(" or (")
+    assert low[0] == low[1] != "017) 555-7713" and len(low[0]) == 13 and int(low[0][:3]) < 200
     assert got[2].endswith("not 999.1.1.1") and max(map(int, got[2].split()[1].split("."))) < 256
     first, second = got[3].split()[1].rstrip(","), got[3].split()[2].rstrip(",")
     assert first[:2] == "19" and first == "-".join(reversed(second.split("/"))) and got[3].endswith("never 2024-02-31")
