@@ -3,8 +3,8 @@
     python -m cyclepulse duration_by_weekday /data/trips --out /data/reports/weekday
     python -m cyclepulse --list
 
-Without ``--out`` the first rows are printed; with it the result is written as Parquet
-(``--mode`` overwrite by default). The Spark session comes from the environment
+Without ``--out`` the first rows are printed; with it the result is written as Parquet to
+a new folder, or added to an existing one with ``--mode append``. The Spark session comes from the environment
 (``spark-submit`` settings or a local master).
 """
 
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the trip tables")
     parser.add_argument("--out", help="write the result here as Parquet")
-    parser.add_argument("--mode", default="overwrite", help="write mode (default overwrite)")
+    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append"], help="what to do if --out exists")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
