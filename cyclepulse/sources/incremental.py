@@ -2,19 +2,22 @@
 
 The loader keeps three tables under its folder:
 
-* ``rows``: accepted trip rows, partitioned by ``file_id``, one partition per version.
+* ``rows``: accepted trip rows, partitioned by ``load_id`` and ``file_id``.
 * ``rejects``: lines with a wrong field count, partitioned the same way.
-* ``ledger``: one row per file version handled, appended after its rows are written.
+* ``ledger``: one row per file version handled and the load that holds its rows,
+  appended after they are written.
 
 A run loads every version not yet in the ledger. Readers see the rows of the latest
 version of each file in the ledger, so the ledger entry switches them from the old
 version to the new one at once. If a run stops before it, readers keep the old version,
-and the next run writes the same partitions again. Partitions of replaced versions stay
-until the table's owner removes them.
+and the next run writes a new load. Nothing is overwritten: replaced versions and
+unfinished loads stay until the table's owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -36,8 +39,10 @@ LEDGER_SCHEMA = StructType(
         StructField("file_name", StringType()),
         StructField("published_at", TimestampNTZType()),
         StructField("run_id", LongType()),
+        StructField("load_id", StringType()),
     ]
 )
+ROW_SCHEMA = StructType([*SCANNED_SCHEMA.fields, StructField("load_id", StringType())])
 REJECT_SCHEMA = StructType(
     [
         StructField("file_name", StringType()),
@@ -46,6 +51,7 @@ REJECT_SCHEMA = StructType(
         StructField("n_fields", IntegerType()),
         StructField("n_expected", IntegerType()),
         StructField("file_id", LongType()),
+        StructField("load_id", StringType()),
     ]
 )
 
@@ -71,33 +77,30 @@ class FolderLoader:
         return trip.join(self.ledger().select("file_id"), "file_id", "left_anti")
 
     # Runs -----------------------------------------------------------------------
-    def write_rows(self, versions: DataFrame, lines: DataFrame) -> None:
+    def write_rows(self, versions: DataFrame, lines: DataFrame) -> str:
         """Write the rows and rejects of the latest version per file name in ``versions``.
 
         The range of their ids reaches the scan of the lines as a filter, so files and row
-        groups of other versions are skipped.
+        groups of other versions are skipped. Returns the id of the load.
         """
+        load_id = uuid.uuid4().hex
         latest = current_trip_files(versions)
         low, high = latest.agg(F.min("file_id"), F.max("file_id")).first()
         if low is None:
-            return
+            return load_id
         parsed = file_lines(latest, lines.where(F.col("file_id").between(low, high)))
         for table, path in (
             (accepted_rows(parsed, LINE_KEY_COLUMNS), self.rows_path),
             (rejected_lines(parsed), self.rejects_path),
         ):
-            (
-                table.hint("rebalance", "file_id")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_id")
-                .parquet(path)
-            )
-
-    def record(self, versions: DataFrame, run_id: int) -> None:
+            table.hint("rebalance", "file_id").write.partitionBy("file_id").parquet(f"{path}/load_id={load_id}")
+        return load_id
+
+    def record(self, versions: DataFrame, run_id: int, load_id: str) -> None:
         """Append versions to the ledger."""
         versions.select(
-            "file_id", "file_name", "published_at", F.lit(run_id).cast("long").alias("run_id")
+            "file_id", "file_name", "published_at",
+            F.lit(run_id).cast("long").alias("run_id"), F.lit(load_id).alias("load_id"),
         ).write.mode("append").parquet(self.ledger_path)
 
     def run(self, files: DataFrame, lines: DataFrame) -> int:
@@ -106,8 +109,7 @@ class FolderLoader:
         versions = self.pending(files).checkpoint()
         count = versions.count()
         if count:
-            self.write_rows(versions, lines)
-            self.record(versions, self._next_run_id())
+            self.record(versions, self._next_run_id(), self.write_rows(versions, lines))
         return count
 
     def _next_run_id(self) -> int:
@@ -115,15 +117,19 @@ class FolderLoader:
         return 0 if last is None else int(last) + 1
 
     # Readers --------------------------------------------------------------------
-    def _current_versions(self) -> DataFrame:
-        return current_trip_files(self.ledger()).select("file_id")
+    def current_versions(self) -> DataFrame:
+        """The latest loaded version of each file and one finished load that holds it."""
+        loads = self.ledger().groupBy("file_id", "file_name", "published_at").agg(F.max("load_id").alias("load_id"))
+        return loads.join(current_trip_files(loads).select("file_id"), "file_id").select("file_id", "load_id")
 
     def table(self) -> DataFrame:
         """Rows of the latest loaded version of each file: file_id, line_number, 13 columns."""
-        rows = read_or_empty(self.spark, self.rows_path, SCANNED_SCHEMA)
-        return rows.join(self._current_versions(), "file_id", "left_semi").select(*LINE_KEY_COLUMNS, *TRIP_COLUMNS)
+        rows = read_or_empty(self.spark, self.rows_path, ROW_SCHEMA)
+        return rows.join(self.current_versions(), ["file_id", "load_id"], "left_semi").select(
+            *LINE_KEY_COLUMNS, *TRIP_COLUMNS
+        )
 
     def rejects(self) -> DataFrame:
         """Quarantined lines of the latest loaded version of each file."""
         lines = read_or_empty(self.spark, self.rejects_path, REJECT_SCHEMA)
-        return lines.join(self._current_versions(), "file_id", "left_semi")
+        return lines.join(self.current_versions(), ["file_id", "load_id"], "left_semi").drop("load_id")

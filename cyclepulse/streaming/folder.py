@@ -3,8 +3,8 @@ the rows of earlier versions of the same file.
 
 The stream carries file versions (file_id, file_name, published_at) in publication
 order; each micro-batch hands its versions to the incremental loader, which filters the
-lines table by their range of ids and whose partition overwrite makes a replayed batch
-harmless.
+lines table by their range of ids. A replayed batch writes a new load beside the first
+one, and readers take one of them.
 """
 
 from __future__ import annotations
@@ -43,8 +43,7 @@ def start_folder_ingest(
     def each(batch: DataFrame, batch_id: int) -> None:
         trip = batch.where(batch.file_name.endswith(TRIP_FILE_SUFFIX))
         trip.persist()
-        loader.write_rows(trip, lines)
-        loader.record(trip, batch_id)
+        loader.record(trip, batch_id, loader.write_rows(trip, lines))
         trip.unpersist()
 
     writer = versions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)

@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cyclepulse.sources.tables import read_or_empty
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=N``, replacing a replayed attempt."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    """Write one micro-batch's rows to a new folder under ``path/batch_id=N``, then record it.
+
+    Nothing is ever overwritten. Readers see a batch once it is recorded in
+    ``path_commits``; of a replayed batch they see one attempt.
+    """
+    path, attempt = path.rstrip("/"), uuid.uuid4().hex
+    df.write.parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}")
+    commit = df.sparkSession.range(1).select(
+        F.lit(int(batch_id)).cast("long").alias(BATCH_COLUMN), F.lit(attempt).alias(ATTEMPT_COLUMN)
+    )
+    commit.write.mode("append").parquet(f"{path}_commits")
+
+
+_COMMITS = StructType([StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())])
 
 
 def _with_batch(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+    return StructType(list(schema.fields) + list(_COMMITS.fields))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row written by ``write_batch``, with its ``batch_id``."""
-    return read_or_empty(spark, path, _with_batch(schema))
+    path = path.rstrip("/")
+    commits = read_or_empty(spark, f"{path}_commits", _COMMITS).groupBy(BATCH_COLUMN).agg(
+        F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)
+    )
+    rows = read_or_empty(spark, path, _with_batch(schema))
+    return rows.join(commits, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(*schema.fieldNames(), BATCH_COLUMN)
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,8 +73,8 @@ class UpsertTable:
     ``snapshot_every`` batches the whole current table is also written to
     ``path_snapshot/batch_id=N``. Readers take the latest snapshot plus the batches
     after it (partition pruning skips the rest), so reading costs what the table
-    holds, not how long the stream has run. Replaying a batch overwrites its own
-    folders with the same rows.
+    holds, not how long the stream has run. A replayed batch is written beside its
+    first attempt, and readers take one of the two.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
