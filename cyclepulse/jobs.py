@@ -292,6 +292,68 @@ def approx_top_casual_routes(spark: SparkSession, folder: str) -> DataFrame:
     return routes.approx_top_routes(_measures_saved(spark, folder), "casual")
 
 
+def saved_route_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Top routes of both rider types, ranked from a saved route table alone."""
+    from cyclepulse.session import run_folder
+    from cyclepulse.sources.checkpoint import save_table
+
+    path = run_folder(spark, "route_usage")
+    save_table(route_usage(spark, folder), path)
+    return routes.route_ranking(spark.read.parquet(path))
+
+
+def campaign_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """When casual riders use each of their top routes most, to time promotions there."""
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return routes.campaign_calendar(routes.casual_calendar(_clean(spark, folder)).checkpoint())
+
+
+# Stations and demand --------------------------------------------------------------
+
+def station_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One entry per station with its id, position and traffic."""
+    from cyclepulse.plans import stations
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return stations.station_directory(read_trips(spark, folder))
+
+
+def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest station to every place where bikes are taken or left off a station."""
+    from cyclepulse.plans import stations
+
+    return stations.nearest_station(read_trips(spark, folder), station_directory(spark, folder))
+
+
+def peak_bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """The most bikes out at one moment of each day, to size the fleet."""
+    from cyclepulse.plans import demand
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return demand.peak_bikes_in_use(read_trips(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips per rider type for the next four weeks, and a test on the last four."""
+    from cyclepulse.plans import demand
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return demand.demand_forecast(_clean(spark, folder))
+
+
+def casual_longer_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a casual trip outlasts a member trip, per bike type and over all."""
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return segments.casual_longer_odds(_clean(spark, folder))
+
+
 # Export folder --------------------------------------------------------------------
 
 def _folder_tables(spark: SparkSession, folder: str):
@@ -384,6 +446,28 @@ def incremental_folder_load(spark: SparkSession, folder: str) -> DataFrame:
     return loader.table()
 
 
+def route_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved route table after two runs, as file versions become available."""
+    from cyclepulse.plans.route_table import RouteTable
+    from cyclepulse.session import run_folder
+
+    files, lines = _folder_tables(spark, folder)
+    table = RouteTable(spark, run_folder(spark, "route_table"))
+    halfway = files.agg(F.percentile_approx("published_at", 0.5)).first()[0]
+    table.refresh(files.where(F.col("published_at") <= F.lit(halfway)), lines)
+    table.refresh(files, lines)
+    return table.read()
+
+
+def file_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides that each republished trip file added, removed or changed."""
+    from cyclepulse.plans import revisions
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return revisions.file_revision_changes(*_folder_tables(spark, folder))
+
+
 # Learning -------------------------------------------------------------------------
 
 def rider_type_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,15 +22,16 @@ from cyclepulse.operators.stats import (
     top_quantile,
 )
 from cyclepulse.plans.trips import with_route
-from cyclepulse.schema import BIKE_TYPES, RIDER_TYPES, TOP_ROUTE_QUANTILE
+from cyclepulse.functions.columns import two_digit
+from cyclepulse.schema import BIKE_TYPES, RIDER_TYPES, TOP_ROUTE_QUANTILE, WEEKDAYS
 
 ROUTE = ["origin", "destination"]
 MIX = list(BIKE_TYPES)
 USAGE = ["casual_trips", "member_trips", "casual_duration_s", "member_duration_s"]
 
 
-def route_measures(clean: DataFrame) -> DataFrame:
-    """Every measure of every route in one aggregate.
+def route_measures(clean: DataFrame, *keys: str) -> DataFrame:
+    """Every measure of every route in one aggregate, within ``keys`` if there are any.
 
     Columns: origin, destination, casual_trips, member_trips, casual_duration_s,
     member_duration_s, electric_bike, classic_bike, docked_bike, mean_distance_km
@@ -46,7 +47,7 @@ def route_measures(clean: DataFrame) -> DataFrame:
     for b in BIKE_TYPES:
         aggs.append(F.count_if(bike == b).cast("long").alias(b))
     aggs.append(F.avg("distance_km").alias("mean_distance_km"))
-    return with_route(clean).groupBy(*ROUTE).agg(*aggs)
+    return with_route(clean).groupBy(*keys, *ROUTE).agg(*aggs)
 
 
 def _round(df: DataFrame) -> DataFrame:
@@ -159,6 +160,54 @@ def top_one_ways(measures: DataFrame, rider: str = "casual", p: float = TOP_ROUT
     return _order(_one_way(top_quantile(route_scores(measures, rider), "score", p)))
 
 
+def route_ranking(usage: DataFrame, p: float = TOP_ROUTE_QUANTILE) -> DataFrame:
+    """The top routes of both rider types in one table, from route usage alone.
+
+    Columns: member_casual, origin, destination, route_kind, trips, duration_s, score.
+    """
+    kind = F.when(F.col("origin") == F.col("destination"), "round_trip").otherwise("one_way")
+    casual, member = (
+        top_quantile(route_scores(usage, r), "score", p).select(
+            F.lit(r).alias("member_casual"), *ROUTE, kind.alias("route_kind"),
+            F.col(f"{r}_trips").alias("trips"), F.col(f"{r}_duration_s").alias("duration_s"), "score",
+        )
+        for r in RIDER_TYPES
+    )
+    return casual.union(member)
+
+
+def casual_calendar(clean: DataFrame) -> DataFrame:
+    """Casual trips of every route in total, per month of the year and per weekday."""
+    casual = F.col("member_casual") == "casual"
+    months = [F.count_if(casual & (F.month("started_at") == m)) for m in range(1, 13)]
+    weekdays = [F.count_if(casual & (F.col("start_weekday") == d)) for d in WEEKDAYS]
+    return with_route(clean).groupBy(*ROUTE).agg(
+        F.count_if(casual).alias("casual_trips"),
+        F.sum(F.when(casual, F.col("duration_s")).otherwise(F.lit(0.0))).alias("casual_duration_s"),
+        F.array(*months).alias("months"),
+        F.array(*weekdays).alias("weekdays"),
+    )
+
+
+def campaign_calendar(calendar: DataFrame, p: float = TOP_ROUTE_QUANTILE) -> DataFrame:
+    """The busiest month and weekday of casual riders on each top casual route.
+
+    ``calendar`` comes from ``casual_calendar``. Of equally busy months or days the earlier
+    one is named; both are null for a route without casual trips.
+    """
+    used = F.col("casual_trips") > 0
+    month, day = (F.array_position(c, F.array_max(c)).cast("int") for c in ("months", "weekdays"))
+    weekend = F.element_at("weekdays", 6) + F.element_at("weekdays", 7)
+    return top_quantile(_scored(calendar, "casual"), "score", p).select(
+        *ROUTE, "casual_trips", "score",
+        F.when(used, two_digit(month)).alias("peak_month"),
+        F.array_max("months").alias("peak_month_trips"),
+        F.when(used, F.element_at(F.array(*map(F.lit, WEEKDAYS)), day)).alias("peak_weekday"),
+        F.array_max("weekdays").alias("peak_weekday_trips"),
+        F.when(used, weekend / F.col("casual_trips")).alias("weekend_share"),
+    )
+
+
 def approx_top_routes(
     measures: DataFrame, rider: str = "casual", p: float = TOP_ROUTE_QUANTILE, accuracy: int = 10000
 ) -> DataFrame:

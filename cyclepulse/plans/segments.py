@@ -12,10 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cyclepulse.operators.reshape import level_position, sort_by_levels
 from cyclepulse.operators.stats import approx_quantile_columns, exact_quantiles, group_stats
-from cyclepulse.schema import BIKE_CHART_ORDER, DEFAULT_QUANTILES, WEEKDAYS
+from cyclepulse.schema import BIKE_CHART_ORDER, DEFAULT_QUANTILES, RIDER_TYPES, WEEKDAYS
 
 STAT_COLUMNS = ["n", "mean", "max", "min", "sd", "median"]
 
@@ -180,6 +181,42 @@ def approx_distance_by_bike(clean: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+def casual_longer_odds(clean: DataFrame) -> DataFrame:
+    """How often a casual trip outlasts a member trip, per bike type and over all bikes.
+
+    Of all pairs of a casual and a member trip, the share in which the casual one is
+    longer, equal durations counting one half; null without trips of both rider types.
+    No pairs are formed: each duration needs only the number of shorter member trips,
+    which comes from running counts per minute and then within the minute.
+    """
+    rider = F.col("member_casual")
+    counts = [F.count_if(rider == r).alias(r) for r in RIDER_TYPES]
+    durations = (
+        clean.groupBy("rideable_type", "duration_s")
+        .agg(*counts)
+        .select(F.explode(F.array("rideable_type", F.lit("all_bikes"))).alias("rideable_type"), "duration_s", *RIDER_TYPES)
+        .groupBy("rideable_type", "duration_s", F.floor(F.col("duration_s") / 60).alias("minute"))
+        .agg(*[F.sum(r).alias(r) for r in RIDER_TYPES])
+        .checkpoint()
+    )
+    up_to = (Window.unboundedPreceding, Window.currentRow)
+    minutes = durations.groupBy("rideable_type", "minute").agg(F.sum("member").alias("in_minute"))
+    by_minute = Window.partitionBy("rideable_type").orderBy("minute").rowsBetween(*up_to)
+    before = minutes.select("rideable_type", "minute", (F.sum("in_minute").over(by_minute) - F.col("in_minute")).alias("before"))
+    by_duration = Window.partitionBy("rideable_type", "minute").orderBy("duration_s").rowsBetween(*up_to)
+    shorter = F.col("before") + F.sum("member").over(by_duration) - F.col("member") / 2
+    casual, member = F.sum("casual"), F.sum("member")
+    return (
+        durations.join(before, ["rideable_type", "minute"])
+        .withColumn("won", F.col("casual") * shorter)
+        .groupBy("rideable_type")
+        .agg(
+            casual.alias("casual_trips"), member.alias("member_trips"),
+            F.when((casual > 0) & (member > 0), F.sum("won") / casual / member).alias("casual_longer"),
+        )
+    )
+
+
 def segment_charts(clean: DataFrame) -> DataFrame:
     """The tables behind the six rider-segment bar charts, as one long table.
 

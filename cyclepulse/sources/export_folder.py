@@ -109,9 +109,13 @@ def file_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: file_id, file_name, line_number, line (as stored), text (cleaned),
     n_fields, names (header names), n_expected (header field count).
     """
-    current = current_trip_files(files).select("file_id", "file_name")
+    return lines_of(current_trip_files(files).select("file_id", "file_name"), lines)
+
+
+def lines_of(versions: DataFrame, lines: DataFrame) -> DataFrame:
+    """As ``file_lines``, for the given file versions; all columns of ``versions`` are kept."""
     cleaned = lines.withColumn("text", clean_line("line"))
-    headers = written_headers(cleaned.where(F.col("line_number") == 1).join(current, "file_id"), ["file_id", "file_name"])
+    headers = written_headers(cleaned.where(F.col("line_number") == 1).join(versions, "file_id"), versions.columns)
     data = cleaned.where((F.col("line_number") > 1) & (F.col("text") != ""))
     return data.join(headers, "file_id").withColumn("n_fields", field_count("text"))
 
