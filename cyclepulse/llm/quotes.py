@@ -61,14 +61,20 @@ def quotations(messages: DataFrame) -> DataFrame:
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """The first message that each reply leads back to; every turn doubles the distance covered."""
-    now = saved(replies.select(*_PLACE, F.col("parent").alias("thread")))
+    """The first message that each reply leads back to; every turn doubles the distance covered.
+
+    Only replies that have not reached it yet take another turn.
+    """
+    known = moving = saved(replies.select(*_PLACE, F.col("parent").alias("thread")))
+    ended = known.limit(0)
     while True:
-        ahead = now.select("conversation", F.col("turn").alias("thread"), F.col("thread").alias("further"))
-        joined = saved(now.join(ahead, ["conversation", "thread"], "left"))
-        now = joined.select(*_PLACE, F.coalesce("further", "thread").alias("thread"))
-        if joined.where("further is not null").isEmpty():
-            return now
+        ahead = known.select("conversation", F.col("turn").alias("thread"), F.col("thread").alias("further"))
+        joined = saved(moving.join(ahead, ["conversation", "thread"], "left"))
+        ended = ended.union(joined.where("further is null").select(*_PLACE, "thread"))
+        moving = joined.where("further is not null").select(*_PLACE, F.col("further").alias("thread"))
+        if moving.isEmpty():
+            return ended
+        known = ended.union(moving)
 
 
 def reply_conversations(
