@@ -4,9 +4,10 @@ A vector is rotated at random by signs and fast Hadamard transforms, and hashed
 nearest axis, that is its largest coordinate with its sign. Several such hashes name a
 bucket, and each vector also enters the buckets of its next nearest axes, so that few
 tables find almost all similar pairs. Every pair of a bucket is measured in double
-precision. A pair that meets in several buckets counts in the first one only, so links
-are counted without being listed. Buckets with more than ``BLOCK`` vectors are compared
-block by block in separate tasks, and equal vectors are compared through one of them.
+precision. A pair that meets in several buckets counts only in the one with the smallest
+key, which is the same from both ends, so links are counted without being listed.
+Buckets with more than ``BLOCK`` vectors are compared block by block in separate tasks,
+and equal vectors are compared through one of them.
 
 Defined results for odd rows: vectors that are null, empty or zero, or hold a null or
 non-finite component, link with nothing; vectors of different lengths never link; rows
@@ -101,12 +102,9 @@ def _compare(
     for k in range(0, len(a), 65_536):
         x, y = a[k : k + 65_536], b[k : k + 65_536]
         first = np.ones(len(x), bool)
-        shared = np.zeros(len(x), bool)
         for column in range(keys.shape[1]):
             own = keys[x, column]
-            here = (own[:, None] == keys[y]).any(axis=1) & ~shared
-            first &= ~here | (own == key)
-            shared |= here
+            first &= (own >= key) | ~(own[:, None] == keys[y]).any(axis=1)
         np.add.at(links, x[first], copies[y[first]])
         np.add.at(links, y[first], copies[x[first]])
     while len(a):

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from cyclepulse.llm import near_duplicates as near_module
+from cyclepulse.llm import vectors as vectors_module
 from cyclepulse.llm.near_duplicates import near_duplicates
 from cyclepulse.llm.repeats import without_repeats
 from cyclepulse.llm.vectors import similar_vectors
@@ -112,3 +113,16 @@ def test_similar_vectors_equal_brute_force(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_vectors(rows).collect()}
     assert got == {k: (links[k], root[k], root[k] == k) for k in range(len(vectors))}
     assert similar_vectors(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [2048, 3])
+def test_each_link_counts_once_in_any_row_order(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors_module, "BLOCK", block)
+    draw = np.random.default_rng(8)
+    vectors = np.concatenate([b + draw.normal(size=(12, 64)) * 0.12 for b in draw.normal(size=(10, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    order = draw.permutation(len(vectors)).tolist()
+    rows = spark.createDataFrame([(k, vectors[k].tolist()) for k in order], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in similar_vectors(rows.repartition(7)).collect()}
+    assert got == dict(enumerate(links.tolist()))
