@@ -1,19 +1,17 @@
-"""Finding benchmark items inside documents, exact or slightly changed.
+"""Finding benchmark items inside documents, exact or changed.
 
-Documents are read in windows about as long as the items, and each window's words are
-summed up in a 64-bit SimHash. Items are grouped by length. In a group, windows are a
-little shorter than the shortest item and start every few words, and the index holds an
-item's own windows at every offset, so a copied item always contains a whole indexed
-window. The index finds all windows within ``RADIUS`` differing bits: of four 16-bit
-blocks, at least one then differs in one bit at most, and the index lists every value
-that close. Each finding is confirmed on the whole item by the similarity of its word
-shingles, weighted by how often they occur.
+A passage of a document is as long as the item, or shorter at either end of the document.
+It matches if the word shingles of both, weighted by how often they occur, are similar
+enough. Such a passage lacks at most a share of ``1 - similarity`` of the item's shingles,
+so of any larger share it holds at least one. The index has just that many shingles of
+each item, the ones that fewest items share, and no matching passage can escape it. Where
+a document holds one, the similarity of every passage around it is counted exactly.
 
 Items are read in blocks of bounded size, one scan of the documents per block, and only
 one block at a time is held by the driver and the tasks.
 
-Defined results for odd rows: texts without words match nothing; rows of equal items are
-all reported; ids may be null or repeated.
+Defined results for odd rows: texts without words match nothing; items of fewer than five
+words match only exactly; rows of equal items are all reported; ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -27,147 +25,140 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclepulse.llm.words import SHINGLE_WORDS, Words, pieces, shingles, split_words, text_bytes
+from cyclepulse.llm.words import SHINGLE_WORDS, pieces, shingles, split_words, text_bytes
 
 SIMILARITY = 0.75
-RADIUS = 7
 ITEM_BYTES = 4_000_000
-_BLOCKS = 4
-
-
-class Group(NamedTuple):
-    """Index of the items of similar length: window size, step, and each indexed window."""
-
-    width: int
-    step: int
-    prints: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
-    starts: np.ndarray
-    members: np.ndarray
+_FILTER_BITS = 22
 
 
 class Index(NamedTuple):
-    """The items' words and one ``Group`` for each range of lengths."""
+    """Shingles of items that have the same shingle size.
 
+    ``codes[first[i]:first[i + 1]]`` are all shingles of item ``i``, in order. Seed ``k``
+    belongs to ``items[starts[k]:starts[k + 1]]``; ``likely`` is false for most other codes.
+    """
+
+    size: int
     keys: np.ndarray
     codes: np.ndarray
     first: np.ndarray
-    groups: list[Group]
-
-
-def word_sums(codes: np.ndarray, wide: bool) -> np.ndarray:
-    """For every bit of a word code, how many words up to each position have it set.
+    seeds: np.ndarray
+    starts: np.ndarray
+    items: np.ndarray
+    likely: np.ndarray
 
-    Each bit has a byte, or four if ``wide``, and several counts are added up as one
-    64-bit number. Carries between them cancel out in a difference of two rows, which is
-    right for as many words as a count can hold.
-    """
-    bits = np.unpackbits(codes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.uint32 if wide else np.uint8)
-    joined = bits.view(np.uint64)
-    sums = np.zeros((len(codes) + 1, joined.shape[1]), np.uint64)
-    np.cumsum(joined, axis=0, out=sums[1:])
-    return sums
 
+def _short(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
-def fingerprints(sums: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """SimHash of the ``width`` words from each start on: bits that most words have."""
-    counts = (sums.take(starts + width, axis=0) - sums.take(starts, axis=0)).view(np.uint32 if width > 255 else np.uint8)
-    return np.packbits(counts > width // 2, axis=1).view(np.uint64).ravel()
 
+def build_index(keys: np.ndarray, texts: pa.Array, similarity: float) -> list[Index]:
+    """Index a block of item texts, by shingle size."""
+    words = split_words(*text_bytes(texts))
+    all_codes, all_first = shingles(words)
+    sizes = np.minimum(np.diff(words.first), SHINGLE_WORDS)
+    out = []
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        own = np.flatnonzero(sizes == size)
+        counts = np.diff(all_first)[own]
+        first = np.concatenate(([0], np.cumsum(counts)))
+        item = np.repeat(np.arange(len(own)), counts)
+        codes = all_codes[np.arange(first[-1]) - first[item] + all_first[own][item]]
+        values, which = np.unique(codes, return_inverse=True)
+        order = np.lexsort((which, np.bincount(which)[which], item))
+        needed = np.floor(counts * (1 - similarity) + 1e-9).astype(np.int64) + 1
+        chosen = order[np.arange(first[-1]) - first[item] < needed[item]]
+        pairs = np.unique(np.column_stack((which[chosen], item[chosen])), axis=0)
+        seeds, starts = np.unique(pairs[:, 0], return_index=True)
+        likely = np.zeros(1 << _FILTER_BITS, bool)
+        likely[_short(values[seeds])] = True
+        out.append(Index(size, keys[own], codes, first, values[seeds], np.append(starts, len(pairs)), pairs[:, 1], likely))
+    return out
+
+
+def candidates(codes: np.ndarray, first: np.ndarray, index: Index) -> np.ndarray:
+    """Rows of text, item, and the first and last place in the text of a seed of the item."""
+    place = np.flatnonzero(index.likely[_short(codes)])
+    seed = np.minimum(np.searchsorted(index.seeds, codes[place]), len(index.seeds) - 1)
+    hit = index.seeds[seed] == codes[place]
+    place, seed = place[hit], seed[hit]
+    if not len(place):
+        return np.zeros((0, 4), np.int64)
+    text = np.searchsorted(first, place, "right") - 1
+    order = np.lexsort((place, seed, text))
+    place, seed, text = place[order], seed[order], text[order]
+    new = np.flatnonzero(np.concatenate(([True], (seed[1:] != seed[:-1]) | (text[1:] != text[:-1]))))
+    low, high = place[new], place[np.append(new[1:], len(place)) - 1]
+    counts = np.diff(index.starts)[seed[new]]
+    which = np.repeat(np.arange(len(new)), counts)
+    turn = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+    item, text = index.items[index.starts[seed[new]][which] + turn], text[new][which]
+    order = np.lexsort((item, text))
+    item, text, which = item[order], text[order], which[order]
+    new = np.flatnonzero(np.concatenate(([True], (item[1:] != item[:-1]) | (text[1:] != text[:-1]))))
+    begin = first[text[new]]
+    return np.column_stack(
+        (text[new], item[new], np.minimum.reduceat(low[which], new) - begin, np.maximum.reduceat(high[which], new) - begin)
+    )
 
-def window_starts(first: np.ndarray, width: int, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all windows that fit into the texts, and the text of each."""
-    counts = np.maximum((np.diff(first) - width) // step + 1, 0)
-    text = np.repeat(np.arange(len(counts)), counts)
-    turn = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return first[text] + turn * step, text
 
+def best_passage(text: np.ndarray, item: np.ndarray, low: int, high: int, similarity: float) -> tuple[float, int] | None:
+    """The most similar passage that holds a place from ``low`` to ``high``, if it is similar enough.
 
-def build_index(keys: np.ndarray, texts: pa.Array) -> Index:
-    """Index a block of item texts."""
-    words = split_words(*text_bytes(texts))
-    lengths = np.diff(words.first)
-    groups, low = [], 1
-    while low <= lengths.max(initial=0):
-        high = max(low + 1, int(low * 1.15))
-        own = np.flatnonzero((lengths >= low) & (lengths < high))
-        if len(own):
-            low = int(lengths[own].min())
-            step = max(1, low // 6)
-            width = low - step + 1
-            starts, text = window_starts(words.first, width, 1)
-            used = np.isin(text, own)
-            starts, text = starts[used], text[used]
-            prints = fingerprints(word_sums(words.codes, width > 255), starts, width)
-            near = np.concatenate(([0], 1 << np.arange(16))).astype(np.uint64)
-            places = np.concatenate(
-                [
-                    (((prints >> np.uint64(16 * b)) & np.uint64(0xFFFF))[:, None] ^ near).ravel() + np.uint64(b << 16)
-                    for b in range(_BLOCKS)
-                ]
-            ).astype(np.int64)
-            order = np.argsort(places, kind="stable")
-            members = np.tile(np.repeat(np.arange(len(prints)), len(near)), _BLOCKS)[order]
-            bounds = np.searchsorted(places[order], np.arange((_BLOCKS << 16) + 1))
-            groups.append(Group(width, step, prints, text, starts - words.first[text], bounds, members))
-        low = high
-    return Index(keys, words.codes, words.first, groups)
-
-
-def candidates(words: Words, index: Index) -> np.ndarray:
-    """Distinct rows of text, item and the item's presumed first word in the text."""
-    found = [np.zeros((0, 3), np.int64)]
-    sums = {wide: word_sums(words.codes, wide) for wide in {group.width > 255 for group in index.groups}}
-    for group in index.groups:
-        starts, text = window_starts(words.first, group.width, group.step)
-        if not len(starts):
-            continue
-        prints = fingerprints(sums[group.width > 255], starts, group.width)
-        for block in range(_BLOCKS):
-            place = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64) + (block << 16)
-            counts = (group.starts[1:] - group.starts[:-1])[place]
-            hit = np.flatnonzero(counts)
-            window = np.repeat(hit, counts[hit])
-            turn = np.arange(len(window)) - np.repeat(np.cumsum(counts[hit]) - counts[hit], counts[hit])
-            member = group.members[group.starts[place[window]] + turn]
-            near = np.bitwise_count(prints[window] ^ group.prints[member]) <= RADIUS
-            window, member = window[near], member[near]
-            begin = starts[window] - words.first[text[window]] - group.offsets[member]
-            found.append(np.column_stack((text[window], group.items[member], begin)))
-    return np.unique(np.concatenate(found), axis=0)
-
-
-def weighted_similarity(one: np.ndarray, two: np.ndarray) -> float:
-    """Sum of the smaller over sum of the larger counts of every word shingle of two texts."""
-    if np.array_equal(one, two):
-        return 1.0
-    parts = [shingles(Words(x, np.array([0, len(x)]), x, x), SHINGLE_WORDS)[0] for x in (one, two)]
-    values, which = np.unique(np.concatenate(parts), return_inverse=True)
-    a = np.bincount(which[: len(parts[0])], minlength=len(values))
-    b = np.bincount(which[len(parts[0]) :], minlength=len(values))
-    return float(np.minimum(a, b).sum() / max(1, np.maximum(a, b).sum()))
-
-
-def _found(batches: Iterator[pa.RecordBatch], index: Index, similarity: float) -> Iterator[pa.RecordBatch]:
+    Both arrays are shingles in order. Returns the similarity and where the passage begins.
+    Of equally similar passages, the one in line with most of the item's shingles is taken.
+    """
+    size = len(item)
+    base, left = low - size + 1, max(0, low - size + 1)
+    values, offsets, counts = np.unique(item, return_index=True, return_counts=True)
+    part = text[left : high + size]
+    which = np.minimum(np.searchsorted(values, part), len(values) - 1)
+    place = np.flatnonzero(values[which] == part)
+    if len(place) < similarity * size:
+        return None
+    which = which[place]
+    order = np.argsort(which, kind="stable")
+    place, which = place[order] + left, which[order]
+    # A shingle adds to a passage unless the passage has as many of its kind before it as the item.
+    begins = place - size + 1
+    earlier = np.arange(len(place)) - counts[which]
+    full = (earlier >= 0) & (which[earlier] == which)
+    begins[full] = np.maximum(begins[full], place[earlier[full]] + 1)
+    span = high - base + 1
+    change = np.bincount(np.clip(begins - base, 0, span), minlength=span + 1)
+    change -= np.bincount(np.minimum(place + 1 - base, span), minlength=span + 1)
+    shared = np.cumsum(change)[:span]
+    at = np.arange(base, high + 1)
+    alike = shared / (size + np.minimum(at + size, len(text)) - np.maximum(at, 0) - shared)
+    best = alike.max()
+    if best < similarity:
+        return None
+    equal = np.flatnonzero(alike == best)
+    line = place - offsets[which] - base
+    votes = np.bincount(line[(line >= 0) & (line < span)], minlength=span)
+    return float(best), max(0, int(at[equal[np.argmax(votes[equal])]]))
+
+
+def _found(batches: Iterator[pa.RecordBatch], indexes: list[Index], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
             words = split_words(*text_bytes(piece.column("text")))
-            best: dict[tuple[int, int], tuple[float, int]] = {}
-            for text, item, begin in candidates(words, index).tolist():
-                own = index.codes[index.first[item] : index.first[item + 1]]
-                low, high = words.first[text], words.first[text + 1]
-                window = words.codes[low + max(begin, 0) : min(low + begin + len(own), high)]
-                alike = weighted_similarity(window, own)
-                if alike >= similarity and alike > best.get((text, item), (0.0, 0))[0]:
-                    best[text, item] = alike, max(begin, 0)
-            texts = pa.array([text for text, _ in best], pa.int64())
+            rows = []
+            for index in indexes:
+                codes, first = shingles(words, index.size)
+                for text, item, low, high in candidates(codes, first, index).tolist():
+                    own = index.codes[index.first[item] : index.first[item + 1]]
+                    best = best_passage(codes[first[text] : first[text + 1]], own, low, high, similarity)
+                    if best:
+                        rows.append((text, int(index.keys[item]), best[1], best[0]))
+            texts, keys, begins, alike = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
-                    piece.column("id").take(texts),
-                    pa.array([int(index.keys[item]) for _, item in best], pa.int64()),
-                    pa.array([begin for _, begin in best.values()], pa.int64()),
-                    pa.array([alike for alike, _ in best.values()], pa.float64()),
+                    piece.column("id").take(pa.array(texts, pa.int64())),
+                    pa.array(keys, pa.int64()),
+                    pa.array(begins, pa.int64()),
+                    pa.array(alike, pa.float64()),
                 ],
                 ["id", "key", "first_word", "similarity"],
             )
@@ -199,10 +190,11 @@ def contaminated(
     parts = []
     for block in range(blocks):
         held = texts.where(F.pmod("key", F.lit(blocks)) == block).toArrow().combine_chunks()
-        index = build_index(held.column("key").to_numpy(), pa.array(held.column("item_text").to_pylist(), pa.string()))
+        texts_held = pa.array(held.column("item_text").to_pylist(), pa.string())
+        indexes = build_index(held.column("key").to_numpy(), texts_held, similarity)
         parts.append(
             read.mapInArrow(
-                partial(_found, index=index, similarity=similarity),
+                partial(_found, indexes=indexes, similarity=similarity),
                 f"id {kind}, key long, first_word long, similarity double",
             )
         )

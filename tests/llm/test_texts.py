@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -95,6 +96,44 @@ def test_benchmark_items_are_found_exact_and_changed(spark):
     assert contaminated(_documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def _passage_similarity(text: list[str], item: list[str]) -> float:
+    """The highest similarity of the item and any passage of its length, or shorter at an end."""
+    runs = lambda words: Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+    own = runs(item)
+    passages = (runs(text[max(0, k) : k + len(item)]) for k in range(5 - len(item), len(text) - 4))
+    return max((p & own).total() / (p | own).total() for p in passages)
+
+
+def test_changed_benchmark_items_equal_brute_force(spark):
+    # Made-up passages with words replaced in a run or apart, left out, put in, moved or cut off.
+    draw = random.Random(6)
+    words = ["w%d" % k for k in range(3000)]
+    items = [draw.choices(words, k=k) for k in (40, 52, 59, 120, 200)] + [draw.choices(words[:3], k=60)]
+    texts = []
+    for item in items:
+        for turn in range(36):
+            copy, size = list(item), draw.randint(1, max(2, len(item) // 8))
+            at = draw.randrange(len(item) - size)
+            if turn % 6 == 0:
+                copy[at : at + size] = draw.choices(words, k=size)
+            elif turn % 6 == 1:
+                for _ in range(draw.randint(1, 5)):
+                    copy[draw.randrange(len(copy))] = "other"
+            elif turn % 6 == 2:
+                del copy[at : at + size]
+            elif turn % 6 == 3:
+                copy[at:at] = draw.choices(words, k=size)
+            elif turn % 6 == 4:
+                copy = copy[at:] + copy[:at]
+            ends = [draw.choices(words, k=draw.randint(0, 70)) for _ in range(2)]
+            texts.append(copy[2 * size :] + ends[1] if turn % 6 == 5 else ends[0] + copy + ends[1])
+    alike = {(t, i): _passage_similarity(text, item) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {pair: value for pair, value in alike.items() if value >= 0.75}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = contaminated(_documents(spark, [" ".join(text) for text in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == expected and 100 < len(expected) < len(texts)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
