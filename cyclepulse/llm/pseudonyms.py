@@ -6,7 +6,8 @@ Equal values therefore get equal pseudonyms in every document, different values
 different ones, and every pseudonym passes the same check. Without the key they cannot
 be told from random valid values.
 
-- payment card numbers of 13 to 19 digits with a right check digit: the first digit stays
+- payment card numbers of 13 to 19 digits with a right check digit: the first digit stays;
+  beside other numbers they are found if unbroken or in one of the usual groupings
 - North American telephone numbers and social security numbers; an area code in brackets
   may be any, and codes below 200 stay below 200
 - IPv4 addresses
@@ -32,9 +33,13 @@ _SECURITY = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 _YEAR_FIRST = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
 _YEAR_LAST = r"[0-9]{2}[/.][0-9]{2}[/.](?:19|20)[0-9]{2}"
 _PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-]?[0-9]{4}"
-_CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
-_FORMATS = (_EMAIL, _ADDRESS, _SECURITY, _YEAR_FIRST, _YEAR_LAST, _PHONE, _CARD)
-PATTERN = r"(?<![A-Za-z0-9])(?:" + "|".join(_FORMATS) + r")(?![A-Za-z0-9])"
+_OTHERS = "|".join((_EMAIL, _ADDRESS, _SECURITY, _YEAR_FIRST, _YEAR_LAST, _PHONE))
+_DIGITS = rf"[0-9](?:(?:[ -](?!(?:{_OTHERS})(?![A-Za-z0-9])))?[0-9]){{12,999}}"
+_CARD = (
+    r"^(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,4}|[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}"
+    r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{8}[ -][0-9]{8}|[0-9]{6}[ -][0-9]{13})[ -]?$"
+)
+PATTERN = rf"(?<![A-Za-z0-9])(?:{_OTHERS}|{_DIGITS})(?![A-Za-z0-9])"
 
 
 def _whole(pattern: str) -> Column:
@@ -59,6 +64,26 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10
 
 
+def _pieces(value: Column) -> Column:
+    """The value, cut before and after each card number if it is a row of numbers that holds some."""
+    groups = F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0))
+
+    def is_card(text: Column) -> Column:
+        return F.when(F.rlike(text, F.lit(_CARD)), _check_sum(F.regexp_replace(text, "[^0-9]", "")) == 0).otherwise(False)
+
+    def cut(state: Column, at: Column) -> Column:
+        joined = lambda count: F.array_join(F.slice(groups, at, count), "")
+        cards = F.filter(F.sequence(F.lit(1), F.lit(5)), lambda count: is_card(joined(count)))
+        count = F.coalesce(F.get(cards, F.lit(0)), F.lit(1))
+        longer = F.struct(F.concat(state["pieces"], F.array(joined(count))).alias("pieces"), (at + count).alias("next"))
+        return F.when(at < state["next"], state).otherwise(longer)
+
+    start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(1).alias("next"))
+    parts = F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, cut, lambda state: state["pieces"])
+    numbers = (F.length(value) > 13) & F.rlike(value, F.lit("^[0-9 -]+$")) & F.rlike(value, F.lit("[ -]"))
+    return F.coalesce(F.when(numbers, F.get(F.filter(F.array(parts), lambda p: F.exists(p, is_card)), F.lit(0))), F.array(value))
+
+
 def _year_last_date(value: Column) -> Column:
     day_first = F.concat(F.substring(value, 7, 4), F.lit("-"), F.substring(value, 4, 2), F.lit("-"), F.substring(value, 1, 2))
     month_first = F.concat(F.substring(value, 7, 4), F.lit("-"), F.substring(value, 1, 2), F.lit("-"), F.substring(value, 4, 2))
@@ -220,7 +245,7 @@ def pseudonymised(text: Column, key: str) -> Column:
         lambda v: F.struct(v["value"].alias("value"), v["kind"].alias("kind"), _marks(v).alias("new")),
         _written,
     )
-    new = reduce(F.transform, steps, found)
+    new = F.transform(found, lambda value: F.array_join(reduce(F.transform, steps, _pieces(value)), ""))
     between = F.split(text, PATTERN, -1)
     joined = F.zip_with(between, new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
     return F.when(F.rlike(text, F.lit("[0-9]|@")), F.array_join(joined, "")).otherwise(text)

@@ -56,6 +56,26 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert "42.144" not in got[2] and "123-45" not in got[4] and got[5].endswith("@mail8.example.com") and "bosbt" not in got[5]
 
 
+def test_cards_beside_other_numbers_get_pseudonyms(spark):
+    # All numbers are made up for the test or well-known test numbers.
+    card, grouped = "4111111111111111", "4111 1111 1111 1111"
+    texts = [
+        card, f"{grouped} 12/27", f"{card} 123", f"7 {card}", f"{card} 97.51.17.173", f"1234 {grouped} 99", f"{card} {grouped}",
+        "3782 822463 10005 1234", "12345 988-555-2485", "41111 11111 111111", "12 1987-03-12 12345", "1234 5678 1234 5678 12",
+        f"{card} 988-555-2485",
+    ]
+    got = [r.text for r in without_personal_data(_documents(spark, texts), "key").orderBy("doc_id").collect()]
+    new = got[0]
+    spaced = " ".join(new[k : k + 4] for k in range(0, 16, 4))
+    assert new != card and _luhn(new)
+    assert got[1:4] == [f"{spaced} 12/27", f"{new} 123", f"7 {new}"] and got[5:7] == [f"1234 {spaced} 99", f"{new} {spaced}"]
+    assert got[4].startswith(f"{new} ") and "97.51" not in got[4]
+    assert got[7].endswith(" 1234") and "822463" not in got[7] and _luhn(got[7][:-5].replace(" ", ""))
+    assert got[8].startswith("12345 ") and "988-555" not in got[8] and got[9].replace(" ", "") == new
+    assert got[10].startswith("12 19") and got[10].endswith(" 12345") and "1987-03-12" not in got[10] and got[11] == texts[11]
+    assert got[12] == f"{new} {got[8][6:]}"
+
+
 def test_pseudonyms_of_all_days_of_a_century_differ(spark):
     days = spark.range(36524).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     out = without_personal_data(days, "key")
