@@ -13,7 +13,7 @@ be told from random valid values.
 - IPv4 addresses
 - calendar dates from 1900 to 2099, year first or last: the century stays; a date with
   the year last is read with the day first if that is a date, else with the month first
-- e-mail addresses: the letters and digits before the at sign are permuted, up to 22
+- e-mail addresses: the letters and digits before the at sign are permuted, 22 at a time
 
 Everything runs in built-in Spark expressions. Texts that are null stay null, and texts
 without such values stay as they are.
@@ -65,7 +65,11 @@ def _check_sum(digits: Column) -> Column:
 
 
 def _pieces(value: Column) -> Column:
-    """The value, cut before and after each card number if it is a row of numbers that holds some."""
+    """The parts of a value that are permuted on their own.
+
+    A row of numbers is cut before and after each card number. An e-mail address is cut after
+    every 22 letters and digits before the at sign, and each part ends with an at sign.
+    """
     groups = F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0))
 
     def is_card(text: Column) -> Column:
@@ -81,7 +85,10 @@ def _pieces(value: Column) -> Column:
     start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(1).alias("next"))
     parts = F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, cut, lambda state: state["pieces"])
     numbers = (F.length(value) > 13) & F.rlike(value, F.lit("^[0-9 -]+$")) & F.rlike(value, F.lit("[ -]"))
-    return F.coalesce(F.when(numbers, F.get(F.filter(F.array(parts), lambda p: F.exists(p, is_card)), F.lit(0))), F.array(value))
+    local = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("(?:[A-Za-z0-9][^A-Za-z0-9]*){1,22}"), F.lit(0))
+    domain = F.substring_index(value, "@", -1)
+    address = F.transform(local, lambda part, at: F.concat(part, F.lit("@"), F.when(at == F.size(local) - 1, domain).otherwise("")))
+    return F.when(F.contains(value, F.lit("@")), address).otherwise(F.coalesce(F.when(numbers, F.get(F.filter(F.array(parts), lambda p: F.exists(p, is_card)), F.lit(0))), F.array(value)))
 
 
 def _year_last_date(value: Column) -> Column:
@@ -106,7 +113,7 @@ def _read(value: Column) -> Column:
         .when(F.rlike(value, _whole(_PHONE)), "phone")
         .when(F.length(plain).between(13, 19) & (_check_sum(plain) == 0), "card")
     )
-    local = F.substring(F.regexp_replace(F.lower(F.substring_index(value, "@", 1)), "[^a-z0-9]", ""), 1, 22)
+    local = F.regexp_replace(F.lower(F.substring_index(value, "@", 1)), "[^a-z0-9]", "")
     date = F.when(kind == "year_first", value.try_cast("date")).when(kind == "year_last", _year_last_date(value))
     return F.struct(
         value.alias("value"), kind.alias("kind"), F.when(kind == "email", local).otherwise(plain).alias("marks"), date.alias("date")
@@ -245,7 +252,8 @@ def pseudonymised(text: Column, key: str) -> Column:
         lambda v: F.struct(v["value"].alias("value"), v["kind"].alias("kind"), _marks(v).alias("new")),
         _written,
     )
-    new = F.transform(found, lambda value: F.array_join(reduce(F.transform, steps, _pieces(value)), ""))
+    joined = lambda value: F.array_join(reduce(F.transform, steps, _pieces(value)), "")
+    new = F.transform(F.transform(found, joined), lambda value: F.regexp_replace(value, "@(?=.*@)", ""))
     between = F.split(text, PATTERN, -1)
     joined = F.zip_with(between, new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
     return F.when(F.rlike(text, F.lit("[0-9]|@")), F.array_join(joined, "")).otherwise(text)

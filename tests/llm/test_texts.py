@@ -76,6 +76,17 @@ def test_cards_beside_other_numbers_get_pseudonyms(spark):
     assert got[12] == f"{new} {got[8][6:]}"
 
 
+def test_long_addresses_leave_no_part_in_clear(spark):
+    # Made-up addresses.
+    local = "abcdefghijk.lmnopqrstuvw_the-tail-of-a-long-name-0123456789"
+    texts = [f"to {local}@mail8.example.com, or", "12 " * 3000, "7" * 5000]
+    got = [r.text for r in without_personal_data(_documents(spark, texts), "key").orderBy("doc_id").collect()]
+    new = got[0].removeprefix("to ").removesuffix("@mail8.example.com, or")
+    assert len(new) == len(local) and "@" not in new and got[1:] == texts[1:]
+    assert [c for c in new if not c.isalnum()] == [c for c in local if not c.isalnum()]
+    assert sum(a == b for a, b in zip(new[24:], local[24:], strict=True) if a.isalnum()) < 8
+
+
 def test_pseudonyms_of_all_days_of_a_century_differ(spark):
     days = spark.range(36524).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     out = without_personal_data(days, "key")
