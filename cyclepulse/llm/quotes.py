@@ -1,10 +1,13 @@
 """Replies with quotations: finding what they quote, and conversations without quotes.
 
-A line that begins with ``>`` is quoted, once for every such mark. Quoted lines are
-normalised, hashed and joined to the message of the same conversation that wrote them
-first. A message replies to the earlier message that most of its lines at level one come
-from. Own lines are reduced to their first writer before the join, so a line that
-thousands of messages repeat is still one row.
+A line that begins with ``>`` is quoted, once for every such mark. Lines are normalised
+and hashed. Neighbouring lines of one level are a passage, which comes from the latest
+earlier message of the conversation that wrote all its lines in a row, or else each line
+from the latest that wrote it. A message replies to the earlier message that most of its
+lines at level one come from.
+
+The latest writer is looked up in spans of turns that grow by ``SPAN``, each with at most
+``SPAN`` entries, so a line that thousands of messages repeat is never in one task.
 
 Everything runs in built-in Spark expressions. Defined results for odd rows: null text
 has no lines and stays null; messages without a conversation id or turn quote nothing
@@ -20,6 +23,8 @@ from cyclepulse.llm.components import saved
 
 _MARKS = r"^(?:[ \t]*>)+"
 _PLACE = ["conversation", "turn"]
+_SPAN_BITS = 5
+SPAN = 1 << _SPAN_BITS
 
 
 def without_quotes(text: Column) -> Column:
@@ -29,32 +34,90 @@ def without_quotes(text: Column) -> Column:
 
 
 def _lines(messages: DataFrame) -> DataFrame:
-    """Every line that is not blank, with its quote level and the hash of its normalised words."""
-    line = F.explode(F.split("text", "\r?\n")).alias("line")
-    level = F.length(F.regexp_replace(F.regexp_extract("line", _MARKS, 0), "[^>]", ""))
-    words = F.btrim(F.regexp_replace(F.lower(F.regexp_replace("line", _MARKS, "")), r"\s+", " "))
+    """Each message's lines that are not blank: quote level and hash of the normalised words."""
+
+    def read(line: Column) -> Column:
+        level = F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", ""))
+        words = F.btrim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " "))
+        return F.struct(level.alias("level"), F.when(words != "", F.xxhash64(words)).alias("line"))
+
+    lines = F.filter(F.transform(F.split("text", "\r?\n"), read), lambda x: x["line"].isNotNull())
+    return messages.where("conversation is not null and turn is not null").select(*_PLACE, lines.alias("lines"))
+
+
+def _quoted(lines: DataFrame) -> DataFrame:
+    """Every quoted line with the hash, first line and size of its passage."""
+    starts = F.expr("filter(sequence(0, size(lines) - 1), i -> i = 0 or lines[i].level <> lines[i - 1].level)")
+    runs = F.expr("transform(starts, (s, k) -> slice(lines, s + 1, coalesce(get(starts, k + 1), size(lines)) - s))")
     return (
-        messages.select(*_PLACE, line)
-        .select(*_PLACE, level.alias("level"), words.alias("words"))
-        .where("words <> ''")
-        .select(*_PLACE, "level", F.xxhash64("words").alias("passage"))
+        lines.where("exists(lines, x -> x.level > 0)")
+        .withColumn("starts", starts)
+        .select(*_PLACE, F.explode(runs).alias("run"))
+        .where("run[0].level > 0")
+        .selectExpr(
+            *_PLACE, "run[0].level as level", "xxhash64(run.line) as passage", "run[0].line as head", "size(run) as size",
+            "explode(run.line) as line",
+        )
     )
 
 
+def _written(lines: DataFrame, quoted: DataFrame) -> DataFrame:
+    """Hashes of all own lines, and of every run of own lines that may be a quoted passage."""
+    own = lines.selectExpr(*_PLACE, "posexplode(lines) as (at, own)").where("own.level = 0")
+    wanted = quoted.where("size > 1").select("conversation", "head", "size").distinct()
+    places = (
+        own.selectExpr(*_PLACE, "at", "own.line as head")
+        .join(wanted, ["conversation", "head"])
+        .groupBy(*_PLACE)
+        .agg(F.collect_set(F.struct("at", "size")).alias("places"))
+    )
+    runs = (
+        lines.join(places, _PLACE)
+        .selectExpr(
+            *_PLACE,
+            "explode(transform(filter(places, p -> p.at + p.size <= size(lines)), p -> slice(lines, p.at + 1, p.size))) as run",
+        )
+        .where("forall(run, x -> x.level = 0)")
+        .selectExpr(*_PLACE, "xxhash64(run.line) as passage")
+    )
+    return own.selectExpr(*_PLACE, "xxhash64(array(own.line)) as passage").union(runs)
+
+
 def quotations(messages: DataFrame) -> DataFrame:
     """Quoted lines by message, level and source.
 
     ``messages`` has ``conversation``, ``turn`` and ``text``. Returns ``lines``, how many
-    lines each message quotes from ``source`` (the turn that wrote them first; null if
-    none did before) at each ``level``.
+    lines each message quotes from ``source`` (the latest earlier turn that wrote their
+    passage, or else the line; null if none did) at each ``level``.
     """
-    lines = _lines(messages)
-    writers = lines.where("level = 0").groupBy("conversation", "passage").agg(F.min("turn").alias("source"))
-    quoted = lines.where("level > 0").groupBy(*_PLACE, "level", "passage").agg(F.count("*").alias("lines"))
-    source = F.when(F.col("source") < F.col("turn"), F.col("source")).alias("source")
+    lines = saved(_lines(messages))
+    low, high = lines.agg(F.min("turn"), F.max("turn")).first()
+    steps = max(1, -(-int((high or 0) - (low or 0)).bit_length() // _SPAN_BITS))
+    step = F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")
+    part = F.expr(f"shiftright(cast(turn as bigint) - {low or 0}, step * {_SPAN_BITS})").alias("part")
+    span = F.shiftright("part", _SPAN_BITS).alias("span")
+    quoted = _quoted(lines)
+    latest = (
+        _written(lines, quoted)
+        .select("*", step)
+        .groupBy("conversation", "passage", "step", part)
+        .agg(F.max("turn").alias("last"))
+        .groupBy("conversation", "passage", "step", span)
+        .agg(F.collect_list(F.struct("part", "last")).alias("writers"))
+    )
+    each = quoted.groupBy(*_PLACE, "level", F.col("passage").alias("whole"), "line").agg(F.count("*").alias("lines"))
+    asked = (
+        each.selectExpr("*", "posexplode(array(whole, xxhash64(array(line)))) as (single, passage)")
+        .select("*", step)
+        .select("*", part)
+        .select("*", span)
+    )
+    source = F.expr("array_max(transform(filter(writers, w -> w.part < part), w -> w.last))")
     return (
-        quoted.join(writers, ["conversation", "passage"], "left")
-        .select(*_PLACE, "level", source, "lines")
+        asked.join(latest, ["conversation", "passage", "step", "span"], "left")
+        .groupBy(*_PLACE, "level", "whole", "line", "lines")
+        .agg(F.max(F.when(F.col("single") == 0, source)).alias("passage"), F.max(source).alias("any"))
+        .select(*_PLACE, "level", F.coalesce("passage", "any").alias("source"), "lines")
         .groupBy(*_PLACE, "level", "source")
         .agg(F.sum("lines").alias("lines"))
     )

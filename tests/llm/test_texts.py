@@ -127,6 +127,17 @@ def test_benchmark_items_are_found_exact_and_changed(spark):
     assert contaminated(_documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_repeated_lines_are_linked_to_the_latest_message_that_holds_the_passage(spark):
+    # A made-up exchange of letters.
+    texts = {
+        0: "Thanks", 1: "Hello\nThanks\nBye", 5: "Thanks", 6: "> Thanks\nWelcome", 40: "Bye\nHello\nThanks", 41: "Thanks\nHello",
+        1100: "> Hello\n> Thanks\nyes", 1101: "> Thanks\n> Bye\nno", 1102: "> Hello\n> unknown", 1103: "Hello",
+    }
+    rows = [(1, turn, "user", text) for turn, text in texts.items()]
+    got = reply_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: r.parent for r in got if r.parent is not None} == {6: 5, 1100: 40, 1101: 1, 1102: 41}
+
+
 def _passage_similarity(text: list[str], item: list[str]) -> float:
     """The highest similarity of the item and any passage of its length, or shorter at an end."""
     runs = lambda words: Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
