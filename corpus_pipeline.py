@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage reads all that the stage before it kept, and its decisions take effect: rows
-go, or texts change. All stages but the last return the columns of ``documents``.
+go, or texts change. Rows are told apart by their place in the files, so ids may be null or
+repeated. All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -17,27 +18,39 @@ from cyclepulse.llm.toxicity import toxicity
 from cyclepulse.session import run_folder
 
 PSEUDONYM_KEY = "spark.cyclepulse.pseudonym.key"
+ROW = "_row"
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``; documents without an id stay."""
-    return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files, with a number of its own for every row: its file and its place there."""
+    paths = docs.select("_metadata.file_path").distinct().collect()
+    files = docs.sparkSession.createDataFrame(list(enumerate(sorted(r[0] for r in paths))), "_file long, _path string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    number = F.shiftleft("_file", 40) + F.col("_index")
+    return placed.join(F.broadcast(files), "_path").select(*docs.columns, number.alias(ROW))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents not predicted to be toxic, by a model learned from ``labels``."""
-    scores = toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, scores.where("predicted = 1"))
+    rows = _numbered(docs)
+    scores = toxicity(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), row_column=ROW)
+    return rows.join(scores.where("predicted = 1").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = near_duplicates(rows, ROW).join(rows.select("doc_id", ROW), ROW)
+    kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _numbered(docs)
+    found = contaminated(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW)
+    return rows.join(found.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -131,23 +131,27 @@ def toxicity(
     text_column: str = "text",
     sample: int = SAMPLE,
     threshold: float = THRESHOLD,
+    row_column: str | None = None,
 ) -> DataFrame:
     """Score every text after learning from at most ``sample`` rows of ``labels``.
 
     ``labels`` has the id and ``toxic`` (0 or 1). Rows whose id falls into the held-out
     quarter are never learned from. Returns the id, ``held_out``, ``score`` (0 to 1) and
-    ``predicted`` (1 from ``threshold`` on).
+    ``predicted`` (1 from ``threshold`` on). ``row_column``, if given, is returned instead of
+    the id and ``held_out``, to tell rows apart whose ids are null or repeated.
     """
     weights = learned_weights(
         labelled_sample(documents, labels, "toxic", sample, PARTS, HELD_OUT, id_column, text_column)
     )
-    kind = documents.schema[id_column].dataType.simpleString()
-    scored = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
+    name = row_column or id_column
+    kind = documents.schema[name].dataType.simpleString()
+    scored = documents.select(F.col(name).alias("id"), F.col(text_column).alias("text")).mapInArrow(
         partial(_scored, weights=weights), f"id {kind}, score double"
     )
+    held_out = F.coalesce(part_of(F.col("id"), PARTS) == HELD_OUT, F.lit(False)).alias("held_out")
     return scored.select(
-        F.col("id").alias(id_column),
-        F.coalesce(part_of(F.col("id"), PARTS) == HELD_OUT, F.lit(False)).alias("held_out"),
+        F.col("id").alias(name),
+        *([] if row_column else [held_out]),
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
