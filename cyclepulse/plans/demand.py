@@ -13,8 +13,6 @@ from cyclepulse.schema import RIDER_TYPES, TRIP_COLUMNS
 HORIZON_DAYS = 28
 # Days of the past that set how the days of a week differ.
 HISTORY_DAYS = 364
-# With fewer trips than this in the past year, all days of the week count as equal.
-LEAST_TRIPS = 1000
 
 
 def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
@@ -69,9 +67,9 @@ def demand_forecast(clean: DataFrame) -> DataFrame:
     """Daily trips per rider type for the four weeks after the last date, tested on the last four.
 
     A date's prediction is the mean of the 28 days before its period, times how its day of
-    the week compared with the mean day over the past year, if that has
-    trips enough to tell. The test uses only trips before
-    it. All work after the count per day is on a table that grows with the calendar only.
+    the week compared with the mean day over the past year. That difference is shrunk by the
+    part of it that chance explains: the variance within the days of the week over the one
+    between them. The test uses only trips before it. All work after the count per day is on a table that grows with the calendar only.
     """
     counts = clean.groupBy("start_date", "member_casual").agg(F.count("*").alias("trips")).checkpoint()
     last = counts.agg(F.max("start_date").alias("last"))
@@ -89,9 +87,14 @@ def demand_forecast(clean: DataFrame) -> DataFrame:
     learned = past.groupBy("period", "member_casual").agg(
         (F.sum(F.when(recent, F.col("trips")).otherwise(0)) / HORIZON_DAYS).alias("level"),
         F.sum("trips").alias("year"),
+        F.sum(F.col("trips").cast("double") * F.col("trips")).alias("squares"),
         F.array(*[F.sum(F.when(weekday == day, F.col("trips")).otherwise(0)) for day in range(7)]).alias("weekdays"),
     )
-    share = F.when(F.col("year") < LEAST_TRIPS, 1.0).otherwise(F.element_at("weekdays", weekday + 1) * 7 / F.col("year"))
+    middle = F.col("year").cast("double") * F.col("year") / HISTORY_DAYS
+    days = F.aggregate("weekdays", F.lit(0.0), lambda total, n: total + n.cast("double") * n) * 7 / HISTORY_DAYS
+    between, within = (days - middle) / 6, (F.col("squares") - days) / (HISTORY_DAYS - 7)
+    evidence = F.when(between > within, 1 - within / between).otherwise(0.0)
+    share = 1 + evidence * (F.element_at("weekdays", weekday + 1) * 7 / F.col("year") - 1)
     return (
         periods.select("period", F.explode(F.sequence("begin", F.date_add("begin", HORIZON_DAYS - 1))).alias("start_date"))
         .join(counts.select("member_casual").distinct().select("member_casual", F.explode(F.array(F.lit("test"), F.lit("forecast"))).alias("period")), "period")

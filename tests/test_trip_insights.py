@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from statistics import median
 
 import pytest
 
 from cyclepulse import jobs
 from cyclepulse.functions.columns import NAME_WHITESPACE
+from cyclepulse.plans.demand import demand_forecast
 from cyclepulse.plans.revisions import file_revision_changes
 from cyclepulse.plans.route_table import RouteTable
 from cyclepulse.plans.routes import route_measures, route_usage
@@ -158,6 +159,15 @@ def test_forecast_is_no_worse_than_the_recent_mean(spark, folder, trips):
     assert error <= flat + 1e-9
 
 
+def test_forecast_follows_a_clear_week_of_few_trips(spark):
+    # Made-up days: two trips each Saturday, or one trip each day.
+    days = [date(2023, 1, 7) + timedelta(days=k) for k in range(420)]
+    rows = [(d, "casual") for d in days if d.weekday() == 5 for _ in range(2)] + [(d, "member") for d in days]
+    got = demand_forecast(spark.createDataFrame(rows, "start_date date, member_casual string")).where("period = 'forecast'").collect()
+    expected = {("casual", True): 2, ("casual", False): 0, ("member", True): 1, ("member", False): 1}
+    assert all(r.predicted_trips == pytest.approx(expected[r.member_casual, r.start_date.weekday() == 5]) for r in got)
+
+
 def test_revisions_and_route_table_of_a_republished_file(spark, scratch):
     # A made-up third version of a file: one ride gone, one altered, one new, one repeated.
     line = "{},classic_bike,2024-02-01 09:00:00,2024-02-01 09:{}:00,S,5,{},6,41.8,-87.7,41.8,-87.7,member"
