@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from cyclepulse.plans.routes import ROUTE, USAGE, route_measures
 from cyclepulse.plans.trips import clean_trips
 from cyclepulse.sources.incremental import FolderLoader
-from cyclepulse.streaming.sinks import BATCH_COLUMN, read_batches, read_last_batch, write_batch
+from cyclepulse.streaming.sinks import next_batch, read_batches, read_last_batch, write_batch
 
 ROUTE_SCHEMA = StructType(
     [StructField(c, StringType()) for c in ROUTE]
@@ -43,18 +43,14 @@ class RouteTable:
         parts = read_batches(self.spark, self.parts, PART_SCHEMA)
         trips = self.loader.table().join(parts.select("file_id").distinct(), "file_id", "left_anti")
         usage = route_measures(clean_trips(trips, extra=("file_id",)), "file_id").select(PART_SCHEMA.fieldNames())
-        write_batch(usage, self.parts, self._next(self.parts, PART_SCHEMA))
+        write_batch(usage, self.parts, next_batch(self.spark, self.parts))
         table = (
             read_batches(self.spark, self.parts, PART_SCHEMA)
             .join(current, "file_id", "left_semi")
             .groupBy(ROUTE)
             .agg(*[F.sum(c).alias(c) for c in USAGE])
         )
-        write_batch(table, self.tables, self._next(self.tables, ROUTE_SCHEMA))
-
-    def _next(self, path: str, schema: StructType) -> int:
-        last = read_batches(self.spark, path, schema).agg(F.max(BATCH_COLUMN)).first()[0]
-        return 0 if last is None else last + 1
+        write_batch(table, self.tables, next_batch(self.spark, self.tables))
 
     def read(self) -> DataFrame:
         """The route table as the last finished run saved it."""

@@ -32,6 +32,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 _COMMITS = StructType([StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())])
 
 
+def _last_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The highest recorded batch number, in one row; null before the first batch."""
+    commits = read_or_empty(spark, f"{path.rstrip('/')}_commits", _COMMITS)
+    return commits.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+
+
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The number after the last recorded batch, whether that batch had rows or not."""
+    last = _last_batch(spark, path).first()[0]
+    return 0 if last is None else last + 1
+
+
 def _with_batch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + list(_COMMITS.fields))
 
@@ -108,7 +120,10 @@ class UpsertTable:
 
 
 def read_last_batch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table rewritten whole by every batch: the rows of the latest batch only."""
+    """A table rewritten whole by every batch: the rows of the latest batch only.
+
+    If the latest batch left the table empty, there are none.
+    """
     hist = read_batches(spark, path, schema)
-    last = hist.agg(F.max(BATCH_COLUMN)).scalar()
+    last = _last_batch(spark, path).scalar()
     return hist.where(F.col(BATCH_COLUMN) == last).select(*schema.fieldNames())

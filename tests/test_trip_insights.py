@@ -191,3 +191,23 @@ def test_revisions_and_route_table_of_a_republished_file(spark, scratch):
     other.loader.run(files, lines)
     other.refresh(files, lines)
     assert sorted(map(tuple, other.read().collect())) == sorted(map(tuple, table.read().collect()))
+
+
+def test_route_table_after_refreshes_without_new_files_or_trips(spark, scratch):
+    # The files hold made-up trips.
+    columns = "rideable_type,started_at,ended_at,start_station_name,end_station_name,ride_id,member_casual"
+    trip = "docked_bike,2024-0{0}-01 09:00:00,2024-0{0}-01 09:30:00,{1},{2},r{0},casual"
+    published = [(k, name, datetime(2024, 1, k)) for k, name in ((1, "a.csv"), (2, "b.csv"), (3, "a.csv"), (4, "b.csv"))]
+    files = spark.createDataFrame(published, "file_id bigint, file_name string, published_at timestamp_ntz")
+    texts = {1: [trip.format(1, "A", "B")], 2: [trip.format(2, "B", "C")], 3: [], 4: []}
+    lines = spark.createDataFrame(
+        [(k, n, line) for k, own in texts.items() for n, line in enumerate([columns, *own], 1)],
+        "file_id bigint, line_number bigint, line string",
+    )
+    table = RouteTable(spark, scratch)
+    routes = []
+    for known in (1, 1, 1, 2, 2, 3, 3, 4, 4):
+        table.refresh(files.where(f"file_id <= {known}"), lines)
+        routes.append({(r.origin, r.destination, r.casual_trips) for r in table.read().collect()})
+    first, second = ("A", "B", 1), ("B", "C", 1)
+    assert routes == [{first}] * 3 + [{first, second}] * 2 + [{second}] * 2 + [set()] * 2
