@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclepulse.session import ensure_checkpoint_dir
+from cyclepulse.session import ensure_checkpoint_dir, run_folder
 
 
 def saved(table: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def saved(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` as Parquet to a new folder for ``name`` in the shared checkpoint folder and read it back."""
+    folder = run_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Tie every node's larger (or its smaller) neighbours to its smallest neighbour."""
     both = links.union(links.select("b", "a"))

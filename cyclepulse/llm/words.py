@@ -18,7 +18,8 @@ SHINGLE_WORDS = 5
 PIECE_BYTES = 500_000
 
 _RANDOM = np.random.default_rng(20240229)
-_BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+EXACT_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_CODES = EXACT_CODES.copy()
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
@@ -65,8 +66,13 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def split_words(content: np.ndarray, first: np.ndarray, gaps: np.ndarray = _IS_SPACE) -> Words:
-    """Find and encode the words of texts given as by ``text_bytes``; ``gaps`` marks the bytes between words."""
+def split_words(
+    content: np.ndarray, first: np.ndarray, gaps: np.ndarray = _IS_SPACE, byte_codes: np.ndarray = _BYTE_CODES
+) -> Words:
+    """Find and encode the words of texts given as by ``text_bytes``.
+
+    ``gaps`` marks the bytes between words. With ``EXACT_CODES``, words that differ in case differ.
+    """
     filled = ~gaps[content]
     begins = filled.copy()
     begins[1:] &= ~filled[:-1]
@@ -76,7 +82,7 @@ def split_words(content: np.ndarray, first: np.ndarray, gaps: np.ndarray = _IS_S
     if not len(starts):
         empty = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(first), np.int64), empty, empty)
-    terms = _BYTE_CODES[content] * powers(BASE, len(content))
+    terms = byte_codes[content] * powers(BASE, len(content))
     terms *= filled
     sums = np.add.reduceat(terms, starts)
     lengths = np.add.reduceat(filled.astype(np.int64), starts)
