@@ -403,6 +403,14 @@ def clean_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 # Jobs that write tables -----------------------------------------------------------
 
+def analyse_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart series of a real folder of trip CSV files, after import, audits, cleaning and route reports."""
+    from cyclepulse.plans.jobs_write import csv_folder_analysis
+    from cyclepulse.session import run_folder
+
+    return csv_folder_analysis(spark, folder, run_folder(spark, "csv_folder_analysis"))
+
+
 def trip_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips saved partitioned by year and month, then read back."""
     from cyclepulse.session import run_folder

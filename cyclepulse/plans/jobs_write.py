@@ -1,5 +1,5 @@
-"""Whole jobs that write their tables: the folder-to-clean-trips job and the route
-reports job.
+"""Whole jobs that write their tables: from an export folder to clean trips, the route
+reports, and the analysis of a folder of CSV files that does both.
 
 Each job writes every table it produces under one output folder and reads its own
 intermediate results back from storage. That cuts the lineage at the expensive step
@@ -15,14 +15,37 @@ from pyspark.sql.types import StructField, StructType
 from cyclepulse.operators import quality
 from cyclepulse.operators.stats import column_summary
 from cyclepulse.plans import routes
+from cyclepulse.plans.segments import segment_charts
 from cyclepulse.plans.trips import clean_trips, invalid_trips
-from cyclepulse.schema import CLEAN_SCHEMA, LINE_KEY_COLUMNS, LINE_KEY_FIELDS, SCANNED_SCHEMA, TOP_ROUTE_QUANTILE
+from cyclepulse.schema import CLEAN_SCHEMA, LINE_KEY_COLUMNS, TOP_ROUTE_QUANTILE, TRIP_COLUMNS
 from cyclepulse.sources.checkpoint import load_partitioned, save_partitioned, save_table
-from cyclepulse.sources.export_folder import accepted_rows, file_lines, rejected_lines
+from cyclepulse.sources.csv_folder import PLACE_COLUMNS, folder_lines
+from cyclepulse.sources.export_folder import REJECT_FIELDS, file_lines, parsed_lines
 
-FOLDER_CLEAN_SCHEMA = StructType(
-    [StructField(n, t, True) for n, t in LINE_KEY_FIELDS] + list(CLEAN_SCHEMA.fields)
-)
+
+def write_clean_trips(
+    spark: SparkSession, rows: DataFrame, keys: list[str], out: str, layout: str = "mixed", names: tuple[str, ...] = ()
+) -> DataFrame:
+    """Parse data lines, audit and clean the trips, and write every table under ``out``.
+
+    ``rows`` has the lines as ``file_lines`` returns them, ``keys`` says where a line comes from,
+    and ``names`` are further columns that the quarantine keeps. Each line is parsed once,
+    into ``lines``; everything else is read from there.
+    """
+    found = parsed_lines(rows, [*keys, *names], layout)
+    found.write.partitionBy("is_rejected").parquet(f"{out}/lines")
+    lines = spark.read.schema(found.schema).parquet(f"{out}/lines")
+    scanned = lines.where("not is_rejected").select(*keys, *TRIP_COLUMNS)
+    trips = scanned.select(*TRIP_COLUMNS)
+    save_table(quality.table_overview(trips), f"{out}/audit/overview")
+    save_table(quality.null_counts(trips), f"{out}/audit/nulls")
+    save_table(quality.duplicate_rows(trips), f"{out}/audit/duplicates")
+    quarantine = lines.where("is_rejected").select(*keys, *names, *[c for c, _ in REJECT_FIELDS])
+    save_table(quarantine, f"{out}/quarantine")
+    save_table(invalid_trips(scanned, extra=tuple(keys)), f"{out}/rejects")
+    save_partitioned(clean_trips(scanned, extra=tuple(keys)), f"{out}/clean")
+    schema = StructType([StructField(k, scanned.schema[k].dataType) for k in keys] + list(CLEAN_SCHEMA.fields))
+    return load_partitioned(spark, f"{out}/clean", schema)
 
 
 def folder_to_clean_trips(
@@ -30,24 +53,27 @@ def folder_to_clean_trips(
 ) -> DataFrame:
     """Scan the current trip files, audit and clean them, write every table under ``out``.
 
-    Written tables: ``scanned`` (typed rows), ``audit/overview``, ``audit/nulls``,
+    Written tables: ``lines`` (every data line, parsed), ``audit/overview``, ``audit/nulls``,
     ``audit/duplicates``, ``quarantine`` (lines with a wrong field count), ``rejects``
     (trips with negative or unknown duration) and ``clean`` (partitioned by start_year
     and start_month). Returns the clean table as read back.
     """
+    return write_clean_trips(spark, file_lines(files, lines), LINE_KEY_COLUMNS, out.rstrip("/"), layout, ("file_name",))
+
+
+def csv_folder_analysis(spark: SparkSession, folder: str, out: str, layout: str = "mixed") -> DataFrame:
+    """The whole analysis of a folder of trip CSV files; every table is written under ``out``.
+
+    The tables are those of ``folder_to_clean_trips``, with each row's file name and byte
+    position, those of ``route_reports`` under ``routes``, and ``charts``, the series behind the
+    rider-segment bar charts, which are returned.
+    """
     out = out.rstrip("/")
-    parsed = file_lines(files, lines)
-    save_table(accepted_rows(parsed, LINE_KEY_COLUMNS, layout), f"{out}/scanned")
-    scanned = spark.read.schema(SCANNED_SCHEMA).parquet(f"{out}/scanned")
-    trips = scanned.drop("file_id", "line_number")
-    save_table(quality.table_overview(trips), f"{out}/audit/overview")
-    save_table(quality.null_counts(trips), f"{out}/audit/nulls")
-    save_table(quality.duplicate_rows(trips), f"{out}/audit/duplicates")
-    save_table(rejected_lines(parsed), f"{out}/quarantine")
-    extra = ("file_id", "line_number")
-    save_table(invalid_trips(scanned, extra=extra), f"{out}/rejects")
-    save_partitioned(clean_trips(scanned, extra=extra), f"{out}/clean")
-    return load_partitioned(spark, f"{out}/clean", FOLDER_CLEAN_SCHEMA)
+    clean = write_clean_trips(spark, folder_lines(spark, folder), PLACE_COLUMNS, out, layout)
+    route_reports(spark, clean, f"{out}/routes")
+    charts = segment_charts(clean)
+    save_table(charts, f"{out}/charts")
+    return spark.read.schema(charts.schema).parquet(f"{out}/charts")
 
 
 def route_reports(

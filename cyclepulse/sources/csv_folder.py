@@ -1,10 +1,11 @@
 """Read a real folder of trip CSV files.
 
-Every ``*.csv`` file is read as text lines, which Spark splits over tasks, and parsed with
-the rules of ``export_folder``: fields are aligned by header name, ``NA`` and empty fields
-are null, values that do not fit their type are null, and lines whose field count differs
-from their header's are kept apart as rejects. Other files (notes, ``.bak`` copies) are
-ignored. Columns outside the trip schema are skipped, missing ones are null.
+Every file whose name ends in ``.csv`` is read, also one that begins with ``_`` or ``.``, and
+parsed with the rules of ``export_folder``: its first line is the header, fields are aligned by
+header name, ``NA`` and empty fields are null, values that do not fit their type are null, and
+lines whose field count differs from their header's are kept apart as rejects. Other files
+(notes, ``.bak`` copies) are ignored. Columns outside the trip schema are skipped, missing
+ones are null.
 """
 
 from __future__ import annotations
@@ -12,29 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclepulse.sources.export_folder import accepted_rows, clean_line, field_count, written_headers
+from cyclepulse.sources.export_folder import TRIP_FILE_SUFFIX, accepted_rows, clean_line, field_count, written_headers
+from cyclepulse.sources.text_lines import read_text_lines
 
+# Where a row comes from: its file, and the byte there that its line begins at.
+PLACE_COLUMNS = ["file_name", "position"]
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines of all files with their file's header, as ``export_folder.file_lines`` has them."""
-    lines = (
-        spark.read.option("pathGlobFilter", "*.csv")
-        .text(folder)
-        .select(
-            F.col("value").alias("line"),
-            clean_line("value").alias("text"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-        )
-    )
-    firsts = (
-        lines.where("block = 0")
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("text", "place").alias("text"))
-    )
-    headers = written_headers(firsts.withColumn("header", F.col("text")), ["file_path", "header"])
-    data = lines.join(headers, "file_path").where("text <> '' and text <> header")
+    lines = read_text_lines(spark, folder, TRIP_FILE_SUFFIX).withColumn("text", clean_line("line"))
+    headers = written_headers(lines.where("position = 0"), ["file_name"])
+    data = lines.where("position > 0 and text <> ''").join(headers, "file_name")
     return data.withColumn("n_fields", field_count("text"))
 
 
@@ -43,9 +33,10 @@ def read_csv_folder(spark: SparkSession, folder: str, layout: str = "strict") ->
 
     With ``layout="strict"`` the job fails if headers differ; ``"mixed"`` aligns them.
     """
-    return accepted_rows(_lines(spark, folder), [], layout)
+    return accepted_rows(folder_lines(spark, folder), [], layout)
 
 
 def csv_folder_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines with a wrong field count: file_path, line, n_fields, n_expected."""
-    return _lines(spark, folder).where("n_fields <> n_expected").select("file_path", "line", "n_fields", "n_expected")
+    """Lines with a wrong field count: file_name, position, line, n_fields, n_expected."""
+    wrong = folder_lines(spark, folder).where("n_fields <> n_expected")
+    return wrong.select(*PLACE_COLUMNS, "line", "n_fields", "n_expected")

@@ -26,6 +26,8 @@ from pyspark.sql.types import DoubleType, TimestampNTZType
 ID_COLUMNS = ["start_station_id", "end_station_id"]
 # Suffix that marks a file as trip data.
 TRIP_FILE_SUFFIX = ".csv"
+# What is kept of a line with a wrong field count, and the types.
+REJECT_FIELDS = [("line", "string"), ("n_fields", "int"), ("n_expected", "int")]
 # Missing-value tokens of the export (besides the empty field).
 NULL_TOKENS = ["NA"]
 
@@ -152,24 +154,35 @@ def scan_lines(files: DataFrame, lines: DataFrame, layout: str = "mixed") -> Dat
     return accepted_rows(file_lines(files, lines), LINE_KEY_COLUMNS, layout)
 
 
-def accepted_rows(rows: DataFrame, keys: list[str], layout: str = "mixed") -> DataFrame:
-    """``keys`` and the typed trip columns of lines with the right field count.
+def parsed_lines(rows: DataFrame, keys: list[str], layout: str = "mixed") -> DataFrame:
+    """Every line as typed trip columns, or as a reject, from one parse.
 
-    ``rows`` has the lines as ``file_lines`` returns them.
+    ``rows`` has the lines as ``file_lines`` returns them. Next to ``keys`` and the trip
+    columns, ``is_rejected`` marks lines with a wrong field count; they have no trip values
+    but keep their ``line``, ``n_fields`` and ``n_expected``.
     """
     if layout not in ("mixed", "strict"):
         raise ValueError("layout must be 'mixed' or 'strict'")
     if layout == "strict":
         rows = rows.where(layout_check(rows.select("names").distinct()))
-    accepted = rows.where(F.col("n_fields") == F.col("n_expected")).withColumn(
-        "_f", split_fields("text")
-    )
+    fits = F.col("n_fields") == F.col("n_expected")
+    rows = rows.withColumn("_values", F.when(fits, F.transform(split_fields("text"), field_value)))
     cols = []
     for name, dtype in TRIP_FIELDS:
         pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
-        cols.append(_typed(field_value(raw), dtype).cast(dtype).alias(name))
-    return accepted.select(*keys, *cols)
+        value = F.when(pos > 0, F.try_element_at(F.col("_values"), pos))
+        cols.append(_typed(value, dtype).cast(dtype).alias(name))
+    return rows.select(
+        *keys,
+        *cols,
+        *[F.when(~fits, F.col(c)).cast(kind).alias(c) for c, kind in REJECT_FIELDS],
+        (~fits).alias("is_rejected"),
+    )
+
+
+def accepted_rows(rows: DataFrame, keys: list[str], layout: str = "mixed") -> DataFrame:
+    """``keys`` and the typed trip columns of lines with the right field count."""
+    return parsed_lines(rows, keys, layout).where("not is_rejected").select(*keys, *TRIP_COLUMNS)
 
 
 def line_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -178,22 +191,9 @@ def line_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     These lines and the rows of ``scan_lines`` cover every non-empty data line once.
     """
-    return rejected_lines(file_lines(files, lines))
-
-
-def rejected_lines(rows: DataFrame) -> DataFrame:
-    """The lines of ``file_lines`` with a wrong field count."""
-    return (
-        rows.where(F.col("n_fields") != F.col("n_expected"))
-        .select(
-            "file_id",
-            "file_name",
-            "line_number",
-            "line",
-            F.col("n_fields").cast("int"),
-            F.col("n_expected").cast("int"),
-        )
-    )
+    keys = ["file_id", "file_name", "line_number"]
+    parsed = parsed_lines(file_lines(files, lines), keys)
+    return parsed.where("is_rejected").select(*keys, *[c for c, _ in REJECT_FIELDS])
 
 
 def _layout(names: Column) -> Column:

@@ -1,9 +1,9 @@
 """Incremental load of an export folder, run by run.
 
-The loader keeps three tables under its folder:
+The loader keeps two tables under its folder:
 
-* ``rows``: accepted trip rows, partitioned by ``load_id`` and ``file_id``.
-* ``rejects``: lines with a wrong field count, partitioned the same way.
+* ``lines``: every data line, parsed once, partitioned by ``load_id``, ``is_rejected`` (lines
+  with a wrong field count) and ``file_id``.
 * ``ledger``: one row per file version handled and the load that holds its rows,
   appended after they are written.
 
@@ -20,16 +20,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from cyclepulse.schema import LINE_KEY_COLUMNS, SCANNED_SCHEMA, TRIP_COLUMNS
 from cyclepulse.session import ensure_checkpoint_dir
 from cyclepulse.sources.export_folder import (
+    REJECT_FIELDS,
     TRIP_FILE_SUFFIX,
-    accepted_rows,
     current_trip_files,
     file_lines,
-    rejected_lines,
+    parsed_lines,
 )
 from cyclepulse.sources.tables import read_or_empty
 
@@ -42,16 +42,15 @@ LEDGER_SCHEMA = StructType(
         StructField("load_id", StringType()),
     ]
 )
-ROW_SCHEMA = StructType([*SCANNED_SCHEMA.fields, StructField("load_id", StringType())])
-REJECT_SCHEMA = StructType(
+PARSED_SCHEMA = StructType(
     [
+        *SCANNED_SCHEMA.fields,
         StructField("file_name", StringType()),
-        StructField("line_number", LongType()),
         StructField("line", StringType()),
         StructField("n_fields", IntegerType()),
         StructField("n_expected", IntegerType()),
-        StructField("file_id", LongType()),
         StructField("load_id", StringType()),
+        StructField("is_rejected", BooleanType()),
     ]
 )
 
@@ -62,8 +61,7 @@ class FolderLoader:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.rows_path = f"{self.folder}/rows"
-        self.rejects_path = f"{self.folder}/rejects"
+        self.lines_path = f"{self.folder}/lines"
         self.ledger_path = f"{self.folder}/ledger"
 
     # Ledger ---------------------------------------------------------------------
@@ -78,7 +76,7 @@ class FolderLoader:
 
     # Runs -----------------------------------------------------------------------
     def write_rows(self, versions: DataFrame, lines: DataFrame) -> str:
-        """Write the rows and rejects of the latest version per file name in ``versions``.
+        """Parse and write the lines of the latest version per file name in ``versions``.
 
         The range of their ids reaches the scan of the lines as a filter, so files and row
         groups of other versions are skipped. Returns the id of the load.
@@ -88,12 +86,11 @@ class FolderLoader:
         low, high = latest.agg(F.min("file_id"), F.max("file_id")).first()
         if low is None:
             return load_id
-        parsed = file_lines(latest, lines.where(F.col("file_id").between(low, high)))
-        for table, path in (
-            (accepted_rows(parsed, LINE_KEY_COLUMNS), self.rows_path),
-            (rejected_lines(parsed), self.rejects_path),
-        ):
-            table.hint("rebalance", "file_id").write.partitionBy("file_id").parquet(f"{path}/load_id={load_id}")
+        data = file_lines(latest, lines.where(F.col("file_id").between(low, high)))
+        parsed = parsed_lines(data, ["file_id", "file_name", "line_number"])
+        parsed.hint("rebalance", "is_rejected", "file_id").write.partitionBy("is_rejected", "file_id").parquet(
+            f"{self.lines_path}/load_id={load_id}"
+        )
         return load_id
 
     def record(self, versions: DataFrame, run_id: int, load_id: str) -> None:
@@ -122,14 +119,15 @@ class FolderLoader:
         loads = self.ledger().groupBy("file_id", "file_name", "published_at").agg(F.max("load_id").alias("load_id"))
         return loads.join(current_trip_files(loads).select("file_id"), "file_id").select("file_id", "load_id")
 
+    def _current_lines(self) -> DataFrame:
+        lines = read_or_empty(self.spark, self.lines_path, PARSED_SCHEMA)
+        return lines.join(self.current_versions(), ["file_id", "load_id"], "left_semi")
+
     def table(self) -> DataFrame:
         """Rows of the latest loaded version of each file: file_id, line_number, 13 columns."""
-        rows = read_or_empty(self.spark, self.rows_path, ROW_SCHEMA)
-        return rows.join(self.current_versions(), ["file_id", "load_id"], "left_semi").select(
-            *LINE_KEY_COLUMNS, *TRIP_COLUMNS
-        )
+        return self._current_lines().where("not is_rejected").select(*LINE_KEY_COLUMNS, *TRIP_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """Quarantined lines of the latest loaded version of each file."""
-        lines = read_or_empty(self.spark, self.rejects_path, REJECT_SCHEMA)
-        return lines.join(self.current_versions(), ["file_id", "load_id"], "left_semi").drop("load_id")
+        rejected = self._current_lines().where("is_rejected")
+        return rejected.select("file_id", "file_name", "line_number", *[c for c, _ in REJECT_FIELDS])
