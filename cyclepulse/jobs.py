@@ -395,10 +395,16 @@ def combined_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean trips of a real folder of trip CSV files, aligned by their headers."""
+    """Clean trips of a real folder of trip CSV files, aligned by their headers.
+
+    The parsed rows are saved first: parsing and cleaning in one stage is more code than the
+    JVM compiles.
+    """
+    from cyclepulse.session import ensure_checkpoint_dir
     from cyclepulse.sources.csv_folder import read_csv_folder
 
-    return _clean_trips(read_csv_folder(spark, folder, layout="mixed"))
+    ensure_checkpoint_dir(spark)
+    return _clean_trips(read_csv_folder(spark, folder, layout="mixed").checkpoint())
 
 
 # Jobs that write tables -----------------------------------------------------------

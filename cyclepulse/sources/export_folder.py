@@ -166,12 +166,12 @@ def parsed_lines(rows: DataFrame, keys: list[str], layout: str = "mixed") -> Dat
     if layout == "strict":
         rows = rows.where(layout_check(rows.select("names").distinct()))
     fits = F.col("n_fields") == F.col("n_expected")
-    rows = rows.withColumn("_values", F.when(fits, F.transform(split_fields("text"), field_value)))
+    rows = rows.withColumn("_fields", F.when(fits, split_fields("text")))
     cols = []
     for name, dtype in TRIP_FIELDS:
         pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.try_element_at(F.col("_values"), pos))
-        cols.append(_typed(value, dtype).cast(dtype).alias(name))
+        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+        cols.append(_typed(field_value(raw), dtype).cast(dtype).alias(name))
     return rows.select(
         *keys,
         *cols,
