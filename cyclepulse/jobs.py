@@ -484,6 +484,15 @@ def file_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 # Learning -------------------------------------------------------------------------
 
+def conversion_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Start stations with the casual trips there that look like member trips."""
+    from cyclepulse.plans import conversion
+    from cyclepulse.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return conversion.conversion_targets(_clean(spark, folder))
+
+
 def rider_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the rider-type model on 80% of clean trips; predict every trip."""
     from cyclepulse.plans.classifier import fit_rider_model, predict_rider_type
