@@ -26,22 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclepulse.llm.anchors import anchored_runs, gram_hashes
+from cyclepulse.llm.components import written
 from cyclepulse.llm.suffixes import common_prefixes, packed_bytes, suffix_order
 from cyclepulse.llm.words import pieces, text_bytes
-from cyclepulse.session import run_folder
 
 LENGTH = 400
 HOT = 4096
 SHARD_BYTES = 2_000_000
 _KEY = ["key_a", "key_b"]
 _FORM = ["anchor", "form"]
-
-
-def _written(table: DataFrame) -> DataFrame:
-    """Write ``table`` to the shared folder as Parquet and read it back."""
-    folder = run_folder(table.sparkSession, "repeats")
-    table.write.parquet(folder)
-    return table.sparkSession.read.parquet(folder)
+_written = partial(written, name="repeats")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -227,7 +221,10 @@ def without_repeats(
         .withColumn("form", F.xxhash64("body"))
     )
     forms = segments.groupBy(_FORM).agg(F.count("*").alias("n"), F.any_value("body").alias("body"))
-    crowded = segments.groupBy("anchor").agg(F.approx_count_distinct("form").alias("forms")).where(F.col("forms") > hot)
+    # Saved on its own, so that Spark knows its size before it joins it to the anchors' surroundings.
+    crowded = _written(
+        segments.groupBy("anchor").agg(F.approx_count_distinct("form").alias("forms")).where(F.col("forms") > hot)
+    )
     forms = _written(forms.join(crowded, "anchor", "left"))
     copied = forms.where("n > 1").select(*_FORM, F.lit(0).cast("long").alias("low"), F.octet_length("body").alias("high"))
     settled = (
@@ -265,8 +262,13 @@ def without_repeats(
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of each text of ``documents`` without its repeated 400-byte strings, as a digest."""
+    """Each text of ``documents`` without its repeated 400-byte strings, and the digest of what remains.
+
+    ``text`` has the replacement character where a cut fell inside a character; the digest is
+    that of the remaining bytes as they are.
+    """
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     return without_repeats(documents).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
