@@ -328,6 +328,13 @@ def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
     return stations.nearest_station(read_trips(spark, folder), station_directory(spark, folder))
 
 
+def station_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations divided into areas that trips rarely leave."""
+    from cyclepulse.plans import areas
+
+    return areas.station_areas(_clean(spark, folder))
+
+
 def peak_bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
     """The most bikes out at one moment of each day, to size the fleet."""
     from cyclepulse.plans import demand

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cyclepulse.schema import CLEAN_SCHEMA, PARTITION_COLUMNS
+from cyclepulse.session import run_folder
 
 
 def save_partitioned(
@@ -43,3 +44,13 @@ def load_partitioned(
 def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write an unpartitioned Parquet table (small derived tables and reports)."""
     df.write.mode(mode).parquet(path)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result of ``job`` to a new shared folder and read it back.
+
+    That computes it once and cuts its lineage, and Spark knows its size in the joins to come.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
