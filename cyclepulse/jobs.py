@@ -353,6 +353,20 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_forecast(_clean(spark, folder))
 
 
+def casual_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """When casual demand at each station steps up or down."""
+    from cyclepulse.plans import seasons
+
+    return seasons.casual_seasons(_clean(spark, folder))
+
+
+def rider_gap_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences in mean duration between rider types, each with its 95% range."""
+    from cyclepulse.plans import intervals
+
+    return intervals.rider_gap_intervals(_clean(spark, folder))
+
+
 def casual_longer_odds(spark: SparkSession, folder: str) -> DataFrame:
     """How often a casual trip outlasts a member trip, per bike type and over all."""
     from cyclepulse.session import ensure_checkpoint_dir
