@@ -494,6 +494,19 @@ def route_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def rolling_year_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip durations over every twelve months in a row, from summaries saved in two runs."""
+    from cyclepulse.plans.summaries import DurationSummaries
+    from cyclepulse.session import run_folder
+
+    files, lines = _folder_tables(spark, folder)
+    summaries = DurationSummaries(spark, run_folder(spark, "duration_summaries"))
+    halfway = files.agg(F.percentile_approx("published_at", 0.5)).first()[0]
+    summaries.refresh(files.where(F.col("published_at") <= F.lit(halfway)), lines)
+    summaries.refresh(files, lines)
+    return summaries.rolling_durations()
+
+
 def file_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Rides that each republished trip file added, removed or changed."""
     from cyclepulse.plans import revisions

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from cyclepulse.functions import duration_seconds
 from cyclepulse.operators.reshape import sort_descending
 from cyclepulse.operators.stats import histogram_stats
 from cyclepulse.plans import routes
@@ -112,6 +113,48 @@ def read_distinct_trips(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(out).select(*TRIP_COLUMNS)
 
 
+# Corrections ----------------------------------------------------------------------
+
+CORRECTED_SCHEMA = StructType([*TRIP_SCHEMA.fields, StructField("n_versions", LongType())])
+
+
+def corrected_trips(trips: DataFrame) -> DataFrame:
+    """One row per ride_id, the one that ended last, and how many different rows the ride had.
+
+    Of rows with the same end, the one with the smaller value in the first column that differs
+    counts; nulls come last. Both figures follow from aggregates that rows may enter in any
+    order and any number of times.
+    """
+    others = [c for c in TRIP_COLUMNS if c not in ("ride_id", "ended_at")]
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    rank = [F.col("ended_at").isNull().alias("open"), (-duration_seconds(epoch, "ended_at").cast("decimal(24,6)")).alias("end")]
+    for c in others:
+        rank += [F.col(c).isNull().alias(f"no_{c}"), F.col(c)]
+    row = F.xxhash64(*TRIP_COLUMNS, *[F.col(c).isNull() for c in TRIP_COLUMNS])
+    best = trips.groupBy("ride_id").agg(
+        F.min(F.struct(*rank, "ended_at")).alias("best"), F.size(F.collect_set(row)).cast("long").alias("n_versions")
+    )
+    columns = [F.col("ride_id") if c == "ride_id" else F.col(f"best.{c}") for c in TRIP_COLUMNS]
+    return best.select(*columns, "n_versions")
+
+
+def start_corrected_trips(
+    trips: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the valid row of every ride; a correction takes the place of the row before it.
+
+    A correction can come at any time, so the state keeps one row and its versions' hashes for
+    every ride there ever was; on a cluster, set the RocksDB state store provider.
+    """
+    table = UpsertTable(trips.sparkSession, out, CORRECTED_SCHEMA, ["ride_id"])
+    return _start(corrected_trips(trips), table.write, checkpoint, trigger)
+
+
+def read_corrected_trips(spark: SparkSession, out: str) -> DataFrame:
+    """The table kept by ``start_corrected_trips``."""
+    return read_latest(spark, out, CORRECTED_SCHEMA, ["ride_id"])
+
+
 # Route usage and top routes -------------------------------------------------------
 
 ROUTE_USAGE_SCHEMA = StructType(

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import Row
 
 from cyclepulse.plans import routes, segments
 from cyclepulse.plans.trips import clean_trips
@@ -39,6 +44,34 @@ def test_distinct_stream(spark, scratch):
     _same(st.read_distinct_trips(spark, out), trips.distinct())
 
 
+def _valid_row(versions):
+    """The row that ended last; then the smaller value in the first column that differs, nulls last."""
+    later = lambda r: (r.ended_at is None, -r.ended_at.timestamp() if r.ended_at else 0)
+    return min(versions, key=lambda r: (later(r), [(v is None, v if v is not None else 0) for v in r]))
+
+
+def test_corrections_replace_rows_in_any_order(spark, scratch):
+    # Made-up corrections: later or unknown ends, other stations, and values that swap columns.
+    draw, schema = random.Random(5), golden_trips(spark).schema
+    rows = []
+    for row in golden_trips(spark).collect():
+        values = row.asDict()
+        rows += [row, Row(**values | {"ended_at": None}), Row(**values | {"start_station_name": None, "end_station_name": "Z"})]
+        rows += [Row(**values | {"start_station_name": "Z", "end_station_name": None}), Row(**values | {"start_lat": 1.5})]
+        if row.ended_at:
+            rows.append(Row(**values | {"ended_at": row.ended_at + timedelta(seconds=draw.randint(-9, 9))}))
+    draw.shuffle(rows)
+    source, out, ckpt = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ckpt"
+    for part in (rows[::2], rows[1::2] + rows[:5]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+        st.start_corrected_trips(st.read_trip_stream(spark, source), out, ckpt, ONCE).awaitTermination()
+    versions = defaultdict(set)
+    for row in rows:
+        versions[row.ride_id].add(tuple(row))
+    expected = {(*_valid_row([Row(*schema.fieldNames())(*v) for v in own]), len(own)) for own in versions.values()}
+    assert {tuple(r) for r in st.read_corrected_trips(spark, out).collect()} == expected
+
+
 def test_route_usage_stream(spark, scratch):
     out, trips = _two_sittings(spark, scratch, st.start_route_usage)
     _same(st.read_route_usage(spark, out), routes.route_usage(routes.route_measures(clean_trips(trips))))
