@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclepulse.llm.components import components, saved
+from cyclepulse.llm.components import components, saved, written
 from cyclepulse.llm.sketch import band_keys, sketches
 from cyclepulse.llm.words import distinct, mix, pieces, shingles, split_words, text_bytes
 
@@ -151,11 +151,13 @@ def _missing_links(groups: DataFrame, texts: DataFrame, percent: int) -> DataFra
     """
     first = groups.where("id = low").select("low", F.col("component").alias("main"))
     members = groups.join(first, "low").withColumn("loose", F.col("component") != F.col("main"))
-    sizes = (
+    # Saved first, as a plain join lets Spark split a group that would fill one task.
+    sizes = written(
         members.groupBy("low")
         .agg(F.count("*").alias("n"), F.count_if("loose").alias("n_loose"))
         .where("n_loose > 0")
-        .selectExpr("low", "(n - 1) div {0} + 1 as blocks".format(BLOCK), "(n_loose - 1) div {0} + 1 as loose_blocks".format(BLOCK))
+        .selectExpr("low", "(n - 1) div {0} + 1 as blocks".format(BLOCK), "(n_loose - 1) div {0} + 1 as loose_blocks".format(BLOCK)),
+        "near_duplicates",
     )
     sized = members.join(sizes, "low").withColumn("turn", F.xxhash64("id"))
     fields = ("low", "id", "component")
