@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from cyclepulse.llm.components import written
 from cyclepulse.llm.contamination import contaminated
 from cyclepulse.llm.near_duplicates import near_duplicates
 from cyclepulse.llm.packing import packed, tokenizer_file
@@ -18,39 +20,46 @@ from cyclepulse.llm.toxicity import toxicity
 from cyclepulse.session import run_folder
 
 PSEUDONYM_KEY = "spark.cyclepulse.pseudonym.key"
-ROW = "_row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, read from files, with a number of its own for every row: its file and its place there."""
-    paths = docs.select("_metadata.file_path").distinct().collect()
-    files = docs.sparkSession.createDataFrame(list(enumerate(sorted(r[0] for r in paths))), "_file long, _path string")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
-    number = F.shiftleft("_file", 40) + F.col("_index")
-    return placed.join(F.broadcast(files), "_path").select(*docs.columns, number.alias(ROW))
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, read from files, with a number of its own for every row, and that column's name.
+
+    The number says which file a row stands in and where. The table of files is saved first, so
+    that Spark knows its size and joins it without moving the documents.
+    """
+    row = "_row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    path = F.col("_metadata.file_path")
+    names = docs.select(path.alias("path")).distinct()
+    files = written(names.select("path", F.row_number().over(Window.orderBy("path")).alias("number")), "corpus_files")
+    placed = docs.select(F.struct("*").alias("doc"), path.alias("path"), F.col("_metadata.row_index").alias("place"))
+    number = F.shiftleft(F.col("number").cast("long"), 40) + F.col("place")
+    return placed.join(files, "path").select("doc.*", number.alias(row)), row
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents not predicted to be toxic, by a model learned from ``labels``."""
-    rows = _numbered(docs)
-    scores = toxicity(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), row_column=ROW)
-    return rows.join(scores.where("predicted = 1").select(ROW), ROW, "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    scores = toxicity(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), row_column=row)
+    return rows.join(scores.where("predicted = 1").select(row), row, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    rows = _numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    groups = near_duplicates(rows, ROW).join(rows.select("doc_id", ROW), ROW)
-    kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW}")
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    rows, row = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    groups = near_duplicates(rows, row).join(rows.select("doc_id", row), row)
+    kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    rows = _numbered(docs)
-    found = contaminated(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW)
-    return rows.join(found.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    found = contaminated(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), row)
+    return rows.join(found.select(row).distinct(), row, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
