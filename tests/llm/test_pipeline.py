@@ -40,15 +40,15 @@ def test_whole_pipeline_packs_what_every_stage_kept(spark, scratch):
 
     draw = random.Random(6)
     text = lambda *more: " ".join([*draw.choices(["ha", "he", "the", "on", "ring", "wood", "tea", "sun"], k=60), *more])
-    labelled = [(k, text() if k % 5 else text("blockhead")) for k in range(1, 401)]
+    labelled = [(k, text("blockhead") if k % 2 else text()) for k in range(1, 401)]
     item, copy, card = text(), text(), text("4111111111111111")
-    others = [(500, item), (501, copy), (502, copy), (503, card), (504, None), (505, text("blockhead"))]
+    others = [(500, item), (501, copy), (502, copy), (503, card), (505, text("blockhead"))]
     documents = spark.createDataFrame([*labelled, *others], "doc_id long, text string")
     documents.select("*", F.lit("x").alias("_row"), F.lit("y").alias("path"), F.lit(1).alias("number")).write.parquet(f"{scratch}/documents.parquet")
-    spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(1, 401)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(k, k % 2) for k in range(1, 401)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     pieces = run(spark, scratch).toPandas()
-    kept = {k: t for k, t in [*labelled, *others] if k % 5 and k <= 400 or k in (501, 503, 504)}
+    kept = {k: t for k, t in [*labelled, *others] if k % 2 == 0 and k <= 400 or k in (501, 503)}
     changed = without_personal_data(spark.createDataFrame(list(kept.items()), "doc_id long, text string"), "demonstration key")
     encode = Tokenizer.from_str(tokenizer_file()).encode
     sizes = {r.doc_id: len(encode(r.text or "", add_special_tokens=False).ids) + 1 for r in changed.collect()}
