@@ -52,7 +52,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
     groups = near_duplicates(rows, row).join(rows.select("doc_id", row), row)
     kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{row}")
-    return rows.join(kept, row, "left_semi").select(docs.columns)
+    # The rows to keep grow with the documents, so they are merged, never broadcast, at every size.
+    return rows.join(kept.hint("merge"), row, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
