@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 
 from cyclepulse.functions import duration_seconds
 from cyclepulse.operators.stats import quantiles_from_histogram
+from cyclepulse.sources.checkpoint import written
 from cyclepulse.sources.export_folder import TRIP_FILE_SUFFIX, accepted_rows, current_trip_files, lines_of
 from cyclepulse.streaming.sinks import next_batch, read_batches, write_batch
 
@@ -84,7 +85,9 @@ class DurationSummaries:
         pending = files.where(F.col("file_name").endswith(TRIP_FILE_SUFFIX)).join(known, "file_id", "left_anti").select(*_VERSION)
         if pending.isEmpty():
             return
-        found = summarised(accepted_rows(lines_of(pending, lines), ["file_id"]), ["file_id"])
+        # Saved first: parsing and summing up in one stage is more code than the JVM compiles.
+        rows = accepted_rows(lines_of(pending, lines), ["file_id"]).select("file_id", "started_at", "ended_at", "member_casual")
+        found = summarised(written(rows, "duration_summaries"), ["file_id"])
         write_batch(pending.join(found, "file_id", "left").select(SUMMARY_SCHEMA.fieldNames()), self.path, next_batch(self.spark, self.path))
 
     def current(self) -> DataFrame:

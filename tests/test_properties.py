@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclepulse import jobs
-from cyclepulse.sources.tables import read_trip_file_lines, read_trip_files
+from cyclepulse.operators import quality
+from cyclepulse.sources.tables import read_trip_file_lines, read_trip_files, read_trips
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -79,9 +80,17 @@ def test_scan_and_rejects_cover_every_data_line(spark, folder):
     assert scanned + rejected == lines
 
 
+def _same_rows(one, two):
+    two = two.select(one.columns)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
 def test_combined_trips_keeps_every_row(spark, folder):
-    n = spark.read.parquet(f"{folder}/trips.parquet").count()
-    assert jobs.combined_trips(spark, folder).count() == n + jobs.csv_folder_scan(spark, folder).count()
+    combined = jobs.combined_trips(spark, folder)
+    typed = read_trips(spark, folder)
+    _same_rows(combined.where("file_id is null").select(typed.columns), typed)
+    assert combined.where("file_id is null and line_number is not null").isEmpty()
+    _same_rows(combined.where("file_id is not null"), jobs.csv_folder_scan(spark, folder))
 
 
 def test_checkpoint_round_trip(spark, folder):
@@ -99,8 +108,10 @@ def test_incremental_load_equals_scan(spark, folder):
 
 def test_route_reports_union(spark, folder):
     both = jobs.route_reports(spark, folder)
-    assert both.where("report = 'round_trip'").count() == jobs.round_trip_report(spark, folder).count()
-    assert both.where("report = 'one_way'").count() == jobs.one_way_report(spark, folder).count()
+    for name, report in (("round_trip", jobs.round_trip_report), ("one_way", jobs.one_way_report)):
+        expected = report(spark, folder)
+        rounded = [F.round(c, 6).alias(c) if kind == "double" else F.col(c) for c, kind in expected.dtypes]
+        _same_rows(both.where(F.col("report") == name).select(rounded), expected.select(rounded))
 
 
 def test_approx_route_count_within_tolerance(spark, folder):
@@ -128,15 +139,20 @@ def test_results_do_not_depend_on_partitioning_or_zone(spark, folder):
         assert a.median == pytest.approx(b.median) and a.mean == pytest.approx(b.mean)
 
 
-def test_folder_job_matches_clean_scan(spark, folder):
-    from cyclepulse.plans.trips import clean_trips
+def test_folder_job_matches_clean_scan(spark, folder, scratch):
+    from cyclepulse.plans.jobs_write import folder_to_clean_trips
+    from cyclepulse.plans.trips import clean_trips, invalid_trips
 
     files, lines = read_trip_files(spark, folder), read_trip_file_lines(spark, folder)
-    got = jobs.trip_folder_to_clean_trips(spark, folder)
-    scan = jobs.csv_folder_scan(spark, folder)
-    expected = clean_trips(scan.drop("file_id", "line_number").withColumns({}), extra=()).count()
-    assert got.count() == expected
-    assert files.count() > 0 and lines.count() > 0
+    scan, keys = jobs.csv_folder_scan(spark, folder), ("file_id", "line_number")
+    _same_rows(folder_to_clean_trips(spark, files, lines, scratch), clean_trips(scan, extra=keys))
+    table = lambda name: spark.read.parquet(f"{scratch}/{name}")
+    _same_rows(table("rejects"), invalid_trips(scan, extra=keys))
+    _same_rows(table("quarantine"), jobs.csv_line_rejects(spark, folder))
+    trips = scan.drop(*keys)
+    _same_rows(table("audit/nulls"), quality.null_counts(trips))
+    _same_rows(table("audit/duplicates"), quality.duplicate_rows(trips))
+    assert {r.n_rows for r in table("audit/overview").collect()} == {scan.count()}
 
 
 def test_left_join_equals_round_trip_report(spark, folder):
