@@ -367,6 +367,20 @@ def rider_gap_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.rider_gap_intervals(_clean(spark, folder))
 
 
+def duration_gap_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the riders' gap in mean duration their choice of trips explains."""
+    from cyclepulse.plans import gap_factors
+
+    return gap_factors.duration_gap_factors(_clean(spark, folder))
+
+
+def casual_round_tours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's best round tour over two others, along routes that casual riders use."""
+    from cyclepulse.plans import tours
+
+    return tours.casual_round_tours(_clean(spark, folder))
+
+
 def casual_longer_odds(spark: SparkSession, folder: str) -> DataFrame:
     """How often a casual trip outlasts a member trip, per bike type and over all."""
     from cyclepulse.session import ensure_checkpoint_dir
