@@ -344,6 +344,13 @@ def peak_bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
     return demand.peak_bikes_in_use(read_trips(spark, folder))
 
 
+def rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest overnight moves that undo each day's imbalance between stations."""
+    from cyclepulse.plans import rebalancing
+
+    return rebalancing.rebalancing_plan(read_trips(spark, folder), station_directory(spark, folder))
+
+
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trips per rider type for the next four weeks, and a test on the last four."""
     from cyclepulse.plans import demand

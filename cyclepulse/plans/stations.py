@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cyclepulse.functions.columns import clean_name, haversine_km
 from cyclepulse.operators.stats import exact_quantiles
@@ -35,7 +36,7 @@ def visits(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(F.array(*sides)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def composed(names: pd.Series) -> pd.Series:
     """Names in composed Unicode form (NFC), which Spark has no function for."""
     return names.map(lambda name: unicodedata.normalize("NFC", name), na_action="ignore")
