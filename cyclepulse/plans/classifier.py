@@ -2,9 +2,11 @@
 
 Features per clean trip: log duration, start hour, weekday, weekend flag, month, bike
 type (one-hot), round-trip flag, whether both stations are named, and distance (0 with
-an indicator when unknown). A logistic regression is fitted on a deterministic 80%
-of the trips, chosen by a hash of the trip's content, so the split is the same on
-every run and partitioning; the other 20% is held out to measure accuracy.
+an indicator when unknown). A deterministic 80% of the trips, chosen by a hash of the
+trip's content, is there to learn from, so the split is the same on every run and
+partitioning; the other 20% is held out to measure accuracy. A dozen weights need no
+billions of trips: the logistic regression is fitted on a sample of the 80% with about
+``FIT_TRIPS`` trips at most, so its many passes cost the same however long the history is.
 
 Everything runs on the executors: the assembler and the model are JVM-side, and the
 fit aggregates gradients across partitions (treeAggregate).
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from cyclepulse.schema import TRIP_COLUMNS
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out for evaluation
+FIT_TRIPS = 1_000_000  # trips that the model is fitted on, at most (on average over samples)
 
 NUMERIC_FEATURES = [
     "log_duration",
@@ -73,10 +76,20 @@ def rider_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=[bike_index, bike_vec, assemble, model])
 
 
-def fit_rider_model(clean: DataFrame, **params) -> PipelineModel:
-    """Fit the pipeline on the training split of the clean trips."""
-    feats = trip_features(clean)
-    return rider_pipeline(**params).fit(feats.where(F.col("split") == "train"))
+def training_sample(clean: DataFrame, fit_trips: int = FIT_TRIPS) -> DataFrame:
+    """About ``fit_trips`` trips of the training split with their features, or all if it has fewer.
+
+    The sample follows from the trips' content, as the split does.
+    """
+    train = trip_features(clean).where(F.col("split") == "train")
+    share = fit_trips / max(train.count(), 1)
+    place = F.pmod(F.xxhash64(F.lit("fit"), *TRIP_COLUMNS), F.lit(1 << 30)) / F.lit(1 << 30)
+    return train.where(place < share)
+
+
+def fit_rider_model(clean: DataFrame, fit_trips: int = FIT_TRIPS, **params) -> PipelineModel:
+    """Fit the pipeline on a sample of the training split of the clean trips."""
+    return rider_pipeline(**params).fit(training_sample(clean, fit_trips))
 
 
 def predict_rider_type(model: PipelineModel, clean: DataFrame) -> DataFrame:
@@ -113,5 +126,6 @@ __all__ = [
     "fit_rider_model",
     "predict_rider_type",
     "rider_pipeline",
+    "training_sample",
     "trip_features",
 ]

@@ -124,8 +124,11 @@ def rebalancing_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """
     placed = stations.where("abs(lat) <= 90 and abs(lng) <= 360").select("station", "lat", "lng")
     days = daily_surplus(trips).join(placed, "station").select("date", "station", "lat", "lng", "surplus")
+    # The rows are few but each day takes work, so Spark must not merge partitions for their small size.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        days.groupBy("date")
+        days.repartition(tasks, "date")
+        .groupBy("date")
         .applyInPandas(_day_moves, _MOVES)
         .select("date", "from_station", "to_station", "bikes", haversine_km("from_lat", "from_lng", "to_lat", "to_lng").alias("distance_km"))
     )
