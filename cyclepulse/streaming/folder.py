@@ -3,8 +3,9 @@ the rows of earlier versions of the same file.
 
 The stream carries file versions (file_id, file_name, published_at) in publication
 order; each micro-batch hands its versions to the incremental loader, which filters the
-lines table by their range of ids. A replayed batch writes a new load beside the first
-one, and readers take one of them.
+lines table by their range of ids. That scan is paid per micro-batch, not per version, so
+a micro-batch takes everything announced since the last one. A replayed batch writes a new
+load beside the first one, and readers take one of them.
 """
 
 from __future__ import annotations
@@ -25,13 +26,16 @@ FILE_VERSION_SCHEMA = StructType(
 )
 
 
-def read_version_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """File versions announced as Parquet files in ``source``, oldest first."""
-    return (
-        spark.readStream.schema(FILE_VERSION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+def read_version_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """File versions announced as Parquet files in ``source``, oldest first.
+
+    ``files_per_trigger`` limits the announcements of one micro-batch; each further
+    micro-batch scans the lines again.
+    """
+    reader = spark.readStream.schema(FILE_VERSION_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def start_folder_ingest(

@@ -136,3 +136,20 @@ def test_folder_ingest_stream(spark, scratch):
     _same(fs.read_folder_ingest(spark, out), scan_lines(files, lines))
     got_q = fs.read_folder_quarantine(spark, out).select("file_id", "line_number")
     _same(got_q, line_rejects(files, lines).select("file_id", "line_number"))
+
+
+@pytest.mark.parametrize("limit,loads", [(None, 1), (2, 2)])
+def test_announced_versions_share_one_scan_of_the_lines(spark, scratch, limit, loads):
+    from cyclepulse.sources.export_folder import scan_lines
+    from cyclepulse.sources.incremental import FolderLoader
+    from cyclepulse.streaming import folder as fs
+    from tests.folder_fixture import folder_tables
+
+    files, lines = folder_tables(spark)
+    source, out = f"{scratch}/versions", f"{scratch}/out"
+    for fid in (1, 2, 3, 4):
+        files.where(f"file_id = {fid}").coalesce(1).write.mode("append").parquet(source)
+    versions = fs.read_version_stream(spark, source, limit)
+    fs.start_folder_ingest(versions, lines, out, f"{scratch}/ckpt", ONCE).awaitTermination()
+    assert FolderLoader(spark, out).ledger().select("load_id").distinct().count() == loads
+    _same(fs.read_folder_ingest(spark, out), scan_lines(files, lines))
