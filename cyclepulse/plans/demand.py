peak_bikes_in_use: shuffle fingerprints instead of whole trips

Symptom: the query shuffled 309 MB for 0.07 GB of trips.
Evidence: 209 MB of that came from dropping exact repeats, which sent all 13 columns of every trip; only the times and the rider type are used afterwards.
Fix: repeats are found by start, end, rider type and a 128-bit fingerprint of the other columns, nulls included. Different trips would merge only if both 64-bit hashes agree as well.
Effect: at 1 GB of input CPU 473 -> 426 s, shuffle 2.91 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 437 -> 470 MB; at 6 GB of input CPU 1562 -> 1554 s, shuffle 16.41 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 5.52 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 537 -> 498 s, shuffle 2.89 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 437 -> 470 MB.

@@ -15,6 +15,24 @@ HORIZON_DAYS = 28
 HISTORY_DAYS = 364
 
 
+def distinct_outings(trips: DataFrame) -> DataFrame:
+    """Start, end and rider type of every trip that takes time; exact repeats of a row are one trip.
+
+    Trips with the same times and rider type are told apart by a 128-bit fingerprint of their
+    other columns, so that only it is shuffled and not the station names, ids and positions.
+    """
+    kept = ["started_at", "ended_at", "member_casual"]
+    others = [c for c in TRIP_COLUMNS if c not in kept]
+    # A hash skips nulls; which columns are null tells ("a", null) from (null, "a").
+    content = [*others, *[F.col(c).isNull() for c in others]]
+    return (
+        trips.where("ended_at > started_at")
+        .select(*kept, F.xxhash64(*content).alias("key_a"), F.xxhash64(F.lit(1), *content).alias("key_b"))
+        .distinct()
+        .select(kept)
+    )
+
+
 def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
     """The most bikes out at one moment of each date, and the first moment with that many.
 
@@ -23,7 +41,7 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
     (a table that grows with the calendar only) give the bikes out when an hour begins, so
     each hour is then followed on its own.
     """
-    taken = trips.where("ended_at > started_at").select(TRIP_COLUMNS)
+    taken = trips.where("ended_at > started_at")
     changes = [
         F.struct(F.col(time).alias("moment"), *[(F.col("member_casual") == r).cast("int") * sign for r in RIDER_TYPES], F.lit(sign).alias("bikes"))
         for time, sign in (("started_at", 1), ("ended_at", -1))
@@ -36,7 +54,7 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
     )
     hour = F.floor(duration_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "moment") / 3600)
     moments = (
-        taken.distinct()
+        distinct_outings(trips)
         .select(F.inline(F.array(*changes)))
         .toDF("moment", *RIDER_TYPES, "bikes")
         .unionByName(midnights)

@@ -12,12 +12,12 @@ import pytest
 
 from cyclepulse import jobs
 from cyclepulse.functions.columns import NAME_WHITESPACE
-from cyclepulse.plans.demand import demand_forecast
+from cyclepulse.plans.demand import demand_forecast, distinct_outings, peak_bikes_in_use
 from cyclepulse.plans.revisions import file_revision_changes
 from cyclepulse.plans.route_table import RouteTable
 from cyclepulse.plans.routes import route_measures, route_usage
 from cyclepulse.plans.trips import clean_trips
-from cyclepulse.schema import EARTH_RADIUS_KM
+from cyclepulse.schema import EARTH_RADIUS_KM, TRIP_SCHEMA
 from cyclepulse.sources.export_folder import scan_lines
 from cyclepulse.sources.tables import read_trips
 from tests.folder_fixture import FILES, LINES, STANDARD
@@ -106,6 +106,26 @@ def test_peak_bikes(spark, folder, trips):
     assert {r.date: tuple(r)[1:] for r in jobs.peak_bikes_in_use(spark, folder).collect()} == best
 
 
+def test_peak_bikes_tell_repeats_from_like_trips(spark):
+    start, end = datetime(2024, 5, 1, 8), datetime(2024, 5, 1, 9)
+    trip = ("r1", "classic_bike", start, end, "A", "1", "B", "2", 0.0, 10.0, 20.0, 30.0, "casual")
+    like = [(*trip[:i], None, *trip[i + 1 :]) for i in range(13) if i not in (2, 3, 12)]
+    like += [(*trip[:4], *names, *trip[6:]) for names in (("x", None), (None, "x"))]
+    like += [(*trip[:12], "member"), (*trip[:12], None)]
+    repeats = [trip, (*trip[:8], -0.0, *trip[9:]), like[0], like[-1]]
+    never_out = [(*trip[:3], start, *trip[4:]), (*trip[:3], None, *trip[4:])]
+    rows = spark.createDataFrame([trip, *like, *repeats, *never_out], TRIP_SCHEMA)
+    bikes = 1 + len(like)
+    assert [tuple(r) for r in peak_bikes_in_use(rows).collect()] == [(start.date(), bikes, start, bikes - 2, 1)]
+    assert peak_bikes_in_use(rows.limit(0)).count() == 0
+
+
+def test_peak_bikes_shuffle_no_names_or_positions(spark):
+    plan = distinct_outings(spark.createDataFrame([], TRIP_SCHEMA).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    exchange = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert "started_at" in exchange and "station" not in exchange and "_lat" not in exchange
+
+
 def test_casual_longer_odds(spark, folder, trips):
     times = defaultdict(lambda: {"casual": Counter(), "member": Counter()})
     for t in trips:
